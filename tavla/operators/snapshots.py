@@ -51,21 +51,16 @@ def journey_partitioned(rows: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["journey__id", "_site_id", "_row_id"])
 
 
-def latest_snapshots(
-    rows: DataFrame, runs: DataFrame, require: list[str] | None = None
-) -> DataFrame:
-    """The latest completed snapshot of every (``_site_id``, ``journey__id``) pair.
-
-    Returns the latest row's columns plus ``snapshot_count`` (distinct completed rows of
-    the pair), ``first_seen_at`` and ``last_seen_at`` (least and greatest
-    ``_ingested_at``) and ``ever_cancelled`` (some row of the pair had state
-    ``CANCELLED``). ``require`` names columns that must be non-null for a row to take
-    part at all, which changes which row counts as the latest.
+def latest_of(rows: DataFrame) -> DataFrame:
+    """The latest snapshot of every (``_site_id``, ``journey__id``) pair of rows.
+
+    ``rows`` must already be limited to the rows that count. Returns the latest row's
+    columns plus ``snapshot_count`` (distinct rows of the pair), ``first_seen_at`` and
+    ``last_seen_at`` (least and greatest ``_ingested_at``) and ``ever_cancelled`` (some
+    row of the pair had state ``CANCELLED``). ``max_by`` over (ingestion time, row id)
+    is an aggregate with map-side combining, so no pair's rows are sorted or collected.
     """
-    base = of_completed_loads(rows, runs)
-    for name in require or []:
-        base = base.filter(F.col(name).isNotNull())
-    deduped = journey_partitioned(base)
+    deduped = journey_partitioned(rows)
     payload = [c for c in deduped.columns if c not in PAIR]
     latest = F.max_by(F.struct(*payload), F.struct(*SNAPSHOT_ORDER))
     return (
@@ -81,6 +76,20 @@ def latest_snapshots(
     )
 
 
+def latest_snapshots(
+    rows: DataFrame, runs: DataFrame, require: list[str] | None = None
+) -> DataFrame:
+    """The latest completed snapshot of every pair; see :func:`latest_of` for columns.
+
+    ``require`` names columns that must be non-null for a row to take part at all,
+    which changes which row counts as the latest.
+    """
+    base = of_completed_loads(rows, runs)
+    for name in require or []:
+        base = base.filter(F.col(name).isNotNull())
+    return latest_of(base)
+
+
 def ordered_snapshots(deduped: DataFrame) -> Window:
     """Window over the snapshots of a pair in poll order."""
     return Window.partitionBy(*PAIR).orderBy(*SNAPSHOT_ORDER)
