@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tavla.operators.records import response_summary
 from tavla.session import configure, fresh_location, read_table
+from tavla.sources.fetch import DEFAULT_TIMEOUT, fetch, http_get, open_session
 from tavla.sources.landed import OUTCOME_CLIENT, OUTCOME_SERVER, OUTCOME_TRANSPORT, RESPONSE_KEY
 from tavla.sources.requests import DEFAULT_URL_TEMPLATE, build_requests
 from tavla.sources.status import classify_status, split_accepted
@@ -45,6 +46,22 @@ def request_fanout(
     return build_requests(read_table(spark, data_dir, "site_keys"), url_template)
 
 
+def keyed_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    transport=http_get,
+    session_factory=open_session,
+    timeout: float = DEFAULT_TIMEOUT,
+    url_template: str = DEFAULT_URL_TEMPLATE,
+    landing: str | None = None,
+) -> DataFrame:
+    """Fetch the board of every planned request over HTTP and land each response once."""
+    configure(spark)
+    requests = build_requests(read_table(spark, data_dir, "site_keys"), url_template)
+    target = landing or fresh_location(spark, "landed-responses")
+    return fetch(requests, target, transport, session_factory, timeout)
+
+
 def status_check(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Classify each distinct landed response by HTTP outcome.
 
