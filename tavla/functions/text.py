@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The helpers run inside Python workers; shipping them by value means executors need
 # nothing but pandas, whether or not this package is installed there.
@@ -38,19 +39,19 @@ def name_key_text(text):
     return None if text is None else _nfc(squash_text(text).lower())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc_strip(values: pd.Series) -> pd.Series:
     """Column version of :func:`nfc_strip_text`."""
     return values.map(nfc_strip_text, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def squash(values: pd.Series) -> pd.Series:
     """Column version of :func:`squash_text`."""
     return values.map(squash_text, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def name_key(values: pd.Series) -> pd.Series:
     """Column version of :func:`name_key_text`."""
     return values.map(name_key_text, na_action="ignore")

@@ -16,6 +16,12 @@ def whole_seconds_between(later: Column, earlier: Column) -> Column:
     return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000)).cast("bigint")
 
 
-def delay_seconds(expected: Column = F.col("expected"), scheduled: Column = F.col("scheduled")) -> Column:
-    """Delay of a departure, expected minus scheduled, in whole seconds."""
-    return whole_seconds_between(expected, scheduled)
+def delay_seconds(expected: Column | None = None, scheduled: Column | None = None) -> Column:
+    """Delay of a departure, expected minus scheduled, in whole seconds.
+
+    Defaults to the ``expected`` and ``scheduled`` columns.
+    """
+    return whole_seconds_between(
+        F.col("expected") if expected is None else expected,
+        F.col("scheduled") if scheduled is None else scheduled,
+    )

@@ -126,6 +126,7 @@ def journey_segments(stops: DataFrame) -> DataFrame:
     )
 
 
-def is_cancelled(state: Column = F.col("state")) -> Column:
-    """True when the state is exactly ``CANCELLED``."""
+def is_cancelled(state: Column | None = None) -> Column:
+    """True when the state (default: the ``state`` column) is exactly ``CANCELLED``."""
+    state = F.col("state") if state is None else state
     return F.coalesce(state == CANCELLED, F.lit(False))
