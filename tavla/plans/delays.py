@@ -349,3 +349,207 @@ def distinct_journeys_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("journey__id", rsd).cast("double").alias("journeys"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the landed tables as views of the same
+# names. Timestamps are converted to naive UTC before taking dates and hours.
+LATEST_SNAPSHOTS_CTE = """
+completed AS (
+  SELECT DISTINCT r.* FROM departure_rows r
+  WHERE r._load_id IN (SELECT load_id FROM load_runs WHERE status = 'completed')
+),
+pairs AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY _site_id, journey__id ORDER BY _ingested_at DESC, _row_id DESC) AS _rn,
+    count(*) OVER (PARTITION BY _site_id, journey__id) AS _snapshots,
+    bool_or(state = 'CANCELLED') OVER (PARTITION BY _site_id, journey__id) AS _ever_cancelled,
+    floor(epoch(expected) - epoch(scheduled))::BIGINT AS _delay
+  FROM completed WHERE journey__id IS NOT NULL
+),
+latest AS (SELECT * FROM pairs WHERE _rn = 1)
+"""
+
+LINE_DELAY_DAILY_SQL = f"""
+WITH {LATEST_SNAPSHOTS_CTE}
+SELECT line__id AS line_id, line__transport_mode AS transport_mode,
+       CAST(timezone('UTC', scheduled) AS DATE) AS service_date,
+       count(*) AS departures, count(_delay) AS predicted, avg(_delay) AS avg_delay_seconds,
+       max(_delay) AS max_delay_seconds, count(*) FILTER (WHERE state = 'CANCELLED') AS cancelled
+FROM latest WHERE line__id IS NOT NULL AND scheduled IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+SITE_HOURLY_PUNCTUALITY_SQL = f"""
+WITH {LATEST_SNAPSHOTS_CTE}
+SELECT _site_id AS site_id, date_trunc('hour', timezone('UTC', scheduled)) AS hour,
+       count(*) AS departures, count(_delay) AS predicted,
+       count(*) FILTER (WHERE _delay <= 180) AS on_time,
+       count(*) FILTER (WHERE _delay > 180) AS late,
+       count(*) FILTER (WHERE state = 'CANCELLED') AS cancelled,
+       CASE WHEN count(_delay) > 0
+            THEN count(*) FILTER (WHERE _delay <= 180) / count(_delay) END AS on_time_share
+FROM latest WHERE scheduled IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DELAY_HISTOGRAM_SQL = f"""
+WITH {LATEST_SNAPSHOTS_CTE}
+SELECT line__transport_mode AS transport_mode,
+       CAST(least(greatest(floor((epoch(expected) - epoch(scheduled)) / 60), -5), 30) AS INTEGER)
+         AS delay_minute,
+       count(*) AS departures
+FROM latest WHERE expected IS NOT NULL AND scheduled IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CANCELLATIONS_BY_LINE_SQL = f"""
+WITH {LATEST_SNAPSHOTS_CTE}
+SELECT line__id AS line_id, CAST(timezone('UTC', scheduled) AS DATE) AS service_date,
+       count(*) AS departures,
+       count(*) FILTER (WHERE state = 'CANCELLED') AS cancelled_final,
+       count(*) FILTER (WHERE _ever_cancelled) AS cancelled_ever,
+       count(*) FILTER (WHERE _ever_cancelled) - count(*) FILTER (WHERE state = 'CANCELLED') AS reinstated
+FROM latest WHERE line__id IS NOT NULL AND scheduled IS NOT NULL
+GROUP BY 1, 2
+"""
+
+MODE_ZONE_ROLLUP_SQL = f"""
+WITH {LATEST_SNAPSHOTS_CTE}
+SELECT CAST(CASE grouping(s.fare_zone, l.line__transport_mode) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END
+            AS INTEGER) AS level,
+       s.fare_zone AS fare_zone, l.line__transport_mode AS transport_mode,
+       count(*) AS departures, count(*) FILTER (WHERE l.state = 'CANCELLED') AS cancelled,
+       avg(epoch(l.expected) - epoch(l.scheduled)) AS avg_delay_seconds
+FROM latest l LEFT JOIN transit_sites s ON s.site_id = l._site_id
+GROUP BY ROLLUP (s.fare_zone, l.line__transport_mode)
+"""
+
+PREDICTION_REVISIONS_SQL = """
+WITH completed AS (
+  SELECT DISTINCT r.* FROM departure_rows r
+  WHERE r._load_id IN (SELECT load_id FROM load_runs WHERE status = 'completed')
+    AND r.journey__id IS NOT NULL
+),
+steps AS (
+  SELECT *,
+    row_number() OVER w AS _pos,
+    lag(expected) OVER w AS _prev,
+    first_value(expected) OVER (PARTITION BY _site_id, journey__id ORDER BY _ingested_at, _row_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _first_expected,
+    last_value(expected) OVER (PARTITION BY _site_id, journey__id ORDER BY _ingested_at, _row_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _last_expected,
+    last_value(scheduled) OVER (PARTITION BY _site_id, journey__id ORDER BY _ingested_at, _row_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _last_scheduled,
+    min(_ingested_at) OVER (PARTITION BY _site_id, journey__id) AS _first_ingested
+  FROM completed
+  WINDOW w AS (PARTITION BY _site_id, journey__id ORDER BY _ingested_at, _row_id)
+)
+SELECT _site_id AS site_id, journey__id AS journey_id, count(*) AS snapshots,
+       count(*) FILTER (WHERE _pos > 1 AND expected IS DISTINCT FROM _prev) AS revisions,
+       any_value(_first_expected) AS first_expected, any_value(_last_expected) AS last_expected,
+       floor(max(abs(epoch(expected) - epoch(_prev))))::BIGINT AS max_step_seconds,
+       floor(any_value(epoch(_last_scheduled) - epoch(_first_ingested)))::BIGINT AS lead_seconds
+FROM steps GROUP BY 1, 2
+"""
+
+DELAY_OUTLIER_SITES_SQL = f"""
+WITH {LATEST_SNAPSHOTS_CTE},
+site_days AS (
+  SELECT _site_id AS site_id, CAST(timezone('UTC', scheduled) AS DATE) AS day, count(*) AS snapshots,
+         avg(epoch(expected) - epoch(scheduled)) AS site_mean
+  FROM latest WHERE expected IS NOT NULL AND scheduled IS NOT NULL
+  GROUP BY 1, 2 HAVING count(*) >= 20
+),
+scored AS (
+  SELECT *, avg(site_mean) OVER (PARTITION BY day) AS _m, stddev_pop(site_mean) OVER (PARTITION BY day) AS _sd
+  FROM site_days
+)
+SELECT site_id, day, snapshots, site_mean, (site_mean - _m) / _sd AS z
+FROM scored WHERE _sd > 0 AND (site_mean - _m) / _sd >= 3
+"""
+
+HEADWAYS_SQL = f"""
+WITH {LATEST_SNAPSHOTS_CTE},
+times AS (
+  SELECT DISTINCT _site_id AS site_id, line__id AS line_id, direction_code,
+         CAST(timezone('UTC', scheduled) AS DATE) AS service_date, scheduled
+  FROM latest WHERE line__id IS NOT NULL AND direction_code IS NOT NULL AND scheduled IS NOT NULL
+),
+gaps AS (
+  SELECT *, epoch(scheduled) - epoch(lag(scheduled) OVER
+    (PARTITION BY site_id, line_id, direction_code, service_date ORDER BY scheduled)) AS gap
+  FROM times
+)
+SELECT site_id, line_id, direction_code, service_date, count(*) AS departures,
+       floor(min(gap))::BIGINT AS min_headway_seconds, floor(max(gap))::BIGINT AS max_headway_seconds,
+       avg(gap) AS avg_headway_seconds
+FROM gaps GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2
+"""
+
+LINE_HOURLY_PROFILE_SQL = f"""
+WITH {LATEST_SNAPSHOTS_CTE}
+SELECT line__id AS line_id, CAST(hour(timezone('UTC', scheduled)) AS INTEGER) AS hour_of_day,
+       count(*) AS departures, count(DISTINCT CAST(timezone('UTC', scheduled) AS DATE)) AS days,
+       count(*) / count(DISTINCT CAST(timezone('UTC', scheduled) AS DATE)) AS avg_per_day
+FROM latest WHERE line__id IS NOT NULL AND scheduled IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PLATFORM_CHANGES_SQL = """
+WITH completed AS (
+  SELECT DISTINCT r.* FROM departure_rows r
+  WHERE r._load_id IN (SELECT load_id FROM load_runs WHERE status = 'completed')
+    AND r.journey__id IS NOT NULL AND r.platform IS NOT NULL
+),
+steps AS (
+  SELECT _site_id, journey__id, _ingested_at, _row_id, scheduled, trim(platform) AS new_platform,
+         lag(trim(platform)) OVER (PARTITION BY _site_id, journey__id ORDER BY _ingested_at, _row_id)
+           AS old_platform
+  FROM completed
+)
+SELECT _site_id AS site_id, journey__id AS journey_id,
+       CAST(row_number() OVER (PARTITION BY _site_id, journey__id ORDER BY _ingested_at, _row_id) AS INTEGER)
+         AS change_seq,
+       old_platform, new_platform, _ingested_at AS changed_at, scheduled
+FROM steps WHERE old_platform IS NOT NULL AND old_platform <> new_platform
+"""
+
+PREDICTION_ACCURACY_SQL = f"""
+WITH {LATEST_SNAPSHOTS_CTE},
+final AS (SELECT _site_id, journey__id, expected AS final_expected FROM latest)
+SELECT p.line__transport_mode AS transport_mode,
+       CAST(least(greatest(floor((epoch(p.scheduled) - epoch(p._ingested_at)) / 300) * 5, 0), 60) AS INTEGER)
+         AS lead_minutes,
+       count(*) AS predictions,
+       avg(abs(epoch(p.expected) - epoch(f.final_expected))) AS mean_abs_error_seconds,
+       floor(max(abs(epoch(p.expected) - epoch(f.final_expected))))::BIGINT AS max_abs_error_seconds
+FROM pairs p JOIN final f USING (_site_id, journey__id)
+WHERE p._rn > 1 AND p.scheduled IS NOT NULL AND p.expected IS NOT NULL AND f.final_expected IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DISTINCT_JOURNEYS_EXACT_SQL = """
+WITH completed AS (
+  SELECT DISTINCT r.* FROM departure_rows r
+  WHERE r._load_id IN (SELECT load_id FROM load_runs WHERE status = 'completed')
+)
+SELECT _site_id AS site_id, CAST(timezone('UTC', scheduled) AS DATE) AS service_date,
+       count(*) AS rows, CAST(count(DISTINCT journey__id) AS DOUBLE) AS journeys
+FROM completed WHERE journey__id IS NOT NULL AND scheduled IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DELAY_PERCENTILES_EXACT_SQL = f"""
+WITH {LATEST_SNAPSHOTS_CTE},
+delays AS (
+  SELECT line__id AS line_id, _delay AS d,
+         row_number() OVER (PARTITION BY line__id ORDER BY _delay) AS k,
+         count(*) OVER (PARTITION BY line__id) AS n
+  FROM latest WHERE expected IS NOT NULL AND scheduled IS NOT NULL AND line__id IS NOT NULL
+)
+SELECT line_id, any_value(n) AS predicted,
+       max(d) FILTER (WHERE k = ceil(0.50 * n)) AS p50,
+       max(d) FILTER (WHERE k = ceil(0.90 * n)) AS p90,
+       max(d) FILTER (WHERE k = ceil(0.95 * n)) AS p95
+FROM delays GROUP BY 1
+"""

@@ -64,3 +64,39 @@ def top_deviation_messages(spark: SparkSession, data_dir: str, top: int = 20) ->
         .withColumn("rank", F.row_number().over(order).cast("int"))
         .select("rank", "message", "journeys", "notices")
     )
+
+
+# Reference SQL (DuckDB) for the reports above.
+DEVIATIONS_WITH_PARENTS_CTE = """
+completed AS (
+  SELECT DISTINCT r.* FROM departure_rows r
+  WHERE r._load_id IN (SELECT load_id FROM load_runs WHERE status = 'completed')
+),
+devs AS (SELECT DISTINCT * FROM departure_deviations),
+linked AS (
+  SELECT d.*, c.line__id AS line_id, c.journey__id, c._site_id
+  FROM devs d JOIN completed c ON c._row_id = d._parent_id
+)
+"""
+
+DEVIATION_SUMMARY_SQL = f"""
+WITH {DEVIATIONS_WITH_PARENTS_CTE}
+SELECT line_id, level, consequence, count(*) AS notices, count(DISTINCT journey__id) AS journeys,
+       count(DISTINCT _site_id) AS sites
+FROM linked GROUP BY 1, 2, 3
+"""
+
+TOP_DEVIATION_MESSAGES_SQL = f"""
+WITH {DEVIATIONS_WITH_PARENTS_CTE},
+clean AS (
+  SELECT trim(regexp_replace(nfc_normalize(message), '\\s+', ' ', 'g')) AS message, journey__id
+  FROM linked WHERE message IS NOT NULL
+),
+per AS (
+  SELECT message, count(DISTINCT journey__id) AS journeys, count(*) AS notices
+  FROM clean WHERE message <> '' GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY journeys DESC, notices DESC, message) AS INTEGER) AS rank,
+       message, journeys, notices
+FROM per ORDER BY rank LIMIT 20
+"""

@@ -273,3 +273,68 @@ def change_rows(
     kept = delete_rows(renumbered, F.col("_load_id") == F.lit(bad_load))
     changed = insert_rows(kept, inserts)
     return rewrite_table(spark, table, changed, fresh_location(spark, "row-changes"))
+
+
+# Reference SQL (DuckDB) for the models, over the landed tables as views.
+STAGED_ROWS_CTE = """
+stg AS (
+  SELECT DISTINCT r.* FROM departure_rows r
+  WHERE r._load_id IN (SELECT load_id FROM load_runs WHERE status = 'completed')
+)
+"""
+
+STAGING_VIEW_SQL = f"WITH {STAGED_ROWS_CTE} SELECT * FROM stg"
+
+FCT_DEPARTURES_SQL = f"""
+WITH {STAGED_ROWS_CTE},
+pairs AS (
+  SELECT *, row_number() OVER (PARTITION BY _site_id, journey__id ORDER BY _ingested_at DESC, _row_id DESC) AS rn,
+         count(*) OVER (PARTITION BY _site_id, journey__id) AS snapshot_count,
+         min(_ingested_at) OVER (PARTITION BY _site_id, journey__id) AS first_seen_at,
+         max(_ingested_at) OVER (PARTITION BY _site_id, journey__id) AS last_seen_at
+  FROM stg WHERE journey__id IS NOT NULL
+)
+SELECT _site_id AS site_id, journey__id AS journey_id, line__id AS line_id, line__designation AS line_designation,
+       line__transport_mode AS transport_mode, direction_code, destination, state, scheduled, expected, platform,
+       floor(epoch(expected) - epoch(scheduled))::BIGINT AS delay_seconds,
+       snapshot_count, first_seen_at, last_seen_at
+FROM pairs WHERE rn = 1
+"""
+
+SITE_DAILY_SQL = f"""
+WITH {STAGED_ROWS_CTE}
+SELECT s._site_id AS site_id, CAST(timezone('UTC', s._ingested_at) AS DATE) AS ingest_date,
+       any_value(trim(nfc_normalize(t.site_name))) AS site_name,
+       count(*) AS departures, count(DISTINCT s.journey__id) AS distinct_journeys
+FROM stg s LEFT JOIN transit_sites t ON t.site_id = s._site_id
+GROUP BY 1, 2
+"""
+
+LAYERED_BUILD_SQL = f"""
+WITH {STAGED_ROWS_CTE}
+SELECT 'staging' AS layer, 'stg_departures' AS name, 'view' AS kind, count(*) AS row_count FROM stg
+UNION ALL
+SELECT 'warehouse', 'fct_departures', 'table',
+       count(*) FROM (SELECT DISTINCT _site_id, journey__id FROM stg WHERE journey__id IS NOT NULL)
+UNION ALL
+SELECT 'mart', 'site_daily', 'table',
+       count(*) FROM (SELECT DISTINCT _site_id, CAST(timezone('UTC', _ingested_at) AS DATE) FROM stg)
+"""
+
+RETENTION_PURGE_SQL = """
+WITH cutoff AS (SELECT max(_ingested_at) - INTERVAL 14 DAYS AS c FROM departure_rows),
+gone AS (
+  SELECT DISTINCT _row_id FROM departure_rows WHERE _ingested_at < (SELECT c FROM cutoff)
+  EXCEPT
+  SELECT DISTINCT _row_id FROM departure_rows WHERE _ingested_at >= (SELECT c FROM cutoff)
+)
+SELECT 'departure_rows' AS table_name, count(*) AS rows_before,
+       count(*) FILTER (WHERE _ingested_at < (SELECT c FROM cutoff)) AS rows_deleted,
+       count(*) FILTER (WHERE NOT (_ingested_at < (SELECT c FROM cutoff))) AS rows_after
+FROM departure_rows
+UNION ALL
+SELECT 'departure_deviations', count(*),
+       count(*) FILTER (WHERE _parent_id IN (SELECT _row_id FROM gone)),
+       count(*) FILTER (WHERE _parent_id NOT IN (SELECT _row_id FROM gone))
+FROM departure_deviations
+"""

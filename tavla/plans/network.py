@@ -119,3 +119,67 @@ def site_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of sites over the directed links journeys make between them (damping 0.85)."""
     ranks = pagerank(_site_edges(spark, data_dir))
     return ranks.select(F.col("node").alias("site_id"), "rank")
+
+
+# Reference SQL (DuckDB) for the segment jobs.
+SEGMENTS_CTE = """
+stops AS (
+  SELECT * FROM (SELECT DISTINCT r.* FROM departure_rows r
+                 WHERE r._load_id IN (SELECT load_id FROM load_runs WHERE status = 'completed')
+                   AND r.journey__id IS NOT NULL AND r.scheduled IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY _site_id, journey__id ORDER BY _ingested_at DESC, _row_id DESC) = 1
+),
+seq AS (
+  SELECT journey__id, _site_id, scheduled, expected, line__id,
+         row_number() OVER (PARTITION BY journey__id ORDER BY scheduled, _site_id) AS k
+  FROM stops
+),
+segments AS (
+  SELECT a.journey__id AS journey_id, CAST(a.k AS INTEGER) AS seq, a._site_id AS from_site_id,
+         b._site_id AS to_site_id, a.scheduled AS departs, b.scheduled AS arrives,
+         a.expected AS from_expected, b.expected AS to_expected, a.line__id AS line_id
+  FROM seq a JOIN seq b ON a.journey__id = b.journey__id AND b.k = a.k + 1
+)
+"""
+
+JOURNEY_SEGMENTS_SQL = f"""
+WITH {SEGMENTS_CTE}
+SELECT journey_id, seq, from_site_id, to_site_id, departs, arrives,
+       floor(epoch(arrives) - epoch(departs))::BIGINT AS run_seconds, line_id
+FROM segments
+"""
+
+DELAY_PROPAGATION_SQL = f"""
+WITH {SEGMENTS_CTE}
+SELECT journey_id, seq, from_site_id, to_site_id,
+       floor(epoch(from_expected) - epoch(departs))::BIGINT AS from_delay_seconds,
+       floor(epoch(to_expected) - epoch(arrives))::BIGINT AS to_delay_seconds,
+       floor(epoch(to_expected) - epoch(arrives))::BIGINT - floor(epoch(from_expected) - epoch(departs))::BIGINT
+         AS delay_change_seconds
+FROM segments
+"""
+
+SEGMENT_RUN_TIMES_SQL = f"""
+WITH {SEGMENTS_CTE},
+runs AS (SELECT *, floor(epoch(arrives) - epoch(departs))::BIGINT AS r FROM segments)
+SELECT from_site_id, to_site_id, count(*) AS segments, count(DISTINCT line_id) AS lines,
+       min(r) AS min_run_seconds, max(r) AS max_run_seconds,
+       quantile_disc(r, 0.5) AS median_run_seconds
+FROM runs GROUP BY 1, 2
+"""
+
+SITE_HOPS_SQL = f"""
+WITH RECURSIVE {SEGMENTS_CTE},
+edges AS (SELECT DISTINCT from_site_id AS src, to_site_id AS dst FROM segments),
+origin AS (
+  SELECT _site_id AS site_id FROM (SELECT DISTINCT r.* FROM departure_rows r
+    WHERE r._load_id IN (SELECT load_id FROM load_runs WHERE status = 'completed'))
+  GROUP BY 1 ORDER BY count(*) DESC, _site_id LIMIT 1
+),
+walk(site_id, hops) AS (
+  SELECT site_id, 0 FROM origin
+  UNION
+  SELECT e.dst, w.hops + 1 FROM walk w JOIN edges e ON e.src = w.site_id WHERE w.hops < 1000
+)
+SELECT site_id, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY site_id
+"""

@@ -205,3 +205,37 @@ def poll_gaps(spark: SparkSession, data_dir: str, threshold_hours: float = 6.0)
             .alias("gap_seconds"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the jobs that do not read response bodies.
+REQUEST_FANOUT_SQL = """
+SELECT request_idx, load_id, site_id,
+       replace('https://api.example.invalid/v1/sites/{id}/departures', '{id}', CAST(site_id AS VARCHAR)) AS url
+FROM site_keys
+"""
+
+STATUS_CHECK_SQL = """
+WITH d AS (SELECT DISTINCT ON (load_id, request_idx) * FROM departure_responses)
+SELECT load_id, request_idx, site_id, status,
+       CASE WHEN status IS NULL THEN 'transport_error' WHEN status = 200 THEN 'ok'
+            WHEN status BETWEEN 400 AND 499 THEN 'client_error'
+            WHEN status BETWEEN 500 AND 599 THEN 'server_error' ELSE 'other' END AS outcome,
+       coalesce(status = 200, false) AS accepted
+FROM d
+"""
+
+UNKNOWN_SITE_REQUESTS_SQL = """
+SELECT site_id, count(*) AS requests, count(DISTINCT load_id) AS loads,
+       min(planned_at) AS first_planned_at, max(planned_at) AS last_planned_at
+FROM site_keys k
+WHERE NOT EXISTS (SELECT 1 FROM transit_sites s WHERE s.site_id = k.site_id)
+GROUP BY site_id
+"""
+
+POLL_GAPS_SQL = """
+WITH f AS (SELECT DISTINCT site_id, fetched_at FROM departure_responses WHERE status = 200),
+g AS (SELECT site_id, lag(fetched_at) OVER (PARTITION BY site_id ORDER BY fetched_at) AS gap_start,
+             fetched_at AS gap_end FROM f)
+SELECT site_id, gap_start, gap_end, floor(epoch(gap_end) - epoch(gap_start))::BIGINT AS gap_seconds
+FROM g WHERE gap_start IS NOT NULL AND epoch(gap_end) - epoch(gap_start) > 6 * 3600
+"""

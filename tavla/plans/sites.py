@@ -95,3 +95,59 @@ def site_mode_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.array_except("observed", "registered")).alias("extra"),
     )
 
+
+
+# Reference SQL (DuckDB) for the reports above.
+SITE_DIMENSION_SQL = """
+WITH c AS (
+  SELECT *, trim(regexp_replace(nfc_normalize(site_name), '\\s+', ' ', 'g')) AS site_name_clean
+  FROM transit_sites
+),
+k AS (SELECT *, lower(site_name_clean) AS name_key FROM c)
+SELECT site_id, site_name_clean, name_key, count(*) OVER (PARTITION BY name_key) AS sites_sharing_name,
+       short_code, fare_zone, latitude, longitude, modes,
+       site_id IN (SELECT site_id FROM departure_responses) AS polled
+FROM k
+"""
+
+BUSIEST_SITES_DAILY_SQL = """
+WITH completed AS (
+  SELECT r.* FROM departure_rows r
+  WHERE r._load_id IN (SELECT load_id FROM load_runs WHERE status = 'completed') AND r.scheduled IS NOT NULL
+),
+per_site AS (
+  SELECT _site_id AS site_id, CAST(timezone('UTC', scheduled) AS DATE) AS service_date,
+         count(DISTINCT journey__id) AS departures
+  FROM completed GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY service_date ORDER BY departures DESC, site_id) AS INTEGER)
+    AS rank FROM per_site
+)
+SELECT r.service_date, r.rank, r.site_id, trim(nfc_normalize(s.site_name)) AS site_name, r.departures
+FROM ranked r LEFT JOIN transit_sites s ON s.site_id = r.site_id
+WHERE r.rank <= 10
+"""
+
+SITE_MODE_MISMATCH_SQL = """
+WITH completed AS (
+  SELECT r.* FROM departure_rows r
+  WHERE r._load_id IN (SELECT load_id FROM load_runs WHERE status = 'completed')
+),
+obs AS (
+  SELECT _site_id AS site_id,
+         list_sort(coalesce(list(DISTINCT line__transport_mode) FILTER (WHERE line__transport_mode IS NOT NULL),
+                            []::VARCHAR[])) AS observed
+  FROM completed GROUP BY 1
+),
+reg AS (
+  SELECT site_id, list_sort(list_distinct(list_filter(coalesce(modes, []::VARCHAR[]), lambda m: m IS NOT NULL)))
+    AS registered
+  FROM transit_sites
+)
+SELECT site_id, registered, observed,
+       list_sort(list_filter(registered, lambda m: NOT list_contains(observed, m))) AS missing,
+       list_sort(list_filter(observed, lambda m: NOT list_contains(registered, m))) AS extra
+FROM reg JOIN obs USING (site_id)
+WHERE registered <> observed
+"""

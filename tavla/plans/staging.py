@@ -180,3 +180,78 @@ def table_scan(
         & (F.col("scheduled") >= lower)
         & (F.col("scheduled") < upper)
     ).select("_row_id", "_load_id", "journey__id", "line__designation", "scheduled", "expected", "state")
+
+
+# Reference SQL (DuckDB) for the reports above, over the landed tables as views.
+FAILED_LOAD_ROWS_SQL = """
+SELECT r._load_id,
+       CASE WHEN any_value(l.status) IS NULL THEN 'unlogged' ELSE 'failed' END AS reason,
+       count(*) AS rows,
+       coalesce((SELECT count(*) FROM departure_deviations d WHERE d._load_id = r._load_id), 0) AS child_rows,
+       min(r._ingested_at) AS first_ingested_at, max(r._ingested_at) AS last_ingested_at
+FROM departure_rows r LEFT JOIN load_runs l ON l.load_id = r._load_id
+WHERE l.status IS NULL OR l.status <> 'completed'
+GROUP BY r._load_id
+"""
+
+ORPHAN_CHILDREN_SQL = """
+SELECT _row_id, any_value(_parent_id) AS _parent_id, any_value(_load_id) AS _load_id,
+       any_value(_idx) AS _idx, count(*) AS copies
+FROM departure_deviations d
+WHERE NOT EXISTS (SELECT 1 FROM departure_rows r WHERE r._row_id = d._parent_id)
+GROUP BY _row_id
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = """
+SELECT 'departure_rows' AS table_name, _load_id, count(*) AS rows, count(DISTINCT _row_id) AS distinct_rows,
+       count(*) - count(DISTINCT _row_id) AS extra_copies
+FROM departure_rows GROUP BY _load_id HAVING count(*) > count(DISTINCT _row_id)
+UNION ALL
+SELECT 'departure_deviations', _load_id, count(*), count(DISTINCT _row_id), count(*) - count(DISTINCT _row_id)
+FROM departure_deviations GROUP BY _load_id HAVING count(*) > count(DISTINCT _row_id)
+"""
+
+LOAD_RECONCILIATION_SQL = """
+SELECT r._load_id, count(*) AS rows, count(DISTINCT r._row_id) AS distinct_rows,
+       count(DISTINCT r._request_idx) AS requests,
+       min(r._ingested_at) AS first_ingested_at, max(r._ingested_at) AS last_ingested_at,
+       any_value(l.status) AS logged_status, any_value(l.planned_requests) AS planned_requests
+FROM departure_rows r LEFT JOIN load_runs l ON l.load_id = r._load_id
+GROUP BY r._load_id
+"""
+
+SCHEMA_DRIFT_BY_LOAD_SQL = """
+WITH d AS (SELECT DISTINCT * FROM departure_rows)
+SELECT _load_id, count(*) AS rows, min(_ingested_at) AS first_ingested_at,
+       count(platform) AS platform_filled, count(expected) AS expected_filled,
+       count(line__group_of_lines) AS group_of_lines_filled,
+       count(stop_point__designation) AS stop_designation_filled,
+       count(direction_code__as_string) AS direction_text_filled
+FROM d GROUP BY _load_id
+"""
+
+LOAD_THROUGHPUT_SQL = """
+SELECT l.load_id, l.started_at, epoch(l.finished_at) - epoch(l.started_at) AS duration_seconds,
+       coalesce(w.n, 0) AS rows,
+       CASE WHEN epoch(l.finished_at) - epoch(l.started_at) > 0
+            THEN coalesce(w.n, 0) / (epoch(l.finished_at) - epoch(l.started_at)) END AS rows_per_second
+FROM load_runs l
+LEFT JOIN (SELECT _load_id, count(DISTINCT _row_id) AS n FROM departure_rows GROUP BY 1) w
+  ON w._load_id = l.load_id
+WHERE l.status = 'completed' AND l.finished_at IS NOT NULL
+"""
+
+TABLE_SCAN_SQL = """
+WITH site AS (
+  SELECT _site_id FROM departure_rows GROUP BY 1 ORDER BY count(*) DESC, _site_id LIMIT 1
+),
+span AS (
+  SELECT date_trunc('day', timezone('UTC', min(scheduled))) AS a
+  FROM departure_rows WHERE _site_id = (SELECT _site_id FROM site)
+)
+SELECT _row_id, _load_id, journey__id, line__designation, scheduled, expected, state
+FROM departure_rows
+WHERE _site_id = (SELECT _site_id FROM site)
+  AND timezone('UTC', scheduled) >= (SELECT a FROM span)
+  AND timezone('UTC', scheduled) < (SELECT a + INTERVAL 1 DAY FROM span)
+"""
