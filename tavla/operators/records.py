@@ -17,6 +17,7 @@ from tavla.functions.jsonbody import (
     departures_value,
     strict_document,
 )
+from tavla.session import configure
 from tavla.sources.landed import RESPONSE_KEY, http_outcome
 
 RESPONSE_COLUMNS = ["request_idx", "load_id", "site_id", "status", "body", "fetched_at"]
@@ -27,7 +28,9 @@ def assess_responses(responses: DataFrame, key: str = "departures") -> DataFrame
 
     ``verdict`` is set for status 200 only. ``departures`` is the ``array<variant>`` of
     departure objects of a good response (empty when the key is absent), else NULL.
+    The session is set so that a repeated key keeps its last value.
     """
+    configure(responses.sparkSession)
     checked = (
         responses.withColumn("outcome", http_outcome(F.col("status")))
         .withColumn("_doc", F.when(F.col("status") == 200, strict_document(F.col("body"))))
