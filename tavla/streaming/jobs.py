@@ -196,7 +196,11 @@ def _ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def stream_ingest(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    files_per_trigger: int | None = None,
+    landed: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest landed responses as a stream into raw, child, quarantine and response tables.
 
@@ -204,11 +208,16 @@ def stream_ingest(
     departures to ``departures_raw`` and deviations to ``departures_raw__deviations``;
     any other response goes to ``quarantine`` with its reason and never holds back the
     rest of its load. Columns keep the type they were first stored with. Returns per
-    load the good and quarantined responses and the raw rows appended.
+    load the good and quarantined responses and the raw rows appended. ``landed`` may
+    supply another stream of responses, such as :func:`folder_stream` over a landing
+    folder, instead of the table in ``data_dir``.
     """
     _prepare(spark)
     root = root or fresh_location(spark, "stream-ingest")
-    stream = dedup_responses(table_stream(spark, data_dir, "departure_responses", files_per_trigger))
+    source = landed if landed is not None else table_stream(
+        spark, data_dir, "departure_responses", files_per_trigger
+    )
+    stream = dedup_responses(source)
     writer = stream.writeStream.foreachBatch(lambda df, batch_id: _ingest_batch(df, batch_id, root))
     run_available(writer, f"{root}/checkpoint")
     return ingest_report(spark, root)
