@@ -333,21 +333,42 @@ def delay_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int =
     )
 
 
-def distinct_journeys_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and an approximate count of distinct journeys per site and service date.
-
-    The distinct estimate is a HyperLogLog++ sketch (``approx_count_distinct``) with
-    relative standard deviation ``rsd``; the row count is exact.
+def distinct_journeys_approx(
+    spark: SparkSession, data_dir: str, sketch_rsd: float | None = None
+) -> DataFrame:
+    """Rows and distinct journeys per site and service date, for dashboards.
+
+    By default the distinct count is exact: rows are reduced to distinct
+    (site, date, journey) triples inside one hash partitioning, then counted per group,
+    with map-side combining at each step. Per group that state is smaller than a
+    HyperLogLog++ sketch (about 12 KB each at 1 % error), and HyperLogLog++ drifts by a
+    register collision on small groups. ``sketch_rsd`` switches to the sketch
+    (``approx_count_distinct``) for groups far wider than the number of groups.
     """
     rows, runs = _tables(spark, data_dir)
     kept = of_completed_loads(rows, runs).filter(
         F.col("journey__id").isNotNull() & F.col("scheduled").isNotNull()
+    ).select(
+        F.col("_site_id").alias("site_id"),
+        F.to_date("scheduled").alias("service_date"),
+        "journey__id",
+        "_row_id",
+    )
+    if sketch_rsd is not None:
+        distinct_rows = kept.dropDuplicates(["_row_id"])
+        return distinct_rows.groupBy("site_id", "service_date").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.approx_count_distinct("journey__id", sketch_rsd).cast("double").alias("journeys"),
+        )
+    triples = (
+        kept.repartition("site_id", "service_date", "journey__id")
+        .dropDuplicates(["site_id", "service_date", "journey__id", "_row_id"])
+        .groupBy("site_id", "service_date", "journey__id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    group = [F.col("_site_id").alias("site_id"), F.to_date("scheduled").alias("service_date")]
-    distinct_rows = kept.groupBy(*group, "_row_id").agg(F.first("journey__id").alias("journey__id"))
-    return distinct_rows.groupBy("site_id", "service_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("journey__id", rsd).cast("double").alias("journeys"),
+    return triples.groupBy("site_id", "service_date").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("double").alias("journeys"),
     )
 
 
