@@ -2,14 +2,16 @@
 
 Spark's ``try_parse_json`` rejects NaN, Infinity, single quotes, leading zeros and
 truncated text, but it stops after the first complete value and ignores anything after
-it, so ``{"a":1} x`` would pass. Parsing the body wrapped twice closes that gap:
+it, so ``{"a":1} x`` would pass. Reading the body wrapped twice closes that gap:
 
 * ``[<body>]``      fails on trailing text unless that text starts with ``]`` or ``,``
 * ``{"k":<body>}``  fails on trailing text unless that text starts with ``}`` or ``,``
 
 Both succeed only if the trailing text starts with ``,``, and a comma cannot both
 continue an array of values and an object of members, so the body is valid exactly when
-both wrapped parses succeed. The object wrapper also yields the document itself.
+both wrapped reads succeed. The object wrapper is parsed into the variant document;
+the array wrapper only needs a streaming token scan (``json_array_length``), which
+builds nothing.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ JSON_WHITESPACE = " \t\r\n"
 def strict_document(body: Column) -> Column:
     """The body as a variant if it is one strict JSON value, else SQL NULL."""
     in_object = F.try_parse_json(F.concat(F.lit('{"k":'), body, F.lit("}")))
-    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
     return F.when(in_array.isNotNull(), F.variant_get(in_object, "$.k", "variant"))
 
 
@@ -50,19 +52,26 @@ def departures_array(doc: Column, key: str = "departures") -> Column:
     return F.try_variant_get(doc, f"$.{key}", "array<variant>")
 
 
-def any_non_object(elements: Column) -> Column:
+def departure_shells(doc: Column, key: str = "departures") -> Column:
+    """The array under ``key`` cast to ``array<struct<>>``: one empty struct per object
+    element and NULL for any other element; NULL when the value is not an array.
+
+    Casting to a struct with no fields checks that an element is an object without
+    copying any of its content.
+    """
+    return F.try_variant_get(doc, f"$.{key}", "array<struct<>>")
+
+
+def any_non_object(shells: Column) -> Column:
     """True if some element is not a JSON object (a JSON null included)."""
-    return F.exists(
-        elements,
-        lambda e: e.isNull() | ~F.startswith(F.schema_of_variant(e), F.lit("OBJECT")),
-    )
+    return F.exists(shells, lambda e: e.isNull())
 
 
 def body_verdict(body: Column, doc: Column, raw: Column, arr: Column) -> Column:
     """The first failing check of a body, or ``ok``.
 
     ``doc`` is :func:`strict_document` of ``body``; ``raw`` and ``arr`` are
-    :func:`departures_value` and :func:`departures_array` of ``doc``.
+    :func:`departures_value` and :func:`departure_shells` of ``doc``.
     """
     return (
         F.when(doc.isNull(), F.lit(VERDICT_MALFORMED))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tavla.functions.jsonbody import (
     VERDICT_OK,
     body_verdict,
+    departure_shells,
     departures_array,
     departures_value,
     strict_document,
@@ -27,7 +28,8 @@ def assess_responses(responses: DataFrame, key: str = "departures") -> DataFrame
     """Add ``outcome``, ``verdict``, ``good`` and ``departures`` to landed responses.
 
     ``verdict`` is set for status 200 only. ``departures`` is the ``array<variant>`` of
-    departure objects of a good response (empty when the key is absent), else NULL.
+    departure objects of a good response (empty when the key is absent), else NULL, and
+    ``departure_count`` its length; jobs that only count never build the array.
     The session is set so that a repeated key keeps its last value.
     """
     configure(responses.sparkSession)
@@ -35,20 +37,27 @@ def assess_responses(responses: DataFrame, key: str = "departures") -> DataFrame
         responses.withColumn("outcome", http_outcome(F.col("status")))
         .withColumn("_doc", F.when(F.col("status") == 200, strict_document(F.col("body"))))
         .withColumn("_raw", departures_value(F.col("_doc"), key))
-        .withColumn("_arr", departures_array(F.col("_doc"), key))
+        .withColumn("_shells", departure_shells(F.col("_doc"), key))
     )
     verdict = F.when(
         F.col("status") == 200,
-        body_verdict(F.col("body"), F.col("_doc"), F.col("_raw"), F.col("_arr")),
+        body_verdict(F.col("body"), F.col("_doc"), F.col("_raw"), F.col("_shells")),
     )
     return (
         checked.withColumn("verdict", verdict)
         .withColumn("good", F.coalesce(F.col("verdict") == F.lit(VERDICT_OK), F.lit(False)))
+        .withColumn(
+            "departure_count",
+            F.when(F.col("good"), F.coalesce(F.size("_shells"), F.lit(0)).cast("bigint")),
+        )
         .withColumn(
             "departures",
-            F.when(F.col("good"), F.coalesce(F.col("_arr"), F.array().cast("array<variant>"))),
+            F.when(
+                F.col("good"),
+                F.coalesce(departures_array(F.col("_doc"), key), F.array().cast("array<variant>")),
+            ),
         )
-        .drop("_doc", "_raw", "_arr")
+        .drop("_doc", "_raw", "_shells")
     )
 
 
@@ -68,10 +77,8 @@ def response_summary(responses: DataFrame, key: str = "departures") -> DataFrame
         "outcome",
         "verdict",
         "good",
-        F.size("departures").cast("bigint").alias("departure_count"),
+        "departure_count",
         F.char_length("body").cast("bigint").alias("body_chars"),
-    ).withColumn(
-        "departure_count", F.when(F.col("good"), F.col("departure_count"))
     )
     return summary.dropDuplicates(RESPONSE_KEY)
 

@@ -107,7 +107,7 @@ def window_counts(stream: DataFrame, minutes: int = 15) -> DataFrame:
     good = assess_responses(dedup_responses(stream)).filter(F.col("good"))
     return good.groupBy("site_id", F.window("fetched_at", f"{minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("responses"),
-        F.sum(F.size("departures")).cast("bigint").alias("departures"),
+        F.sum("departure_count").cast("bigint").alias("departures"),
     ).select(
         "site_id",
         F.col("w.start").alias("window_start"),
@@ -161,7 +161,7 @@ def _ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
                 *RESPONSE_KEY,
                 "site_id",
                 "good",
-                F.when(F.col("good"), F.size("departures")).cast("bigint").alias("departure_count"),
+                "departure_count",
             ),
             f"{root}/response_log",
             batch_id,
