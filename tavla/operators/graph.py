@@ -30,6 +30,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     the minimum over a node's neighbours, an aggregate with map-side combining.
     Returns ``(node, component)``.
     """
+    edges = edges.select("src", "dst").distinct().checkpoint(eager=True)
     e = (
         edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
         .filter(F.col("u") != F.col("v"))
@@ -95,39 +96,71 @@ def shortest_hops(edges: DataFrame, origin: int, max_rounds: int = 100_000) -> D
     return reached
 
 
+def _square(weights: DataFrame) -> DataFrame:
+    """Two-step transition weights: ``w2[u, v] = sum over m of w[u, m] * w[m, v]``."""
+    a = weights.select(F.col("src"), F.col("dst").alias("mid"), F.col("w").alias("w1"))
+    b = weights.select(F.col("src").alias("mid"), F.col("dst"), F.col("w").alias("w2"))
+    return a.join(b, "mid").groupBy("src", "dst").agg(F.sum(F.col("w1") * F.col("w2")).alias("w"))
+
+
+def _advance(x: DataFrame, flow: DataFrame, scale: float, offset: DataFrame | None) -> DataFrame:
+    """``offset + scale * W x`` for every node; ``flow`` holds a zero self edge per node."""
+    summed = (
+        flow.join(x, flow["src"] == x["node"])
+        .groupBy(F.col("dst").alias("node"))
+        .agg((F.lit(scale) * F.sum(F.col("x") * F.col("w"))).alias("_s"))
+    )
+    if offset is None:
+        return summed.select("node", (F.lit(1.0) + F.col("_s")).alias("x"))
+    return summed.join(offset, "node").select("node", (F.col("c") + F.col("_s")).alias("x"))
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
-    max_rounds: int = 2000,
-    rounds_per_check: int = 10,
+    tolerance: float = 5e-8,
+    max_rounds: int = 5000,
+    rounds_per_check: int = 5,
+    steps_per_round: int = 4,
 ) -> DataFrame:
     """PageRank over distinct directed edges, dangling mass spread uniformly.
 
     With uniform teleport and uniform dangling redistribution the PageRank vector is
     ``x / sum(x)`` where ``x = 1 + d * M x`` and ``M`` moves ``x[u] / outdeg(u)`` along
     each edge of a node with out-edges. Iterating ``x`` needs no global sum per round;
-    the single normalisation happens at the end. Every node also gets a zero-weight
-    self edge, so one join and one aggregation per round yield every node's new value.
-    Rounds are chained ``rounds_per_check`` at a time, then the lineage is cut and the
-    largest relative change decides whether to go on. Returns ``(node, rank)``.
+    the single normalisation happens at the end.
+
+    The error shrinks by the damping factor per step, so about a hundred steps are
+    needed. Each round takes ``steps_per_round`` (a power of two) steps at once with
+    ``x <- c + d^k M^k x``, where ``M^k`` comes from repeated sparse self-joins and
+    ``c = sum_{i<k} (dM)^i 1``; on a sparse travel network ``M^k`` stays a small multiple
+    of the edge count. Every node carries a zero-weight self edge so each round yields
+    every node. Rounds are chained ``rounds_per_check`` at a time, then the lineage is
+    cut and the largest relative change decides whether to go on. Returns
+    ``(node, rank)``.
     """
-    e = edges.select("src", "dst").distinct()
+    e = edges.select("src", "dst").distinct().checkpoint(eager=True)
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
+    nodes = nodes.checkpoint(eager=True)
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"))
-    flow = weighted.unionByName(loops).checkpoint(eager=True)
-    x = nodes.select("node", F.lit(1.0).alias("x")).checkpoint(eager=True)
+    one_step = weighted.unionByName(loops).checkpoint(eager=True)
+    power, steps = weighted.checkpoint(eager=True), 1
+    while steps < steps_per_round:
+        power, steps = _square(power).checkpoint(eager=True), steps * 2
+    flow = power.unionByName(loops).checkpoint(eager=True)
+    offset = nodes.select("node", F.lit(0.0).alias("x"))
+    for _ in range(steps):
+        offset = _advance(offset, one_step, damping, None)
+    offset = offset.withColumnRenamed("x", "c").checkpoint(eager=True)
+    x = nodes.select("node", F.lit(1.0).alias("x"))
+    scale = damping**steps
     rounds = 0
     while rounds < max_rounds:
         prev = x
         for _ in range(rounds_per_check):
-            x = (
-                flow.join(x, flow["src"] == x["node"])
-                .groupBy(F.col("dst").alias("node"))
-                .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("x") * F.col("w"))).alias("x"))
-            )
+            x = _advance(x, flow, scale, offset)
         rounds += rounds_per_check
         x = x.checkpoint(eager=True)
         change = (

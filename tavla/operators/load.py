@@ -80,9 +80,15 @@ def append_to_table(spark: SparkSession, table: str, batch: DataFrame) -> DataFr
 
 
 def write_load_partitions(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by ``_load_id``, replacing only the loads they contain."""
+    """Write rows partitioned by ``_load_id``, replacing only the loads they contain.
+
+    The rebalance hint groups each load's rows before writing, and adaptive execution
+    splits an oversized load and merges small ones, so file counts follow the data
+    rather than tasks times loads.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "_load_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_load_id")
         .parquet(path)
