@@ -45,22 +45,34 @@ def completed_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return of_completed_loads(rows, runs).dropDuplicates(["_row_id"])
 
 
-def journey_partitioned(rows: DataFrame) -> DataFrame:
-    """Rows with a journey id, hash-partitioned by it and without stored copies."""
-    keyed = rows.filter(F.col("journey__id").isNotNull()).repartition("journey__id")
-    return keyed.dropDuplicates(["journey__id", "_site_id", "_row_id"])
+def journey_partitioned(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Rows with a journey id, hash-partitioned by it and without stored copies.
+
+    ``columns`` lists the payload columns to keep (default: all), so a job reads only
+    what it uses from the scan. Copies of a row are identical, so a plain ``distinct``
+    over the kept columns drops them with a hash aggregate inside the partitioning.
+    """
+    keep = PAIR + SNAPSHOT_ORDER + [
+        c for c in (columns if columns is not None else rows.columns) if c not in PAIR + SNAPSHOT_ORDER
+    ]
+    keyed = rows.filter(F.col("journey__id").isNotNull()).select(*keep).repartition("journey__id")
+    return keyed.distinct()
 
 
-def latest_of(rows: DataFrame) -> DataFrame:
+def latest_of(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The latest snapshot of every (``_site_id``, ``journey__id``) pair of rows.
 
     ``rows`` must already be limited to the rows that count. Returns the latest row's
     columns plus ``snapshot_count`` (distinct rows of the pair), ``first_seen_at`` and
     ``last_seen_at`` (least and greatest ``_ingested_at``) and ``ever_cancelled`` (some
     row of the pair had state ``CANCELLED``). ``max_by`` over (ingestion time, row id)
-    is an aggregate with map-side combining, so no pair's rows are sorted or collected.
+    is an aggregate with map-side combining, so no pair's rows are collected.
+    ``columns`` limits the payload carried to those a job uses (``state`` is always
+    kept for ``ever_cancelled``).
     """
-    deduped = journey_partitioned(rows)
+    if columns is not None and "state" not in columns:
+        columns = [*columns, "state"]
+    deduped = journey_partitioned(rows, columns)
     payload = [c for c in deduped.columns if c not in PAIR]
     latest = F.max_by(F.struct(*payload), F.struct(*SNAPSHOT_ORDER))
     return (
@@ -77,7 +89,10 @@ def latest_of(rows: DataFrame) -> DataFrame:
 
 
 def latest_snapshots(
-    rows: DataFrame, runs: DataFrame, require: list[str] | None = None
+    rows: DataFrame,
+    runs: DataFrame,
+    require: list[str] | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """The latest completed snapshot of every pair; see :func:`latest_of` for columns.
 
@@ -87,7 +102,7 @@ def latest_snapshots(
     base = of_completed_loads(rows, runs)
     for name in require or []:
         base = base.filter(F.col(name).isNotNull())
-    return latest_of(base)
+    return latest_of(base, columns)
 
 
 def ordered_snapshots(deduped: DataFrame) -> Window:
@@ -97,7 +112,7 @@ def ordered_snapshots(deduped: DataFrame) -> Window:
 
 def stop_events(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Latest completed snapshot per (site, journey) among rows with a scheduled time."""
-    return latest_snapshots(rows, runs, require=["scheduled"])
+    return latest_snapshots(rows, runs, require=["scheduled"], columns=["scheduled", "expected", "line__id"])
 
 
 def journey_segments(stops: DataFrame) -> DataFrame:

@@ -26,9 +26,10 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "departure_rows"), read_table(spark, data_dir, "load_runs")
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def _latest(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Latest snapshots carrying the named payload columns (all when none are named)."""
     rows, runs = _tables(spark, data_dir)
-    return latest_snapshots(rows, runs)
+    return latest_snapshots(rows, runs, columns=list(columns) or None)
 
 
 def _count_if(cond) -> F.Column:
@@ -37,7 +38,7 @@ def _count_if(cond) -> F.Column:
 
 def line_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line, mode and service date: departures, predictions, mean and worst delay, cancellations."""
-    latest = _latest(spark, data_dir).filter(
+    latest = _latest(spark, data_dir, "line__id", "line__transport_mode", "scheduled", "expected").filter(
         F.col("line__id").isNotNull() & F.col("scheduled").isNotNull()
     )
     delay = delay_seconds()
@@ -58,7 +59,7 @@ def site_hourly_punctuality(
     spark: SparkSession, data_dir: str, threshold_seconds: int = 180
 ) -> DataFrame:
     """Per site and scheduled UTC hour: departures within the lateness threshold."""
-    latest = _latest(spark, data_dir).filter(F.col("scheduled").isNotNull())
+    latest = _latest(spark, data_dir, "scheduled", "expected").filter(F.col("scheduled").isNotNull())
     delay = delay_seconds()
     counts = latest.groupBy(
         F.col("_site_id").alias("site_id"), F.date_trunc("hour", "scheduled").alias("hour")
@@ -77,7 +78,7 @@ def site_hourly_punctuality(
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest predicted delays per transport mode in whole minutes, clamped to -5 .. 30."""
-    latest = _latest(spark, data_dir).filter(
+    latest = _latest(spark, data_dir, "line__transport_mode", "scheduled", "expected").filter(
         F.col("expected").isNotNull() & F.col("scheduled").isNotNull()
     )
     minute = F.floor(seconds_between(F.col("expected"), F.col("scheduled")) / 60)
@@ -89,7 +90,7 @@ def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellations_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line and day: final cancellations against cancellations shown in any snapshot."""
-    latest = _latest(spark, data_dir)
+    latest = _latest(spark, data_dir, "line__id", "scheduled")
     departures = latest.filter(F.col("line__id").isNotNull() & F.col("scheduled").isNotNull())
     counts = departures.groupBy(
         F.col("line__id").alias("line_id"), F.to_date("scheduled").alias("service_date")
@@ -107,7 +108,7 @@ def mode_zone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     ``level`` is 0 for a (zone, mode) cell, 1 for a zone subtotal and 2 for the total;
     it comes from ``grouping_id`` so a null zone or mode in the data stays its own group.
     """
-    latest = _latest(spark, data_dir)
+    latest = _latest(spark, data_dir, "line__transport_mode", "scheduled", "expected")
     sites = read_table(spark, data_dir, "transit_sites").select(
         F.col("site_id").alias("_site_id"), "fare_zone"
     )
@@ -128,7 +129,7 @@ def mode_zone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each departure's prediction moved across its completed snapshots."""
     rows, runs = _tables(spark, data_dir)
-    snaps = journey_partitioned(of_completed_loads(rows, runs))
+    snaps = journey_partitioned(of_completed_loads(rows, runs), ["expected", "scheduled"])
     order = Window.partitionBy(*PAIR).orderBy(*SNAPSHOT_ORDER)
     prev = F.lag("expected").over(order)
     has_prev = F.row_number().over(order) > 1
@@ -169,7 +170,7 @@ def delay_outlier_sites(
     spark: SparkSession, data_dir: str, min_snapshots: int = 20, z_threshold: float = 3.0
 ) -> DataFrame:
     """Site-days whose mean delay lies at least ``z_threshold`` deviations above the day's sites."""
-    latest = _latest(spark, data_dir).filter(
+    latest = _latest(spark, data_dir, "scheduled", "expected").filter(
         F.col("expected").isNotNull() & F.col("scheduled").isNotNull()
     )
     per_site = (
@@ -196,7 +197,7 @@ def delay_outlier_sites(
 
 def headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned gaps between successive observed departures per site, line, direction and day."""
-    latest = _latest(spark, data_dir).filter(
+    latest = _latest(spark, data_dir, "line__id", "direction_code", "scheduled").filter(
         F.col("line__id").isNotNull()
         & F.col("direction_code").isNotNull()
         & F.col("scheduled").isNotNull()
@@ -234,7 +235,7 @@ def headways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average departures per scheduled UTC hour of day for each line."""
-    latest = _latest(spark, data_dir).filter(
+    latest = _latest(spark, data_dir, "line__id", "scheduled").filter(
         F.col("line__id").isNotNull() & F.col("scheduled").isNotNull()
     )
     return (
@@ -253,7 +254,7 @@ def platform_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures whose announced platform changed between successive polls."""
     rows, runs = _tables(spark, data_dir)
     snaps = journey_partitioned(
-        of_completed_loads(rows, runs).filter(F.col("platform").isNotNull())
+        of_completed_loads(rows, runs).filter(F.col("platform").isNotNull()), ["platform", "scheduled"]
     ).withColumn("_platform", F.trim("platform"))
     order = Window.partitionBy(*PAIR).orderBy(*SNAPSHOT_ORDER)
     changes = snaps.select(
@@ -279,7 +280,9 @@ def platform_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of earlier predictions against each departure's final one, by lead time."""
     rows, runs = _tables(spark, data_dir)
-    snaps = journey_partitioned(of_completed_loads(rows, runs))
+    snaps = journey_partitioned(
+        of_completed_loads(rows, runs), ["line__transport_mode", "scheduled", "expected"]
+    )
     newest_first = Window.partitionBy(*PAIR).orderBy(
         F.col("_ingested_at").desc(), F.col("_row_id").desc()
     )
@@ -316,7 +319,7 @@ def delay_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int =
     sketches across tasks, so a line holding a large share of the rows still needs
     bounded memory. Its rank error is at most ``1 / accuracy`` of the line's count.
     """
-    latest = _latest(spark, data_dir).filter(
+    latest = _latest(spark, data_dir, "line__id", "scheduled", "expected").filter(
         F.col("expected").isNotNull() & F.col("scheduled").isNotNull() & F.col("line__id").isNotNull()
     )
     delay = delay_seconds()

@@ -110,7 +110,8 @@ def delay_forecast(spark: SparkSession, data_dir: str, report_path: str | None =
     configure(spark)
     rows = read_table(spark, data_dir, "departure_rows")
     runs = read_table(spark, data_dir, "load_runs")
-    labelled = examples(latest_snapshots(rows, runs)).checkpoint(eager=True)
+    needed = ["line__id", "line__transport_mode", "direction_code", "scheduled", "expected"]
+    labelled = examples(latest_snapshots(rows, runs, columns=needed)).checkpoint(eager=True)
     train, test = split_last_dates(labelled, HOLDOUT_DATES)
     fit_part, check_part = split_last_dates(train, HOLDOUT_DATES)
 

@@ -35,6 +35,19 @@ LEFT SEMI JOIN staging.load_runs AS l
   ON r._load_id = l.load_id AND l.status = '{COMPLETED}'
 """
 
+# Payload of a staged row that the fact table keeps from its latest snapshot.
+FACT_SOURCE_COLUMNS = [
+    "line__id",
+    "line__designation",
+    "line__transport_mode",
+    "direction_code",
+    "destination",
+    "state",
+    "scheduled",
+    "expected",
+    "platform",
+]
+
 FACT_COLUMNS = [
     "site_id",
     "journey_id",
@@ -105,7 +118,7 @@ def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession) -> DataFrame:
     staged = spark.table("staging.stg_departures")
-    fact = fact_departures(latest_of(staged)).drop("latest_row_id")
+    fact = fact_departures(latest_of(staged, FACT_SOURCE_COLUMNS)).drop("latest_row_id")
     return materialize(spark, fact, "fct_departures", storage_root(spark), "warehouse")
 
 
@@ -208,9 +221,9 @@ def incremental_fact_merge(spark: SparkSession, data_dir: str, cutoff: str | Non
     root = storage_root(spark)
     name = "fct_departures_incremental"
     stored = materialize(
-        spark, fact_departures(latest_of(of_completed_loads(rows, early_runs))), name, root, "warehouse"
+        spark, fact_departures(latest_of(of_completed_loads(rows, early_runs), FACT_SOURCE_COLUMNS)), name, root, "warehouse"
     )
-    increment = fact_departures(latest_of(of_completed_loads(rows, late_runs)))
+    increment = fact_departures(latest_of(of_completed_loads(rows, late_runs), FACT_SOURCE_COLUMNS))
     merged = rewrite_table(spark, f"warehouse.{name}", merge_fact(stored, increment), root)
     return merged.select(*FACT_COLUMNS)
 
