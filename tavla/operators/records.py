@@ -61,13 +61,25 @@ def assess_responses(responses: DataFrame, key: str = "departures") -> DataFrame
     )
 
 
+def spread_for_decoding(frame: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    Decoding JSON is the costly step of a body check. A large landing has far more
+    splits than cores and is left as it is; a small one (a few row groups) is spread
+    round-robin so that every core decodes.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+
+
 def response_summary(responses: DataFrame, key: str = "departures") -> DataFrame:
     """One small row per distinct landed response: its outcome, verdict and board size.
 
     Bodies are checked where they landed and only the summary is shuffled to drop
-    copies, so the wide body text never crosses the network.
+    copies, so the wide body text crosses the network only when a small landing must be
+    spread over the cores first.
     """
-    assessed = assess_responses(responses, key)
+    assessed = assess_responses(spread_for_decoding(responses), key)
     summary = assessed.select(
         "load_id",
         "request_idx",
