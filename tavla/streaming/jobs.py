@@ -307,51 +307,83 @@ def upsert_snapshots(stored: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
+BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("site_id", "journey_id"), F.lit(BUCKETS)).cast("int")
+
+
+def _current_buckets(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The version holding each bucket: the latest committed batch that rewrote it."""
+    if not _exists(spark, f"{root}/commits"):
+        return None
+    commits = spark.read.parquet(f"{root}/commits")
+    if before is not None:
+        commits = commits.filter(F.col("batch_id") < before)
+    return commits.groupBy("bucket").agg(F.max("batch_id").alias("v"))
+
+
+def _stored_rows(spark: SparkSession, root: str, current: DataFrame) -> DataFrame:
+    """Rows of the stored table: each bucket read from the version that holds it."""
+    versions = spark.read.parquet(f"{root}/versions")
+    return versions.join(current, ["v", "bucket"], "left_semi").drop("v")
+
+
 def _upsert_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Merge one micro-batch into the stored table, rewriting only the buckets it touches.
+
+    The table is hash-bucketed by key. A batch reads the touched buckets from the
+    versions committed before it, merges its delta in, writes them as version
+    ``batch_id`` and then commits the rewritten buckets. A replay rewrites the same
+    version from the same inputs, so it is idempotent.
+    """
     spark = batch.sparkSession
-    versions = f"{root}/versions"
-    committed = f"{root}/commits"
-    delta = snapshot_delta(batch)
-    previous = None
-    if _exists(spark, committed):
-        done = spark.read.parquet(committed).filter(F.col("batch_id") < batch_id)
-        last = done.agg(F.max("batch_id").alias("b")).first()["b"]
-        if last is not None:
-            previous = spark.read.parquet(f"{versions}/v={last}")
-    merged = delta if previous is None else upsert_snapshots(previous, delta)
-    merged.write.mode("overwrite").parquet(f"{versions}/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(
-        f"{committed}/b={batch_id}"
+    delta = snapshot_delta(batch).withColumn("bucket", _bucket()).checkpoint(eager=True)
+    touched = delta.select("bucket").distinct()
+    current = _current_buckets(spark, root, before=batch_id)
+    if current is None:
+        merged = delta
+    else:
+        previous = _stored_rows(spark, root, current.join(touched, "bucket", "left_semi"))
+        merged = upsert_snapshots(previous.drop("bucket"), delta.drop("bucket")).withColumn("bucket", _bucket())
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/versions/v={batch_id}")
+    touched.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+        f"{root}/commits/b={batch_id}"
     )
 
 
 def stream_latest_upsert(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    files_per_trigger: int | None = None,
+    staged: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the latest snapshot per (site, journey) current from streamed staged rows.
 
     Rows of loads not logged as completed are dropped by a stream-static semi join with
     the load log; each ``_row_id`` passes once (stream state). Every micro-batch is
-    merged by key into a new version of the stored table, built from the last committed
-    version, so a replayed batch rebuilds the same version and a late row never
-    replaces a newer one.
+    merged by key into the stored table, rewriting only the hash buckets it touches
+    (see :func:`_upsert_batch`), so a replayed batch rebuilds the same version and a
+    late row never replaces a newer one.
     """
     _prepare(spark)
     root = root or fresh_location(spark, "stream-upsert")
     runs = read_table(spark, data_dir, "load_runs").filter(F.col("status") == COMPLETED)
     done = runs.select(F.col("load_id").alias("_load_id"))
+    source = staged if staged is not None else table_stream(spark, data_dir, "departure_rows", files_per_trigger)
     rows = (
-        table_stream(spark, data_dir, "departure_rows", files_per_trigger)
-        .filter(F.col("journey__id").isNotNull())
+        source.filter(F.col("journey__id").isNotNull())
         .join(done, "_load_id", "left_semi")
         .dropDuplicates(["_row_id"])
     )
     writer = rows.writeStream.foreachBatch(lambda df, batch_id: _upsert_batch(df, batch_id, root))
     run_available(writer, f"{root}/checkpoint")
-    if not _exists(spark, f"{root}/commits"):
+    current = _current_buckets(spark, root)
+    if current is None:
         return spark.createDataFrame([], ", ".join(
             ["site_id bigint", "journey_id bigint", "line_id bigint", "state string", "scheduled timestamp",
              "expected timestamp", "delay_seconds bigint", "snapshot_count bigint", "last_seen_at timestamp"]))
-    last = spark.read.parquet(f"{root}/commits").agg(F.max("batch_id").alias("b")).first()["b"]
-    table = spark.read.parquet(f"{root}/versions/v={last}")
+    table = _stored_rows(spark, root, current)
     return table.withColumn("delay_seconds", delay_seconds()).select(*SNAPSHOT_TABLE_COLUMNS)

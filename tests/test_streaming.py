@@ -87,3 +87,16 @@ def test_latest_upsert_matches_batch_fact(spark, odd):
     )
     ok, diff = same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
     assert ok, diff
+
+
+def test_latest_upsert_over_many_batches(spark, odd):
+    folder, schema = landed_in_parts(spark, odd, "departure_rows", parts=5)
+    root = fresh_location(spark, "upsert-parts")
+    staged = jobs.folder_stream(spark, folder, schema, 1)
+    got = jobs.stream_latest_upsert(spark, odd, root=root, staged=staged)
+    again = jobs.stream_latest_upsert(spark, odd, root=root, staged=jobs.folder_stream(spark, folder, schema, 1))
+    whole = jobs.stream_latest_upsert(spark, odd)
+    ok, diff = same_rows(spark_rows(got), spark_rows(whole))
+    assert ok, diff
+    ok, diff = same_rows(spark_rows(again), spark_rows(whole))
+    assert ok, diff
