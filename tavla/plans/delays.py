@@ -375,6 +375,33 @@ def distinct_journeys_approx(
     )
 
 
+def line_reliability_weekly(
+    spark: SparkSession, data_dir: str, threshold_seconds: int = 180
+) -> DataFrame:
+    """Per line and ISO week (Monday start, UTC): departures neither cancelled nor late.
+
+    Over latest snapshots with a line and a scheduled time: ``late`` counts predicted
+    delays above the threshold, ``cancelled`` the state ``CANCELLED``, and
+    ``reliable_share`` the departures that are neither, as a share of all.
+    """
+    latest = _latest(spark, data_dir, "line__id", "scheduled", "expected").filter(
+        F.col("line__id").isNotNull() & F.col("scheduled").isNotNull()
+    )
+    delay = delay_seconds()
+    late = F.coalesce(delay > threshold_seconds, F.lit(False)) & ~is_cancelled()
+    counts = latest.groupBy(
+        F.col("line__id").alias("line_id"), F.date_trunc("week", "scheduled").cast("date").alias("week_start")
+    ).agg(
+        F.count(F.lit(1)).alias("departures"),
+        _count_if(is_cancelled()).alias("cancelled"),
+        _count_if(late).alias("late"),
+    )
+    return counts.withColumn(
+        "reliable_share",
+        (F.col("departures") - F.col("cancelled") - F.col("late")) / F.col("departures"),
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over the landed tables as views of the same
 # names. Timestamps are converted to naive UTC before taking dates and hours.
 LATEST_SNAPSHOTS_CTE = """
@@ -577,3 +604,14 @@ SELECT line_id, any_value(n) AS predicted,
        max(d) FILTER (WHERE k = ceil(0.95 * n)) AS p95
 FROM delays GROUP BY 1
 """
+
+LINE_RELIABILITY_WEEKLY_SQL = f"""
+WITH {LATEST_SNAPSHOTS_CTE}
+SELECT line__id AS line_id, CAST(date_trunc('week', timezone('UTC', scheduled)) AS DATE) AS week_start,
+       count(*) AS departures, count(*) FILTER (WHERE state = 'CANCELLED') AS cancelled,
+       count(*) FILTER (WHERE _delay > 180 AND state IS DISTINCT FROM 'CANCELLED') AS late,
+       (count(*) - count(*) FILTER (WHERE state = 'CANCELLED')
+        - count(*) FILTER (WHERE _delay > 180 AND state IS DISTINCT FROM 'CANCELLED')) / count(*) AS reliable_share
+FROM latest WHERE line__id IS NOT NULL AND scheduled IS NOT NULL
+GROUP BY 1, 2
+"""

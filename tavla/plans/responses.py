@@ -207,6 +207,39 @@ def poll_gaps(spark: SparkSession, data_dir: str, threshold_hours: float = 6.0)
     )
 
 
+def fetch_latency_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its planned start each load fetched its boards.
+
+    Per load of the request list: requests, landed (requests with a landed response,
+    copies once), and the least, mean and greatest seconds from ``planned_at`` to
+    ``fetched_at`` over the landed requests, plus the span from first to last fetch.
+    A growing latency or span shows the poller falling behind its schedule.
+    """
+    configure(spark)
+    keys = read_table(spark, data_dir, "site_keys").select(*RESPONSE_KEY, "planned_at")
+    fetched = (
+        read_table(spark, data_dir, "departure_responses")
+        .groupBy(*RESPONSE_KEY)
+        .agg(F.min("fetched_at").alias("fetched_at"))
+    )
+    lag = (F.unix_micros("fetched_at") - F.unix_micros("planned_at")) / F.lit(1_000_000.0)
+    return (
+        keys.join(fetched, RESPONSE_KEY, "left")
+        .groupBy("load_id")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count("fetched_at").alias("landed"),
+            F.min(lag).alias("min_latency_seconds"),
+            F.avg(lag).alias("avg_latency_seconds"),
+            F.max(lag).alias("max_latency_seconds"),
+            (
+                (F.unix_micros(F.max("fetched_at")) - F.unix_micros(F.min("fetched_at")))
+                / F.lit(1_000_000.0)
+            ).alias("fetch_span_seconds"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) for the jobs that do not read response bodies.
 REQUEST_FANOUT_SQL = """
 SELECT request_idx, load_id, site_id,
@@ -239,3 +272,14 @@ g AS (SELECT site_id, lag(fetched_at) OVER (PARTITION BY site_id ORDER BY fetche
 SELECT site_id, gap_start, gap_end, floor(epoch(gap_end) - epoch(gap_start))::BIGINT AS gap_seconds
 FROM g WHERE gap_start IS NOT NULL AND epoch(gap_end) - epoch(gap_start) > 6 * 3600
 """
+
+FETCH_LATENCY_BY_LOAD_SQL = """
+WITH f AS (SELECT load_id, request_idx, min(fetched_at) AS fetched_at FROM departure_responses GROUP BY 1, 2),
+j AS (SELECT k.load_id, k.planned_at, f.fetched_at FROM site_keys k LEFT JOIN f USING (load_id, request_idx))
+SELECT load_id, count(*) AS requests, count(fetched_at) AS landed,
+       min(epoch(fetched_at) - epoch(planned_at)) AS min_latency_seconds,
+       avg(epoch(fetched_at) - epoch(planned_at)) AS avg_latency_seconds,
+       max(epoch(fetched_at) - epoch(planned_at)) AS max_latency_seconds,
+       epoch(max(fetched_at)) - epoch(min(fetched_at)) AS fetch_span_seconds
+FROM j GROUP BY load_id
+"""

@@ -45,6 +45,8 @@ CASES = {
     "mart_table": (models.mart_table, models.SITE_DAILY_SQL),
     "layered_build": (models.layered_build, models.LAYERED_BUILD_SQL),
     "retention_purge": (models.retention_purge, models.RETENTION_PURGE_SQL),
+    "line_reliability_weekly": (delays.line_reliability_weekly, delays.LINE_RELIABILITY_WEEKLY_SQL),
+    "fetch_latency_by_load": (responses.fetch_latency_by_load, responses.FETCH_LATENCY_BY_LOAD_SQL),
 }
 
 
