@@ -18,7 +18,9 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
 
 
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when two distinct edge sets are equal: no edge occurs in only one of them."""
+    both = a.select("u", "v").unionByName(b.select("u", "v"))
+    return both.groupBy("u", "v").count().filter(F.col("count") != 2).isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
