@@ -21,9 +21,6 @@ from tavla.functions.jsonbody import (
 from tavla.session import configure
 from tavla.sources.landed import RESPONSE_KEY, http_outcome
 
-RESPONSE_COLUMNS = ["request_idx", "load_id", "site_id", "status", "body", "fetched_at"]
-
-
 def assess_responses(responses: DataFrame, key: str = "departures") -> DataFrame:
     """Add ``outcome``, ``verdict``, ``good`` and ``departures`` to landed responses.
 

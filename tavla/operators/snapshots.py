@@ -105,11 +105,6 @@ def latest_snapshots(
     return latest_of(base, columns)
 
 
-def ordered_snapshots(deduped: DataFrame) -> Window:
-    """Window over the snapshots of a pair in poll order."""
-    return Window.partitionBy(*PAIR).orderBy(*SNAPSHOT_ORDER)
-
-
 def stop_events(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Latest completed snapshot per (site, journey) among rows with a scheduled time."""
     return latest_snapshots(rows, runs, require=["scheduled"], columns=["scheduled", "expected", "line__id"])
