@@ -146,12 +146,18 @@ def table_scan(
 ) -> DataFrame:
     """Rows of one site whose scheduled time lies in ``[start, end)``, as a reader filters them.
 
-    ``start`` and ``end`` are UTC timestamps as text. The filter and projection reach the
-    Parquet scan as pushed filters and a pruned read schema. A missing site defaults to
-    the one with most stored rows (ties to the smaller id), and a missing range to the
-    first UTC day on which that site has a scheduled departure.
+    ``start`` and ``end`` are UTC timestamps as text. The table is read by name through
+    the catalog (``staging.departure_rows``, an external table over the landed file);
+    the filter and projection reach the Parquet scan as pushed filters and a pruned read
+    schema. A missing site defaults to the one with most stored rows (ties to the
+    smaller id), and a missing range to the first UTC day on which that site has a
+    scheduled departure.
     """
-    (rows,) = _read(spark, data_dir, "departure_rows")
+    from tavla.plans.models import register_sources
+
+    configure(spark)
+    register_sources(spark, data_dir, ("departure_rows",))
+    rows = spark.table("staging.departure_rows")
     if site_id is None:
         busiest = (
             rows.groupBy("_site_id")
