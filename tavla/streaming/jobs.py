@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tavla.functions.timing import delay_seconds
 from tavla.operators.load import evolve
-from tavla.operators.normalize import child_arrays, child_records, field_profile, fields_of, flatten_records
+from tavla.operators.normalize import field_profile, fields_of, flatten_records, nested_tables
 from tavla.operators.records import assess_responses, explode_departures
 from tavla.operators.snapshots import COMPLETED, SNAPSHOT_ORDER
 from tavla.session import configure, fresh_location, read_table
@@ -184,9 +184,8 @@ def _ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         if _exists(spark, raw_path):
             raw, _ = evolve(spark.read.option("mergeSchema", "true").parquet(raw_path).drop(BATCH).schema, raw)
         write_batch(raw, raw_path, batch_id)
-        for array_path, child_fields in child_arrays(fields).items():
-            child = child_records(departures, array_path, child_fields)
-            path = f"{root}/{child_fields[0].table}"
+        for name, child in nested_tables(departures, fields).items():
+            path = f"{root}/{name}"
             if _exists(spark, path):
                 child, _ = evolve(spark.read.option("mergeSchema", "true").parquet(path).drop(BATCH).schema, child)
             write_batch(child, path, batch_id)
