@@ -499,7 +499,7 @@ SELECT _site_id AS site_id, journey__id AS journey_id, count(*) AS snapshots,
        count(*) FILTER (WHERE _pos > 1 AND expected IS DISTINCT FROM _prev) AS revisions,
        any_value(_first_expected) AS first_expected, any_value(_last_expected) AS last_expected,
        floor(max(abs(epoch(expected) - epoch(_prev))))::BIGINT AS max_step_seconds,
-       floor(any_value(epoch(_last_scheduled) - epoch(_first_ingested)))::BIGINT AS lead_seconds
+       floor(any_value((epoch_us(_last_scheduled) - epoch_us(_first_ingested)) / 1000000.0))::BIGINT AS lead_seconds
 FROM steps GROUP BY 1, 2
 """
 
@@ -569,7 +569,7 @@ PREDICTION_ACCURACY_SQL = f"""
 WITH {LATEST_SNAPSHOTS_CTE},
 final AS (SELECT _site_id, journey__id, expected AS final_expected FROM latest)
 SELECT p.line__transport_mode AS transport_mode,
-       CAST(least(greatest(floor((epoch(p.scheduled) - epoch(p._ingested_at)) / 300) * 5, 0), 60) AS INTEGER)
+       CAST(least(greatest(floor(((epoch_us(p.scheduled) - epoch_us(p._ingested_at)) / 1000000.0) / 300) * 5, 0), 60) AS INTEGER)
          AS lead_minutes,
        count(*) AS predictions,
        avg(abs(epoch(p.expected) - epoch(f.final_expected))) AS mean_abs_error_seconds,

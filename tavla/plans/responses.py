@@ -269,17 +269,17 @@ POLL_GAPS_SQL = """
 WITH f AS (SELECT DISTINCT site_id, fetched_at FROM departure_responses WHERE status = 200),
 g AS (SELECT site_id, lag(fetched_at) OVER (PARTITION BY site_id ORDER BY fetched_at) AS gap_start,
              fetched_at AS gap_end FROM f)
-SELECT site_id, gap_start, gap_end, floor(epoch(gap_end) - epoch(gap_start))::BIGINT AS gap_seconds
-FROM g WHERE gap_start IS NOT NULL AND epoch(gap_end) - epoch(gap_start) > 6 * 3600
+SELECT site_id, gap_start, gap_end, floor((epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0)::BIGINT AS gap_seconds
+FROM g WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > CAST(6 AS BIGINT) * 3600 * 1000000
 """
 
 FETCH_LATENCY_BY_LOAD_SQL = """
 WITH f AS (SELECT load_id, request_idx, min(fetched_at) AS fetched_at FROM departure_responses GROUP BY 1, 2),
 j AS (SELECT k.load_id, k.planned_at, f.fetched_at FROM site_keys k LEFT JOIN f USING (load_id, request_idx))
 SELECT load_id, count(*) AS requests, count(fetched_at) AS landed,
-       min(epoch(fetched_at) - epoch(planned_at)) AS min_latency_seconds,
-       avg(epoch(fetched_at) - epoch(planned_at)) AS avg_latency_seconds,
-       max(epoch(fetched_at) - epoch(planned_at)) AS max_latency_seconds,
-       epoch(max(fetched_at)) - epoch(min(fetched_at)) AS fetch_span_seconds
+       min((epoch_us(fetched_at) - epoch_us(planned_at)) / 1000000.0) AS min_latency_seconds,
+       avg((epoch_us(fetched_at) - epoch_us(planned_at)) / 1000000.0) AS avg_latency_seconds,
+       max((epoch_us(fetched_at) - epoch_us(planned_at)) / 1000000.0) AS max_latency_seconds,
+       (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 1000000.0 AS fetch_span_seconds
 FROM j GROUP BY load_id
 """

@@ -237,10 +237,10 @@ FROM d GROUP BY _load_id
 """
 
 LOAD_THROUGHPUT_SQL = """
-SELECT l.load_id, l.started_at, epoch(l.finished_at) - epoch(l.started_at) AS duration_seconds,
+SELECT l.load_id, l.started_at, (epoch_us(l.finished_at) - epoch_us(l.started_at)) / 1000000.0 AS duration_seconds,
        coalesce(w.n, 0) AS rows,
-       CASE WHEN epoch(l.finished_at) - epoch(l.started_at) > 0
-            THEN coalesce(w.n, 0) / (epoch(l.finished_at) - epoch(l.started_at)) END AS rows_per_second
+       CASE WHEN (epoch_us(l.finished_at) - epoch_us(l.started_at)) / 1000000.0 > 0
+            THEN coalesce(w.n, 0) / ((epoch_us(l.finished_at) - epoch_us(l.started_at)) / 1000000.0) END AS rows_per_second
 FROM load_runs l
 LEFT JOIN (SELECT _load_id, count(DISTINCT _row_id) AS n FROM departure_rows GROUP BY 1) w
   ON w._load_id = l.load_id
