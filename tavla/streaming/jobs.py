@@ -82,19 +82,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # --- response de-duplication -------------------------------------------------------
 
 
-def dedup_responses(stream: DataFrame) -> DataFrame:
-    """Pass the first arriving row of each (load_id, request_idx); drop later copies."""
-    return stream.dropDuplicates(RESPONSE_KEY)
+def dedup_responses(stream: DataFrame, late_bound: str | None = None) -> DataFrame:
+    """Pass the first arriving row of each (load_id, request_idx); drop later copies.
+
+    Without ``late_bound`` every key is remembered for ever, which is exact. With a
+    bound such as ``"2 days"`` keys are forgotten once the event time has moved that
+    far past them (``dropDuplicatesWithinWatermark``), which keeps state bounded when
+    copies are known to land within the bound.
+    """
+    if late_bound is None:
+        return stream.dropDuplicates(RESPONSE_KEY)
+    return stream.withWatermark("fetched_at", late_bound).dropDuplicatesWithinWatermark(RESPONSE_KEY)
 
 
 def stream_response_dedup(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    files_per_trigger: int | None = None,
+    late_bound: str | None = None,
 ) -> DataFrame:
     """Each landed response once, however often and whenever it lands; a Parquet sink."""
     _prepare(spark)
     root = root or fresh_location(spark, "stream-dedup")
     stream = table_stream(spark, data_dir, "departure_responses", files_per_trigger)
-    writer = dedup_responses(stream).writeStream.format("parquet").option("path", f"{root}/responses")
+    writer = dedup_responses(stream, late_bound).writeStream.format("parquet").option("path", f"{root}/responses")
     run_available(writer, f"{root}/checkpoint")
     return spark.read.schema(stream.schema).parquet(f"{root}/responses")
 
@@ -102,9 +114,14 @@ def stream_response_dedup(
 # --- windowed counts ---------------------------------------------------------------
 
 
-def window_counts(stream: DataFrame, minutes: int = 15) -> DataFrame:
-    """Good responses and their departures per site in tumbling event-time windows."""
-    good = assess_responses(dedup_responses(stream)).filter(F.col("good"))
+def window_counts(stream: DataFrame, minutes: int = 15, late_bound: str | None = None) -> DataFrame:
+    """Good responses and their departures per site in tumbling event-time windows.
+
+    ``late_bound`` (for example ``"2 days"``) sets a watermark so closed windows leave
+    the state; rows later than the bound are then dropped. Without it every window
+    stays open and any late row still counts.
+    """
+    good = assess_responses(dedup_responses(stream, late_bound)).filter(F.col("good"))
     return good.groupBy("site_id", F.window("fetched_at", f"{minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("responses"),
         F.sum("departure_count").cast("bigint").alias("departures"),
@@ -124,7 +141,11 @@ def latest_versions(updates: DataFrame, key: list[str]) -> DataFrame:
 
 
 def stream_site_windows(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    files_per_trigger: int | None = None,
+    late_bound: str | None = None,
 ) -> DataFrame:
     """Per site, good responses and departures in 15-minute windows of fetch time.
 
@@ -133,7 +154,9 @@ def stream_site_windows(
     """
     _prepare(spark)
     root = root or fresh_location(spark, "stream-windows")
-    counts = window_counts(table_stream(spark, data_dir, "departure_responses", files_per_trigger))
+    counts = window_counts(
+        table_stream(spark, data_dir, "departure_responses", files_per_trigger), late_bound=late_bound
+    )
     sink = f"{root}/window_counts"
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: write_batch(df, sink, batch_id)

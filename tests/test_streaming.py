@@ -100,3 +100,11 @@ def test_latest_upsert_over_many_batches(spark, odd):
     assert ok, diff
     ok, diff = same_rows(spark_rows(again), spark_rows(whole))
     assert ok, diff
+
+
+def test_bounded_state_options_run(spark, odd):
+    dedup = jobs.stream_response_dedup(spark, odd, late_bound="30 days")
+    assert dedup.count() == read_table(spark, odd, "departure_responses").distinct().count()
+    windows = jobs.stream_site_windows(spark, odd, late_bound="30 days")
+    exact = jobs.stream_site_windows(spark, odd)
+    assert windows.count() <= exact.count()
