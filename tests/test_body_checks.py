@@ -126,3 +126,39 @@ def test_load_completeness_matches_python(spark, odd):
         assert row.duplicate_copies == int(group["copies"].fillna(0).sum()) - landed_n
         assert row.ok_responses == int(group["good"].fillna(False).astype(bool).sum())
         assert row.ingestable == (row.ok_responses == row.planned)
+
+
+def test_departure_ingest_matches_python(spark, odd):
+    import json
+
+    from tavla.plans import ingest
+
+    keys = pd.read_parquet(f"{odd}/site_keys.parquet")
+    frame = assessed(odd)
+    joined = keys.merge(frame, on=["load_id", "request_idx"], how="left", suffixes=("", "_landed"))
+    ok_loads = {load for load, g in joined.groupby("load_id") if g["good"].fillna(False).astype(bool).all()}
+    expected = {}
+    for load in ok_loads:
+        rows = joined[(joined["load_id"] == load)]
+        raw, children, stamps, child_stamps = 0, 0, [], []
+        for r in rows.itertuples():
+            deps = json.loads(r.body).get("departures", [])
+            raw += len(deps)
+            stamps += [r.fetched_at] * len(deps)
+            for d in deps:
+                n = len(d.get("deviations") or [])
+                children += n
+                child_stamps += [r.fetched_at] * n
+        if raw:
+            expected[(load, "departures_raw")] = (raw, min(stamps), max(stamps))
+        if children:
+            expected[(load, "departures_raw__deviations")] = (children, min(child_stamps), max(child_stamps))
+    got = {
+        (r["load_id"], r["table_name"]): (r["row_count"], r["first_ingested_at"], r["last_ingested_at"])
+        for r in ingest.departure_ingest(spark, odd).collect()
+    }
+    assert set(got) == set(expected)
+    for key, (n, first, last) in expected.items():
+        assert got[key][0] == n
+        assert pd.Timestamp(got[key][1]).tz_localize("UTC") == pd.Timestamp(first)
+        assert pd.Timestamp(got[key][2]).tz_localize("UTC") == pd.Timestamp(last)
