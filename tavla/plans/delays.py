@@ -402,6 +402,44 @@ def line_reliability_weekly(
     )
 
 
+def stale_predictions(spark: SparkSession, data_dir: str, min_polls: int = 3) -> DataFrame:
+    """Departures whose predicted time stayed frozen over their last polls.
+
+    Per (site, journey) the completed snapshots are taken in poll order; the final run
+    of consecutive snapshots sharing one non-null ``expected`` is the frozen stretch.
+    Pairs whose frozen stretch spans at least ``min_polls`` snapshots are listed with
+    its length, the frozen value, when it began and the last poll. A feed that stops
+    updating predictions shows up here long before travellers complain.
+    """
+    rows, runs = _tables(spark, data_dir)
+    snaps = journey_partitioned(of_completed_loads(rows, runs), ["expected"])
+    order = Window.partitionBy(*PAIR).orderBy(*SNAPSHOT_ORDER)
+    changed = F.when(F.lag("expected").over(order).eqNullSafe(F.col("expected")), 0).otherwise(1)
+    runs_of = snaps.withColumn("_change", changed).withColumn(
+        "_run", F.sum("_change").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    per_run = runs_of.groupBy(*PAIR, "_run").agg(
+        F.count(F.lit(1)).alias("frozen_snapshots"),
+        F.first("expected").alias("expected"),
+        F.min("_ingested_at").alias("frozen_since"),
+        F.max("_ingested_at").alias("last_seen_at"),
+    )
+    last = Window.partitionBy(*PAIR)
+    final = per_run.withColumn("_last_run", F.max("_run").over(last)).filter(
+        (F.col("_run") == F.col("_last_run"))
+        & F.col("expected").isNotNull()
+        & (F.col("frozen_snapshots") >= min_polls)
+    )
+    return final.select(
+        F.col("_site_id").alias("site_id"),
+        F.col("journey__id").alias("journey_id"),
+        "frozen_snapshots",
+        "expected",
+        "frozen_since",
+        "last_seen_at",
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over the landed tables as views of the same
 # names. Timestamps are converted to naive UTC before taking dates and hours.
 LATEST_SNAPSHOTS_CTE = """
@@ -615,3 +653,28 @@ SELECT line__id AS line_id, CAST(date_trunc('week', timezone('UTC', scheduled))
 FROM latest WHERE line__id IS NOT NULL AND scheduled IS NOT NULL
 GROUP BY 1, 2
 """
+
+STALE_PREDICTIONS_SQL = """
+WITH completed AS (
+  SELECT DISTINCT r._site_id, r.journey__id, r._ingested_at, r._row_id, r.expected FROM departure_rows r
+  WHERE r._load_id IN (SELECT load_id FROM load_runs WHERE status = 'completed') AND r.journey__id IS NOT NULL
+),
+marked AS (
+  SELECT *, CASE WHEN lag(expected) OVER w IS NOT DISTINCT FROM expected AND row_number() OVER w > 1
+                 THEN 0 ELSE 1 END AS change
+  FROM completed WINDOW w AS (PARTITION BY _site_id, journey__id ORDER BY _ingested_at, _row_id)
+),
+numbered AS (
+  SELECT *, sum(change) OVER (PARTITION BY _site_id, journey__id ORDER BY _ingested_at, _row_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM marked
+),
+runs AS (
+  SELECT _site_id, journey__id, run, count(*) AS frozen_snapshots, any_value(expected) AS expected,
+         min(_ingested_at) AS frozen_since, max(_ingested_at) AS last_seen_at,
+         max(run) OVER (PARTITION BY _site_id, journey__id) AS last_run
+  FROM numbered GROUP BY 1, 2, 3
+)
+SELECT _site_id AS site_id, journey__id AS journey_id, frozen_snapshots, expected, frozen_since, last_seen_at
+FROM runs WHERE run = last_run AND expected IS NOT NULL AND frozen_snapshots >= 3
+"""

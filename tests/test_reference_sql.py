@@ -46,6 +46,7 @@ CASES = {
     "layered_build": (models.layered_build, models.LAYERED_BUILD_SQL),
     "retention_purge": (models.retention_purge, models.RETENTION_PURGE_SQL),
     "line_reliability_weekly": (delays.line_reliability_weekly, delays.LINE_RELIABILITY_WEEKLY_SQL),
+    "stale_predictions": (delays.stale_predictions, delays.STALE_PREDICTIONS_SQL),
     "fetch_latency_by_load": (responses.fetch_latency_by_load, responses.FETCH_LATENCY_BY_LOAD_SQL),
 }
 
