@@ -15,7 +15,7 @@ from tavla.session import configure, fresh_location, read_table
 from tavla.sources.fetch import DEFAULT_TIMEOUT, fetch, http_get, open_session
 from tavla.sources.landed import OUTCOME_CLIENT, OUTCOME_SERVER, OUTCOME_TRANSPORT, RESPONSE_KEY
 from tavla.sources.requests import DEFAULT_URL_TEMPLATE, build_requests
-from tavla.sources.status import classify_status, split_accepted
+from tavla.sources.status import classify_status
 
 
 def _count_if(cond) -> F.Column:
@@ -65,13 +65,17 @@ def keyed_fetch(
 def status_check(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Classify each distinct landed response by HTTP outcome.
 
-    Rejected responses are written with their outcome to a quarantine table (Parquet at
-    ``quarantine_path``, a fresh folder under the storage root by default).
+    Only keys and status are shuffled to drop copies; bodies travel only for the
+    rejected responses, which are written with their outcome to a quarantine table
+    (Parquet at ``quarantine_path``, a fresh folder under the storage root by default).
     """
     configure(spark)
-    distinct = read_table(spark, data_dir, "departure_responses").dropDuplicates(RESPONSE_KEY)
+    landed = read_table(spark, data_dir, "departure_responses")
+    distinct = landed.select(*RESPONSE_KEY, "site_id", "status").dropDuplicates(RESPONSE_KEY)
     classified = classify_status(distinct)
-    _, rejected = split_accepted(classified)
+    rejected = classify_status(
+        landed.filter(F.col("status").isNull() | (F.col("status") != 200)).dropDuplicates(RESPONSE_KEY)
+    ).filter(~F.col("accepted"))
     target = quarantine_path or fresh_location(spark, "status-quarantine")
     rejected.write.mode("overwrite").parquet(target)
     return classified.select("load_id", "request_idx", "site_id", "status", "outcome", "accepted")
