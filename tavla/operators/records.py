@@ -92,10 +92,27 @@ def response_summary(responses: DataFrame, key: str = "departures") -> DataFrame
     return summary.dropDuplicates(RESPONSE_KEY)
 
 
+def one_copy_each(responses: DataFrame) -> DataFrame:
+    """Each landed response once, shuffling bodies only for keys that landed twice.
+
+    Keys are counted with a narrow shuffle of the key columns. Rows whose key landed
+    once pass through an anti join with the (small) set of repeated keys; only the
+    repeated keys' rows are shuffled to keep one copy. The anti join is a broadcast
+    when the repeated keys measure under the broadcast threshold and a shuffle join
+    otherwise, so the result is the same either way.
+    """
+    repeated = (
+        responses.groupBy(*RESPONSE_KEY).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1)
+    ).select(*RESPONSE_KEY)
+    single = responses.join(repeated, RESPONSE_KEY, "left_anti")
+    copied = responses.join(repeated, RESPONSE_KEY, "left_semi").dropDuplicates(RESPONSE_KEY)
+    return single.unionByName(copied)
+
+
 def good_responses(responses: DataFrame, key: str = "departures") -> DataFrame:
     """Distinct landed responses whose status is 200 and whose body passes every check."""
-    distinct = responses.filter(F.col("status") == 200).dropDuplicates(RESPONSE_KEY)
-    return assess_responses(distinct, key).filter(F.col("good"))
+    distinct = one_copy_each(responses.filter(F.col("status") == 200))
+    return assess_responses(spread_for_decoding(distinct), key).filter(F.col("good"))
 
 
 def explode_departures(good: DataFrame) -> DataFrame:
