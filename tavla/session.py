@@ -31,8 +31,9 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and stream state.
 
     It is the session's checkpoint folder (``spark.checkpoint.dir``), which a cluster
-    points at shared storage. Only when the session names none, as in a local test run,
-    is a private folder created and registered as the checkpoint folder.
+    points at shared storage. Only a local session may name none, as in a test run: a
+    private folder is then created and registered as the checkpoint folder. On a
+    cluster, where each machine would write to its own disk, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +43,8 @@ def storage_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="tavla-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
