@@ -7,6 +7,8 @@ executor recomputes one round, not the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def _same_edges(a: DataFrame, b: DataFrame) -> bool:
     return both.groupBy("u", "v").count().filter(F.col("count") != 2).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its undirected component.
 
     Alternates the large-star and small-star operations of Kiveris et al., "Connected
@@ -41,7 +43,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     e = e.checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         # Large star: every neighbour larger than u points at the minimum of u's closed neighbourhood.
         both = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -72,7 +74,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
 
 
-def shortest_hops(edges: DataFrame, origin: int, max_rounds: int = 100_000) -> DataFrame:
+def shortest_hops(edges: DataFrame, origin: int) -> DataFrame:
     """Fewest directed edges from ``origin`` to every reachable node (breadth-first).
 
     Each round expands the current frontier by one edge and drops nodes already
@@ -82,7 +84,7 @@ def shortest_hops(edges: DataFrame, origin: int, max_rounds: int = 100_000) -> D
     spark = edges.sparkSession
     reached = spark.createDataFrame([(origin, 0)], "node bigint, hops int")
     frontier = reached
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         step = (
             frontier.join(e, frontier["node"] == e["src"])
             .select(F.col("dst").alias("node"))
@@ -98,79 +100,38 @@ def shortest_hops(edges: DataFrame, origin: int, max_rounds: int = 100_000) -> D
     return reached
 
 
-def _square(weights: DataFrame) -> DataFrame:
-    """Two-step transition weights: ``w2[u, v] = sum over m of w[u, m] * w[m, v]``."""
-    a = weights.select(F.col("src"), F.col("dst").alias("mid"), F.col("w").alias("w1"))
-    b = weights.select(F.col("src").alias("mid"), F.col("dst"), F.col("w").alias("w2"))
-    return a.join(b, "mid").groupBy("src", "dst").agg(F.sum(F.col("w1") * F.col("w2")).alias("w"))
-
-
-def _advance(x: DataFrame, flow: DataFrame, scale: float, offset: DataFrame | None) -> DataFrame:
-    """``offset + scale * W x`` for every node; ``flow`` holds a zero self edge per node."""
-    summed = (
-        flow.join(x, flow["src"] == x["node"])
-        .groupBy(F.col("dst").alias("node"))
-        .agg((F.lit(scale) * F.sum(F.col("x") * F.col("w"))).alias("_s"))
-    )
-    if offset is None:
-        return summed.select("node", (F.lit(1.0) + F.col("_s")).alias("x"))
-    return summed.join(offset, "node").select("node", (F.col("c") + F.col("_s")).alias("x"))
-
-
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 5e-8,
-    max_rounds: int = 5000,
-    rounds_per_check: int = 5,
-    steps_per_round: int = 4,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-8, rounds_per_check: int = 10) -> DataFrame:
     """PageRank over distinct directed edges, dangling mass spread uniformly.
 
     With uniform teleport and uniform dangling redistribution the PageRank vector is
     ``x / sum(x)`` where ``x = 1 + d * M x`` and ``M`` moves ``x[u] / outdeg(u)`` along
     each edge of a node with out-edges. Iterating ``x`` needs no global sum per round;
-    the single normalisation happens at the end.
-
-    The error shrinks by the damping factor per step, so about a hundred steps are
-    needed. Each round takes ``steps_per_round`` (a power of two) steps at once with
-    ``x <- c + d^k M^k x``, where ``M^k`` comes from repeated sparse self-joins and
-    ``c = sum_{i<k} (dM)^i 1``; on a sparse travel network ``M^k`` stays a small multiple
-    of the edge count. Every node carries a zero-weight self edge so each round yields
-    every node. Rounds are chained ``rounds_per_check`` at a time, then the lineage is
-    cut and the largest relative change decides whether to go on. Returns
-    ``(node, rank)``.
+    the single normalisation happens at the end. A round is one join with the edge list
+    and one map-side combined sum, so a hub costs no more than its own edges. Every node
+    carries a zero-weight self edge so each round yields every node.
+
+    Rounds are chained ``rounds_per_check`` at a time, then the lineage is cut and the
+    largest relative change decides whether to go on. Returns ``(node, rank)``.
     """
     e = edges.select("src", "dst").distinct().checkpoint(eager=True)
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+    weighted = e.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint(eager=True)
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"))
-    one_step = weighted.unionByName(loops).checkpoint(eager=True)
-    power, steps = weighted.checkpoint(eager=True), 1
-    while steps < steps_per_round:
-        power, steps = _square(power).checkpoint(eager=True), steps * 2
-    flow = power.unionByName(loops).checkpoint(eager=True)
-    offset = nodes.select("node", F.lit(0.0).alias("x"))
-    for _ in range(steps):
-        offset = _advance(offset, one_step, damping, None)
-    offset = offset.withColumnRenamed("x", "c").checkpoint(eager=True)
+    flow = weighted.unionByName(loops).checkpoint(eager=True)
     x = nodes.select("node", F.lit(1.0).alias("x"))
-    scale = damping**steps
-    rounds = 0
-    while rounds < max_rounds:
+    change = 1.0
+    while change is not None and change >= tolerance:
         prev = x
         for _ in range(rounds_per_check):
-            x = _advance(x, flow, scale, offset)
-        rounds += rounds_per_check
+            moved = flow.join(x, flow["src"] == x["node"]).groupBy(F.col("dst").alias("node"))
+            x = moved.agg((F.lit(1.0) + F.sum(F.col("x") * F.col("w"))).alias("x"))
         x = x.checkpoint(eager=True)
         change = (
             x.join(prev.withColumnRenamed("x", "prev"), "node")
             .agg(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x")).alias("c"))
             .first()["c"]
         )
-        if change is None or change < tolerance:
-            break
     total = x.agg(F.sum("x").alias("t")).first()["t"]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

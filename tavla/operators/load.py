@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tavla.operators.normalize import ISO_DATETIME
+
 
 def _fits(value: Column, batch_type: str, stored_type: str) -> tuple[Column, Column]:
     """(cast value, fits) of a batch value written into a column of ``stored_type``."""
@@ -19,11 +21,13 @@ def _fits(value: Column, batch_type: str, stored_type: str) -> tuple[Column, Col
     cast = value.try_cast(stored_type)
     if stored_type in ("bigint", "int") and batch_type == "double":
         return cast, cast.isNotNull() & (cast.cast("double") == value)
-    if batch_type == "boolean" and stored_type != "boolean":
-        return F.lit(None).cast(stored_type), F.lit(False)
-    if stored_type == "boolean" and batch_type != "boolean":
-        return F.lit(None).cast(stored_type), F.lit(False)
-    return cast, cast.isNotNull()
+    if stored_type == "timestamp" and batch_type == "string":
+        return cast, value.rlike(ISO_DATETIME) & cast.isNotNull()
+    numbers = {"int", "bigint", "double"}
+    if stored_type in numbers and batch_type in numbers | {"string"}:
+        return cast, cast.isNotNull()
+    # Truth values, times and numbers do not stand for one another.
+    return F.lit(None).cast(stored_type), F.lit(False)
 
 
 def evolve(stored: StructType, batch: DataFrame) -> tuple[DataFrame, list[tuple[str, str]]]:
@@ -37,16 +41,24 @@ def evolve(stored: StructType, batch: DataFrame) -> tuple[DataFrame, list[tuple[
     stored_types = {f.name: f.dataType.simpleString() for f in stored.fields}
     batch_types = {f.name: f.dataType.simpleString() for f in batch.schema.fields}
     out: dict[str, Column] = {}
+    misfits: dict[str, Column] = {}
+    for name, stored_type in stored_types.items():
+        if name in batch_types and stored_type not in (batch_types[name], "string"):
+            value = F.col(f"`{name}`")
+            sibling = f"{name}__as_{batch_types[name]}"
+            misfit = F.when(value.isNotNull() & ~_fits(value, batch_types[name], stored_type)[1], value)
+            misfits[sibling] = F.coalesce(misfit, F.col(f"`{sibling}`")) if sibling in batch_types else misfit
     for name, stored_type in stored_types.items():
+        if name in misfits:
+            out[name] = misfits.pop(name).cast(stored_type).alias(name)
+            continue
         if name not in batch_types:
             out[name] = F.lit(None).cast(stored_type).alias(name)
             continue
         value = F.col(f"`{name}`")
         cast, fits = _fits(value, batch_types[name], stored_type)
         out[name] = F.when(fits, cast).alias(name)
-        if batch_types[name] != stored_type and stored_type != "string":
-            sibling = f"{name}__as_{batch_types[name]}"
-            out.setdefault(sibling, F.when(value.isNotNull() & ~fits, value).alias(sibling))
+    out |= {name: value.alias(name) for name, value in misfits.items()}
     for name in batch_types:
         if name not in out:
             out[name] = F.col(f"`{name}`").alias(name)

@@ -21,6 +21,9 @@ from tavla.operators.snapshots import (
 from tavla.session import configure, read_table
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     configure(spark)
     return read_table(spark, data_dir, "departure_rows"), read_table(spark, data_dir, "load_runs")
@@ -255,7 +258,7 @@ def platform_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, runs = _tables(spark, data_dir)
     snaps = journey_partitioned(
         of_completed_loads(rows, runs).filter(F.col("platform").isNotNull()), ["platform", "scheduled"]
-    ).withColumn("_platform", F.trim("platform"))
+    ).withColumn("_platform", F.trim("platform", F.lit(WHITE_SPACE)))
     order = Window.partitionBy(*PAIR).orderBy(*SNAPSHOT_ORDER)
     changes = snaps.select(
         *PAIR,
@@ -591,8 +594,8 @@ WITH completed AS (
     AND r.journey__id IS NOT NULL AND r.platform IS NOT NULL
 ),
 steps AS (
-  SELECT _site_id, journey__id, _ingested_at, _row_id, scheduled, trim(platform) AS new_platform,
-         lag(trim(platform)) OVER (PARTITION BY _site_id, journey__id ORDER BY _ingested_at, _row_id)
+  SELECT _site_id, journey__id, _ingested_at, _row_id, scheduled, trim(platform, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS new_platform,
+         lag(trim(platform, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) OVER (PARTITION BY _site_id, journey__id ORDER BY _ingested_at, _row_id)
            AS old_platform
   FROM completed
 )

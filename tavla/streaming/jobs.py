@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tavla.functions.timing import delay_seconds
 from tavla.operators.load import evolve
-from tavla.operators.normalize import field_profile, fields_of, flatten_records, nested_tables
+from tavla.operators.normalize import departure_fields, field_profile, fields_of, flatten_records, nested_tables
 from tavla.operators.records import assess_responses, explode_departures
 from tavla.operators.snapshots import COMPLETED, SNAPSHOT_ORDER
 from tavla.session import configure, fresh_location, read_table
@@ -37,12 +37,13 @@ def _prepare(spark: SparkSession) -> None:
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the landed table ``<data_dir>/<name>.parquet`` with its stored schema."""
+    """Stream the landed table ``<data_dir>/<name>.parquet`` with its stored schema.
+
+    The table may be one file or a folder of part files. A plain path would have to be a
+    folder; as a pattern, which matches just this name, it may be either.
+    """
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(data_dir)
+    return folder_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", schema, files_per_trigger)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -82,17 +83,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # --- response de-duplication -------------------------------------------------------
 
 
-def dedup_responses(stream: DataFrame, late_bound: str | None = None) -> DataFrame:
-    """Pass the first arriving row of each (load_id, request_idx); drop later copies.
-
-    Without ``late_bound`` every key is remembered for ever, which is exact. With a
-    bound such as ``"2 days"`` keys are forgotten once the event time has moved that
-    far past them (``dropDuplicatesWithinWatermark``), which keeps state bounded when
-    copies are known to land within the bound.
-    """
-    if late_bound is None:
-        return stream.dropDuplicates(RESPONSE_KEY)
-    return stream.withWatermark("fetched_at", late_bound).dropDuplicatesWithinWatermark(RESPONSE_KEY)
+def dedup_responses(stream: DataFrame) -> DataFrame:
+    """Pass the first arriving row of each (load_id, request_idx); drop copies however late."""
+    return stream.dropDuplicates(RESPONSE_KEY)
 
 
 def stream_response_dedup(
@@ -100,13 +93,12 @@ def stream_response_dedup(
     data_dir: str,
     root: str | None = None,
     files_per_trigger: int | None = None,
-    late_bound: str | None = None,
 ) -> DataFrame:
     """Each landed response once, however often and whenever it lands; a Parquet sink."""
     _prepare(spark)
     root = root or fresh_location(spark, "stream-dedup")
     stream = table_stream(spark, data_dir, "departure_responses", files_per_trigger)
-    writer = dedup_responses(stream, late_bound).writeStream.format("parquet").option("path", f"{root}/responses")
+    writer = dedup_responses(stream).writeStream.format("parquet").option("path", f"{root}/responses")
     run_available(writer, f"{root}/checkpoint")
     return spark.read.schema(stream.schema).parquet(f"{root}/responses")
 
@@ -114,14 +106,12 @@ def stream_response_dedup(
 # --- windowed counts ---------------------------------------------------------------
 
 
-def window_counts(stream: DataFrame, minutes: int = 15, late_bound: str | None = None) -> DataFrame:
+def window_counts(stream: DataFrame, minutes: int = 15) -> DataFrame:
     """Good responses and their departures per site in tumbling event-time windows.
 
-    ``late_bound`` (for example ``"2 days"``) sets a watermark so closed windows leave
-    the state; rows later than the bound are then dropped. Without it every window
-    stays open and any late row still counts.
+    Every window stays open, so any late row still counts.
     """
-    good = assess_responses(dedup_responses(stream, late_bound)).filter(F.col("good"))
+    good = assess_responses(dedup_responses(stream)).filter(F.col("good"))
     return good.groupBy("site_id", F.window("fetched_at", f"{minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("responses"),
         F.sum("departure_count").cast("bigint").alias("departures"),
@@ -145,7 +135,6 @@ def stream_site_windows(
     data_dir: str,
     root: str | None = None,
     files_per_trigger: int | None = None,
-    late_bound: str | None = None,
 ) -> DataFrame:
     """Per site, good responses and departures in 15-minute windows of fetch time.
 
@@ -154,9 +143,7 @@ def stream_site_windows(
     """
     _prepare(spark)
     root = root or fresh_location(spark, "stream-windows")
-    counts = window_counts(
-        table_stream(spark, data_dir, "departure_responses", files_per_trigger), late_bound=late_bound
-    )
+    counts = window_counts(table_stream(spark, data_dir, "departure_responses", files_per_trigger))
     sink = f"{root}/window_counts"
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: write_batch(df, sink, batch_id)
@@ -201,7 +188,7 @@ def _ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         if departures.isEmpty():
             departures.unpersist()
             return
-        fields = fields_of(field_profile(departures))
+        fields = departure_fields(fields_of(field_profile(departures)))
         raw = flatten_records(departures, fields)
         raw_path = f"{root}/departures_raw"
         if _exists(spark, raw_path):

@@ -102,9 +102,10 @@ def test_latest_upsert_over_many_batches(spark, odd):
     assert ok, diff
 
 
-def test_bounded_state_options_run(spark, odd):
-    dedup = jobs.stream_response_dedup(spark, odd, late_bound="30 days")
-    assert dedup.count() == read_table(spark, odd, "departure_responses").distinct().count()
-    windows = jobs.stream_site_windows(spark, odd, late_bound="30 days")
-    exact = jobs.stream_site_windows(spark, odd)
-    assert windows.count() <= exact.count()
+def test_folder_tables_stream_like_files(spark, odd, tmp_path):
+    """A table stored as a folder of part files gives the same state as a single file."""
+    for name in ("departure_responses", "departure_rows", "load_runs", "site_keys"):
+        read_table(spark, odd, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.stream_response_dedup, jobs.stream_site_windows, jobs.stream_latest_upsert):
+        ok, diff = same_rows(spark_rows(job(spark, str(tmp_path))), spark_rows(job(spark, odd)))
+        assert ok, f"{job.__name__}: {diff}"
