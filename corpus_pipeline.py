@@ -34,6 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add ``tokens``, the byte-level BPE ids of each text."""
+    # A batch holds all ids of its texts at once; smaller ones keep Python workers small.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
     return docs.withColumn("tokens", bpe.encode("text", bpe.read_ranks()))
 
 

@@ -17,6 +17,7 @@ import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections import defaultdict
 from itertools import chain
 
@@ -35,7 +36,7 @@ _LATIN_NUMBERS = "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
 _NOT_LATIN = re.compile("[^\x00-\x1b\x20-\u024f]")
 
 # Encoded words kept for later texts; beyond this many, all are forgotten and met anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 
 
 def _latin(pattern: str) -> str:
@@ -82,6 +83,7 @@ class Codec:
         pieces = (self.pattern if _NOT_LATIN.search(text) else self.latin_pattern).findall(text)
         if len(self.words) > self.kept_words:
             self.words.clear()
+            self.pairs.clear()
         new = set(pieces).difference(self.words)
         if new:
             self.learn(list(new))
@@ -166,7 +168,11 @@ def encode(text: Column | str, rank_lines: bytes) -> Column:
 
     def encode_batch(texts: pa.Array) -> pa.Array:
         own = codec(rank_lines)
-        return pa.array([own.encode(text.as_py()) for text in texts], pa.list_(pa.int32()))
+        ids, ends = array("i"), array("i", [0])  # one flat run of ids, as Arrow holds lists
+        for text in texts:
+            ids.extend(own.encode(text.as_py()))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)]))
 
     return F.arrow_udf(encode_batch, "array<int>")(text)
 
