@@ -100,6 +100,31 @@ def shortest_hops(edges: DataFrame, origin: int) -> DataFrame:
     return reached
 
 
+def earliest_times(links: DataFrame, start: DataFrame) -> DataFrame:
+    """The earliest time ``at`` which each node can be reached over timed links.
+
+    A link ``(src, dst, departs, arrives)`` can be taken by whoever is at ``src`` when it
+    departs. ``start`` holds the first node with its time; further columns of it are passed
+    on to every node reached. Each round follows the links out of the nodes that were
+    reached sooner than before, and only those that the earlier time opens up.
+    """
+    extra = [c for c in start.columns if c not in ("node", "at")]
+    best = start.select("node", "at", *extra)
+    news = best.withColumn("before", F.lit(None).cast("timestamp"))
+    while not news.isEmpty():
+        opened = (F.col("departs") >= F.col("at")) & (F.col("before").isNull() | (F.col("departs") < F.col("before")))
+        offers = (
+            links.join(news, (F.col("src") == F.col("node")) & opened)
+            .groupBy(F.col("dst").alias("node"), *extra).agg(F.min("arrives").alias("offer"))
+        )
+        merged = best.join(offers, ["node", *extra], "full_outer").select(
+            "node", F.least("at", "offer").alias("at"), F.col("at").alias("before"), *extra
+        ).checkpoint()
+        best = merged.drop("before")
+        news = merged.filter("before IS NULL OR at < before")
+    return best
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-8, rounds_per_check: int = 10) -> DataFrame:
     """PageRank over distinct directed edges, dangling mass spread uniformly.
 

@@ -25,6 +25,7 @@ def _deviations_with_parents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("line__id").alias("line_id"),
         "journey__id",
         "_site_id",
+        F.col("_ingested_at").alias("seen_at"),
     )
     return children.join(parents, "_parent_id", "inner")
 
@@ -66,6 +67,45 @@ def top_deviation_messages(spark: SparkSession, data_dir: str, top: int = 20) ->
     )
 
 
+EPISODE_GAP_HOURS = 2
+
+
+def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each disruption message began and ended on a line, and what it touched.
+
+    Sightings of a message on a line at most two hours apart belong to one episode. All
+    sightings within one two-hour slot do, so only slots are put in order, not sightings,
+    and a message that is shown all the time is no large group.
+    """
+    linked = _deviations_with_parents(spark, data_dir).filter("line_id IS NOT NULL AND message IS NOT NULL")
+    slot = F.floor(F.unix_micros("seen_at") / (EPISODE_GAP_HOURS * 3_600_000_000))
+    touched = (
+        linked.withColumn("message", squash("message"))
+        .filter("message != ''")
+        .groupBy("line_id", "message", slot.alias("slot"), "journey__id", "_site_id")
+        .agg(
+            F.min("seen_at").alias("first"),
+            F.max("seen_at").alias("last"),
+            F.count("*").alias("sightings"),
+            F.max("level").alias("level"),
+        )
+    )
+    in_order = Window.partitionBy("line_id", "message").orderBy("slot")
+    slots = touched.groupBy("line_id", "message", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    before = F.lag("last").over(in_order)
+    begins = before.isNull() | (F.col("first") > before + F.expr(f"INTERVAL {EPISODE_GAP_HOURS} HOURS"))
+    episodes = slots.withColumn("begins", F.when(begins, F.col("first"))).select(
+        "line_id", "message", "slot", F.last("begins", ignorenulls=True).over(in_order).alias("started_at")
+    )
+    return touched.join(episodes, ["line_id", "message", "slot"]).groupBy("line_id", "message", "started_at").agg(
+        F.max("last").alias("ended_at"),
+        F.sum("sightings").alias("sightings"),
+        F.countDistinct("journey__id").alias("journeys"),
+        F.countDistinct("_site_id").alias("sites"),
+        F.max("level").alias("max_level"),
+    )
+
+
 # Reference SQL (DuckDB) for the reports above.
 DEVIATIONS_WITH_PARENTS_CTE = """
 completed AS (
@@ -74,7 +114,7 @@ completed AS (
 ),
 devs AS (SELECT DISTINCT * FROM departure_deviations),
 linked AS (
-  SELECT d.*, c.line__id AS line_id, c.journey__id, c._site_id
+  SELECT d.*, c.line__id AS line_id, c.journey__id, c._site_id, c._ingested_at AS seen_at
   FROM devs d JOIN completed c ON c._row_id = d._parent_id
 )
 """
@@ -100,3 +140,21 @@ SELECT CAST(row_number() OVER (ORDER BY journeys DESC, notices DESC, message) AS
        message, journeys, notices
 FROM per ORDER BY rank LIMIT 20
 """
+
+DISRUPTION_EPISODES_SQL = f"""
+WITH {DEVIATIONS_WITH_PARENTS_CTE},
+clean AS (
+  SELECT * REPLACE (trim(regexp_replace(nfc_normalize(message), '\\s+', ' ', 'g')) AS message)
+  FROM linked WHERE message IS NOT NULL AND line_id IS NOT NULL
+),
+gaps AS (
+  SELECT *, CASE WHEN seen_at - lag(seen_at) OVER w <= INTERVAL 2 HOUR THEN 0 ELSE 1 END AS begins
+  FROM clean WHERE message <> '' WINDOW w AS (PARTITION BY line_id, message ORDER BY seen_at, _row_id)
+),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY line_id, message ORDER BY seen_at, _row_id) AS episode FROM gaps
+)
+SELECT line_id, message, min(seen_at) AS started_at, max(seen_at) AS ended_at, count(*) AS sightings,
+       count(DISTINCT journey__id) AS journeys, count(DISTINCT _site_id) AS sites, max(level) AS max_level
+FROM numbered GROUP BY line_id, message, episode
+"""

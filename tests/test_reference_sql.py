@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from helpers import duckdb_rows, same_rows, spark_rows
-from tavla.plans import delays, deviations, models, network, responses, sites, staging
+from tavla.plans import boards, delays, deviations, models, network, responses, sites, staging, travel
+from tavla.session import read_table
 
 CASES = {
     "line_delay_daily": (delays.line_delay_daily, delays.LINE_DELAY_DAILY_SQL),
@@ -35,6 +36,13 @@ CASES = {
     "site_mode_mismatch": (sites.site_mode_mismatch, sites.SITE_MODE_MISMATCH_SQL),
     "deviation_summary": (deviations.deviation_summary, deviations.DEVIATION_SUMMARY_SQL),
     "top_deviation_messages": (deviations.top_deviation_messages, deviations.TOP_DEVIATION_MESSAGES_SQL),
+    "disruption_episodes": (deviations.disruption_episodes, deviations.DISRUPTION_EPISODES_SQL),
+    "missed_connections": (travel.missed_connections, travel.MISSED_CONNECTIONS_SQL),
+    "current_boards": (boards.current_boards, boards.CURRENT_BOARDS_SQL),
+    "nearest_sites": (
+        lambda spark, data_dir: boards.nearest_sites(read_table(spark, data_dir, "transit_sites")),
+        boards.NEAREST_SITES_SQL,
+    ),
     "journey_segments": (network.journey_segments, network.JOURNEY_SEGMENTS_SQL),
     "delay_propagation": (network.delay_propagation, network.DELAY_PROPAGATION_SQL),
     "segment_run_times": (network.segment_run_times, network.SEGMENT_RUN_TIMES_SQL),
