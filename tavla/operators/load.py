@@ -1,17 +1,21 @@
-"""Loading staged tables: schema evolution, partitioned appends and the load log.
+"""Loading staged tables: schema evolution, replaceable loads and the load log.
 
-Tables are Parquet folders partitioned by ``_load_id``. Writing a load replaces only
-that load's partition (dynamic partition overwrite), so rerunning a load never adds
-copies, and a load is made visible by its load-log row, written after its data.
+A staged table is a catalog table partitioned by ``_load_id``. Writing a load replaces
+only that load's partition, so rerunning a load never adds copies, and a load becomes
+visible by its entry in the load log, written after its data.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tavla.operators.normalize import ISO_DATETIME
+from tavla.operators.normalize import ISO_DATETIME, Field
+from tavla.session import fresh_location
 
 
 def _fits(value: Column, batch_type: str, stored_type: str) -> tuple[Column, Column]:
@@ -69,6 +73,12 @@ def evolve(stored: StructType, batch: DataFrame) -> tuple[DataFrame, list[tuple[
     return aligned, added
 
 
+def texts_as_stored(stored: StructType, fields: list[Field], table: str) -> list[Field]:
+    """``fields``, where those that ``table`` stores as text are read as text, as they were written."""
+    texts = {f.name for f in stored.fields if f.dataType.simpleString() == "string"}
+    return [replace(f, column_type="string") if f.table == table and f.column in texts else f for f in fields]
+
+
 def add_columns(spark: SparkSession, table: str, columns: list[tuple[str, str]]) -> None:
     """``ALTER TABLE ... ADD COLUMNS`` for the columns a batch brings."""
     if columns:
@@ -91,54 +101,53 @@ def append_to_table(spark: SparkSession, table: str, batch: DataFrame) -> DataFr
     return spark.table(table)
 
 
-def write_load_partitions(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by ``_load_id``, replacing only the loads they contain.
+def create_table(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Create the staged table unless it exists; its files go to a new shared folder."""
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        location = fresh_location(spark, table)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (_load_id) LOCATION '{location}'")
 
-    The rebalance hint groups each load's rows before writing, and adaptive execution
-    splits an oversized load and merges small ones, so file counts follow the data
-    rather than tasks times loads.
-    """
-    (
-        df.hint("rebalance", "_load_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_load_id")
-        .parquet(path)
-    )
 
+def replace_loads(spark: SparkSession, table: str, loads: DataFrame, batch: DataFrame | None = None) -> None:
+    """Make ``batch`` all that the table holds of ``loads`` (``load_id``), be it nothing.
 
-def read_load_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a ``_load_id``-partitioned folder with its schema, keeping ids as text."""
-    return spark.read.schema(schema).parquet(path)
+    The table gains the batch's new columns and keeps its types (see :func:`evolve`).
+    Other loads' files stay untouched. The rebalance hint groups each load's rows before
+    writing; adaptive execution splits large loads and merges small ones.
+    """
+    if "_load_id" not in [c.name for c in spark.catalog.listColumns(table) if c.isPartition]:
+        raise ValueError(f"{table} is not partitioned by _load_id")
+    ours = loads.select(F.col("load_id").alias("_load_id"))
+    gone = spark.table(table).select("_load_id").distinct().join(ours, "_load_id", "left_semi")
+    if batch is not None:
+        gone = gone.join(batch.select("_load_id"), "_load_id", "left_anti")
+    for row in gone.collect():
+        name = row["_load_id"].replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (_load_id = '{name}')")
+    if batch is not None:
+        fitted, added = evolve(spark.table(table).schema, batch)
+        add_columns(spark, table, added)
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        columns = [F.col(f"`{c}`") for c in spark.table(table).columns]
+        fitted.select(*columns).hint("rebalance", "_load_id").write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
 
 
-def load_summary(raw: DataFrame, children: dict[str, DataFrame], raw_name: str) -> DataFrame:
+def loaded_rows(tables: dict[str, DataFrame], loads: DataFrame) -> DataFrame:
     """Rows per load and table with the least and greatest ingestion time.
 
-    A child row's time is that of its parent raw row.
+    ``tables`` maps the names to report to staged tables.
     """
     parts = [
-        raw.groupBy("_load_id").agg(
-            F.count(F.lit(1)).alias("row_count"),
+        table.join(loads.select(F.col("load_id").alias("_load_id")), "_load_id", "left_semi")
+        .groupBy(F.col("_load_id").alias("load_id"))
+        .agg(
+            F.count("*").alias("row_count"),
             F.min("_ingested_at").alias("first_ingested_at"),
             F.max("_ingested_at").alias("last_ingested_at"),
-        ).withColumn("table_name", F.lit(raw_name))
-    ]
-    stamps = raw.select(F.col("_row_id").alias("_parent_id"), "_ingested_at")
-    for name, child in children.items():
-        parts.append(
-            child.join(stamps, "_parent_id")
-            .groupBy("_load_id")
-            .agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.min("_ingested_at").alias("first_ingested_at"),
-                F.max("_ingested_at").alias("last_ingested_at"),
-            )
-            .withColumn("table_name", F.lit(name))
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(
-        F.col("_load_id").alias("load_id"), "table_name", "row_count", "first_ingested_at", "last_ingested_at"
-    )
+        .withColumn("table_name", F.lit(name))
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -20,19 +20,23 @@ from tavla.operators.layers import (
     rewrite_table,
     update_rows,
 )
+from tavla.operators.normalize import RAW_TABLE
 from tavla.operators.snapshots import COMPLETED, latest_of, of_completed_loads
+from tavla.plans.ingest import fresh_schema, ingest
 from tavla.plans.sites import clean_site_names
-from tavla.session import configure, fresh_location, storage_root
+from tavla.session import configure, fresh_location, read_table, storage_root
 
 SOURCES = ("departure_rows", "load_runs", "transit_sites", "departure_deviations")
 
 # Staging model stg_departures: rows of completed loads, each stored row once. Copies of
-# a row are identical, so DISTINCT over all columns drops exactly the copies.
+# a row are identical, so any one may stay; columns that a reader leaves out are not read.
 STG_DEPARTURES_SQL = f"""
-SELECT DISTINCT r.*
-FROM staging.departure_rows AS r
-LEFT SEMI JOIN staging.load_runs AS l
-  ON r._load_id = l.load_id AND l.status = '{COMPLETED}'
+SELECT * EXCEPT (_copy) FROM (
+  SELECT r.*, row_number() OVER (PARTITION BY r._row_id ORDER BY r._load_id) AS _copy
+  FROM staging.departure_rows AS r
+  LEFT SEMI JOIN staging.load_runs AS l
+    ON r._load_id = l.load_id AND l.status = '{COMPLETED}'
+) WHERE _copy = 1
 """
 
 # Payload of a staged row that the fact table keeps from its latest snapshot.
@@ -161,6 +165,38 @@ def layered_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing
 
 
+def nightly_refresh(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load the planned boards, then rebuild the view, the warehouse and the mart over all loads.
+
+    New loads go to the staged table ``table`` (by default one made for the run). The view
+    ``staging.stg_departures`` shows the stored rows together with them; a new load takes
+    the place of stored rows of the same load id. Repeating a refresh changes nothing.
+    """
+    configure(spark)
+    register_sources(spark, data_dir)
+    root = storage_root(spark)
+    table = table or f"{fresh_schema(spark, 'staging')}.{RAW_TABLE}"
+    ingest(spark, read_table(spark, data_dir, "site_keys"), read_table(spark, data_dir, "departure_responses"), table)
+    loaded = set(spark.table(table).columns)
+    stored = spark.table("staging.departure_rows").schema
+    own = ", ".join(f"`{f.name}`" for f in stored)
+    new = ", ".join(f"`{f.name}`" if f.name in loaded else f"CAST(NULL AS {f.dataType.simpleString()})" for f in stored)
+    both = f"""
+SELECT {own}, false AS _new FROM ({STG_DEPARTURES_SQL}) AS s
+LEFT ANTI JOIN {table}_log AS n ON s._load_id = n.load_id
+UNION ALL
+SELECT {new}, true AS _new FROM {table} AS t
+LEFT SEMI JOIN {table}_log AS n ON t._load_id = n.load_id
+"""
+    staged = materialize(spark, both, "stg_departures", root, "staging")
+    build_warehouse(spark)
+    new_rows = staged.groupBy(F.col("_site_id").alias("site_id"), F.to_date("_ingested_at").alias("ingest_date")).agg(
+        F.count_if("_new").alias("new_departures")
+    )
+    mart = site_daily(staged, clean_site_names(spark.table("staging.transit_sites"))).join(new_rows, ["site_id", "ingest_date"])
+    return materialize(spark, mart, "site_daily", root, "mart")
+
+
 def merge_fact(stored: DataFrame, increment: DataFrame) -> DataFrame:
     """Upsert fact rows by (site_id, journey_id).
 

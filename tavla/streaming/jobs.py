@@ -15,11 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavla.functions.timing import delay_seconds
-from tavla.operators.load import evolve
-from tavla.operators.normalize import departure_fields, field_profile, fields_of, flatten_records, nested_tables
+from tavla.operators.load import evolve, texts_as_stored
+from tavla.operators.normalize import (
+    RAW_TABLE,
+    departure_fields,
+    fields_of_loads,
+    flatten_records,
+    groups_with_collisions,
+    nested_tables,
+    summarize_fields,
+)
 from tavla.operators.records import assess_responses, explode_departures
 from tavla.operators.snapshots import COMPLETED, SNAPSHOT_ORDER
-from tavla.session import configure, fresh_location, read_table
+from tavla.session import configure, fresh_location, read_table, storage_root
 from tavla.sources.landed import RESPONSE_KEY
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -162,45 +170,51 @@ def quarantine_reason(assessed: DataFrame) -> F.Column:
     return F.when(F.col("status") == 200, F.col("verdict")).otherwise(F.col("outcome"))
 
 
+def _write_fitted(spark: SparkSession, path: str, known: DataFrame, build, batch_id: int) -> None:
+    """Write the batch that ``build`` makes for the stored schema (at first: of ``known``)."""
+    stored = known.schema
+    if _exists(spark, path):
+        stored = spark.read.option("mergeSchema", "true").parquet(path).drop(BATCH).schema
+    write_batch(evolve(stored, build(stored))[0], path, batch_id)
+
+
 def _ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
+    storage_root(spark)
     assessed = assess_responses(batch).persist()
+    departures = explode_departures(assessed.filter(F.col("good"))).persist()
     try:
+        request = ["_load_id", "_request_idx"]
+        found = summarize_fields(departures, carry=request)
+        clashing = groups_with_collisions(found, request).checkpoint()
+        clashes = clashing.toDF(*RESPONSE_KEY).withColumn("clashes", F.lit(True))
+        judged = assessed.join(clashes, RESPONSE_KEY, "left").withColumn("good", F.col("good") & F.col("clashes").isNull())
+        write_batch(judged.select(*RESPONSE_KEY, "site_id", "good", "departure_count"), f"{root}/response_log", batch_id)
+        reason = F.when(F.col("clashes"), "name_collision").otherwise(quarantine_reason(judged))
         write_batch(
-            assessed.select(
-                *RESPONSE_KEY,
-                "site_id",
-                "good",
-                "departure_count",
-            ),
-            f"{root}/response_log",
-            batch_id,
-        )
-        write_batch(
-            assessed.filter(~F.col("good")).select(
-                "request_idx", "load_id", "site_id", "status", "body", "fetched_at",
-                quarantine_reason(assessed).alias("reason"),
+            judged.filter(~F.col("good")).select(
+                "request_idx", "load_id", "site_id", "status", "body", "fetched_at", reason.alias("reason")
             ),
             f"{root}/quarantine",
             batch_id,
         )
-        departures = explode_departures(assessed.filter(F.col("good"))).persist()
-        if departures.isEmpty():
-            departures.unpersist()
+        kept = departures.join(clashing, request, "left_anti")
+        if kept.isEmpty():
             return
-        fields = departure_fields(fields_of(field_profile(departures)))
-        raw = flatten_records(departures, fields)
-        raw_path = f"{root}/departures_raw"
-        if _exists(spark, raw_path):
-            raw, _ = evolve(spark.read.option("mergeSchema", "true").parquet(raw_path).drop(BATCH).schema, raw)
-        write_batch(raw, raw_path, batch_id)
-        for name, child in nested_tables(departures, fields).items():
-            path = f"{root}/{name}"
-            if _exists(spark, path):
-                child, _ = evolve(spark.read.option("mergeSchema", "true").parquet(path).drop(BATCH).schema, child)
-            write_batch(child, path, batch_id)
-        departures.unpersist()
+        fields = fields_of_loads(found.join(clashing, request, "left_anti"))
+        known = departure_fields([])
+        _write_fitted(
+            spark, f"{root}/{RAW_TABLE}", flatten_records(kept, known),
+            lambda stored: flatten_records(kept, texts_as_stored(stored, fields, RAW_TABLE)), batch_id,
+        )
+        expected = nested_tables(kept, known)
+        for name, child in nested_tables(kept, fields).items():
+            _write_fitted(
+                spark, f"{root}/{name}", expected.get(name, child),
+                lambda stored, name=name: nested_tables(kept, texts_as_stored(stored, fields, name))[name], batch_id,
+            )
     finally:
+        departures.unpersist()
         assessed.unpersist()
 
 
@@ -215,8 +229,8 @@ def stream_ingest(
 
     Each response is taken once (stream de-duplication state). A good response adds its
     departures to ``departures_raw`` and deviations to ``departures_raw__deviations``;
-    any other response goes to ``quarantine`` with its reason and never holds back the
-    rest of its load. Columns keep the type they were first stored with. Returns per
+    any other response, also one whose own fields collide in name, goes to ``quarantine``
+    with its reason and never holds back the rest of its load. Columns keep the type they were first stored with. Returns per
     load the good and quarantined responses and the raw rows appended. ``landed`` may
     supply another stream of responses, such as :func:`folder_stream` over a landing
     folder, instead of the table in ``data_dir``.

@@ -67,6 +67,21 @@ def test_stream_ingest_counts_and_restart(spark, odd):
         assert row["raw_rows"] == (summary[load]["rows"] or 0)
 
 
+def test_colliding_response_is_quarantined(spark):
+    # Two made-up responses of one load; fields of the second collide in name.
+    folder = fresh_location(spark, "landing")
+    landed = spark.sql("""
+        SELECT * FROM VALUES
+          (1L, 'A', 7L, 200, '{"departures": [{"aB": 1}]}', TIMESTAMP '2026-03-02 09:00:00'),
+          (2L, 'A', 8L, 200, '{"departures": [{"aB": 1, "a_b": 2}]}', TIMESTAMP '2026-03-02 09:00:00')
+        AS t(request_idx, load_id, site_id, status, body, fetched_at)""")
+    landed.write.parquet(folder)
+    root = fresh_location(spark, "stream-ingest")
+    report = jobs.stream_ingest(spark, folder, root=root, landed=jobs.folder_stream(spark, folder, landed.schema))
+    assert [tuple(r) for r in report.collect()] == [("A", 1, 1, 1)]
+    assert [(r["request_idx"], r["reason"]) for r in spark.read.parquet(f"{root}/quarantine").collect()] == [(2, "name_collision")]
+
+
 def test_stream_ingest_ignores_batch_boundaries(spark, odd):
     folder, schema = landed_in_parts(spark, odd, "departure_responses", parts=4)
     root = fresh_location(spark, "stream-ingest-parts")
