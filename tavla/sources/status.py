@@ -14,8 +14,3 @@ def classify_status(responses: DataFrame) -> DataFrame:
     return responses.withColumn("outcome", outcome).withColumn(
         "accepted", F.col("outcome") == F.lit(OUTCOME_OK)
     )
-
-
-def split_accepted(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) halves of a classified response frame."""
-    return classified.filter(F.col("accepted")), classified.filter(~F.col("accepted"))
