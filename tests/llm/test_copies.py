@@ -74,6 +74,22 @@ def test_chains_of_edits_are_linked(spark):
     assert kept == set(found.values())
 
 
+def test_long_lists_and_large_groups_lose_no_link(spark, monkeypatch):
+    """One passage in all texts, one large group of near copies and many pairs, with small blocks."""
+    monkeypatch.setattr(near_dedup, "LIST_BLOCK", 12)
+    monkeypatch.setattr(near_dedup, "SET_BLOCK", 12)
+    monkeypatch.setattr(near_dedup, "PAIRED_BLOCKS", 1)
+    passage, texts = words(1, 60), {}
+    for n in range(60):
+        own = passage + words(100 + n, 60)
+        texts[1000 - n] = " ".join(own)
+        texts[2000 - n] = " ".join([*own[:-1], "changed"])
+    for n in range(150):
+        texts[3000 - n] = " ".join([*passage, *words(2, 80), f"copy{n}"])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_copies(docs).collect()} == smallest_linked(texts)
+
+
 def test_empty_tables(no_docs):
     assert exact_dedup.mark_copies(no_docs).count() == 0
     assert exact_dedup.drop_copies(no_docs).count() == 0
