@@ -132,7 +132,7 @@ def delay_forecast(spark: SparkSession, data_dir: str, report_path: str | None =
         F.avg(F.abs(F.col("baseline") - F.col("label"))).alias("baseline_mae"),
         F.count(F.lit(1)).alias("test_examples"),
     ).withColumn("levels", F.lit(len(levels)))
-    report.write.mode("overwrite").parquet(report_path or fresh_location(spark, "forecast-report"))
+    report.write.parquet(report_path or fresh_location(spark, "forecast-report"))
     return scored.select(
         F.col("_site_id").alias("site_id"),
         F.col("journey__id").alias("journey_id"),

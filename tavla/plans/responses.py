@@ -77,7 +77,7 @@ def status_check(spark: SparkSession, data_dir: str, quarantine_path: str | None
         landed.filter(F.col("status").isNull() | (F.col("status") != 200)).dropDuplicates(RESPONSE_KEY)
     ).filter(~F.col("accepted"))
     target = quarantine_path or fresh_location(spark, "status-quarantine")
-    rejected.write.mode("overwrite").parquet(target)
+    rejected.write.parquet(target)
     return classified.select("load_id", "request_idx", "site_id", "status", "outcome", "accepted")
 
 

@@ -1,10 +1,10 @@
 """Keyed HTTP fetch: one GET per request, run in parallel by Spark tasks.
 
 Requests are spread over ``parallelism`` tasks, which also caps the number of
-concurrent calls against the API. Each task opens one HTTP session and fetches its
-requests with a fixed timeout and no retry. Responses are landed to Parquet once and
-only the landed copy is read afterwards, because a Python source would otherwise run
-again on every action (and a GET is not repeatable).
+concurrent calls against the API. Each task fetches its requests one after another with
+a fixed timeout and no retry, and hands bodies on in small groups. Responses are landed
+to Parquet once and only the landed copy is read afterwards, because a Python source
+would otherwise run again on every action (and a GET is not repeatable).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -22,17 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_TIMEOUT = 10.0
+# A task holds this many bodies at most before it passes them on.
+BODIES_AT_ONCE = 64
 RESPONSE_SCHEMA = (
     "request_idx bigint, load_id string, site_id bigint, status int, body string, fetched_at timestamp"
 )
 
 # A transport takes (session, url, timeout) and returns (status, body); it raises on a
-# transport failure, which lands as a null status and body.
+# transport failure (``OSError`` or ``HTTPException``), which lands as a null status and
+# body. Any other error is a fault in the transport itself and fails the job.
 Transport = Callable[[object, str, float], tuple[int, str]]
 
 
 def open_session() -> object:
-    """A urllib opener, reused for all requests of one task."""
+    """A urllib opener for the requests of one task; it opens a connection per request."""
     import urllib.request
 
     return urllib.request.build_opener()
@@ -54,13 +58,14 @@ def _fetch_partition(
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         session = session_factory()
-        for batch in batches:
+        groups = (batch[at : at + BODIES_AT_ONCE] for batch in batches for at in range(0, len(batch), BODIES_AT_ONCE))
+        for batch in groups:
             statuses, bodies, stamps = [], [], []
             for url in batch["url"]:
                 stamp = datetime.now(timezone.utc)
                 try:
                     status, body = transport(session, url, timeout)
-                except Exception:
+                except (OSError, HTTPException):
                     status, body = None, None
                 statuses.append(status)
                 bodies.append(body)
@@ -87,7 +92,7 @@ def fetch(
     timeout: float = DEFAULT_TIMEOUT,
     parallelism: int | None = None,
 ) -> DataFrame:
-    """Fetch every request and land the responses at ``landing``; return the landed copy.
+    """Fetch every request and land the responses at ``landing``, a new folder; return the landed copy.
 
     ``requests`` has ``request_idx, load_id, site_id, url``. The output has one row per
     request: its keys, HTTP ``status`` and ``body`` (both null on a transport failure)
@@ -98,5 +103,5 @@ def fetch(
     fetched = requests.repartition(tasks).mapInPandas(
         _fetch_partition(transport, session_factory, timeout), RESPONSE_SCHEMA
     )
-    fetched.write.mode("overwrite").parquet(landing)
+    fetched.write.parquet(landing)
     return spark.read.schema(RESPONSE_SCHEMA).parquet(landing)

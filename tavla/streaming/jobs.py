@@ -353,6 +353,36 @@ def _stored_rows(spark: SparkSession, root: str, current: DataFrame) -> DataFram
     return versions.join(current, ["v", "bucket"], "left_semi").drop("v")
 
 
+def _completed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads that the load log, as it stands now, calls completed."""
+    runs = read_table(spark, data_dir, "load_runs").filter(F.col("status") == COMPLETED)
+    return runs.select(F.col("load_id").alias("_load_id")).distinct()
+
+
+def _released_rows(spark: SparkSession, root: str, done: DataFrame, before: int | None = None) -> DataFrame | None:
+    """Rows set aside by earlier batches whose load has completed since and that no batch has merged."""
+    if not _exists(spark, f"{root}/waiting"):
+        return None
+    waiting = spark.read.parquet(f"{root}/waiting")
+    merged = spark.read.parquet(f"{root}/released")
+    if before is not None:
+        waiting, merged = waiting.filter(F.col(BATCH) < before), merged.filter(F.col(BATCH) < before)
+    return waiting.drop(BATCH).join(done, "_load_id", "left_semi").join(merged, "_load_id", "left_anti")
+
+
+def _take_completed(batch: DataFrame, batch_id: int, root: str, data_dir: str) -> None:
+    """Merge the rows of completed loads and keep the others until their load is logged."""
+    spark = batch.sparkSession
+    done = _completed_loads(spark, data_dir).checkpoint(eager=True)
+    rows = batch.join(done, "_load_id", "left_semi")
+    released = _released_rows(spark, root, done, before=batch_id)
+    loads = done.limit(0) if released is None else released.select("_load_id").distinct()
+    _upsert_batch(rows if released is None else rows.unionByName(released), batch_id, root)
+    # A folder per batch, also for no rows, so that a repeated try replaces its own.
+    for name, part in (("released", loads), ("waiting", batch.join(done, "_load_id", "left_anti"))):
+        part.write.mode("overwrite").parquet(f"{root}/{name}/{BATCH}={batch_id}")
+
+
 def _upsert_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Merge one micro-batch into the stored table, rewriting only the buckets it touches.
 
@@ -363,6 +393,8 @@ def _upsert_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """
     spark = batch.sparkSession
     delta = snapshot_delta(batch).withColumn("bucket", _bucket()).checkpoint(eager=True)
+    if delta.isEmpty():
+        return
     touched = delta.select("bucket").distinct()
     current = _current_buckets(spark, root, before=batch_id)
     if current is None:
@@ -385,28 +417,30 @@ def stream_latest_upsert(
 ) -> DataFrame:
     """Keep the latest snapshot per (site, journey) current from streamed staged rows.
 
-    Rows of loads not logged as completed are dropped by a stream-static semi join with
-    the load log; each ``_row_id`` passes once (stream state). Every micro-batch is
+    Rows of loads not logged as completed wait until they are: every micro-batch reads the
+    load log anew, and so does the returned table, so a load logged late still counts.
+    Each ``_row_id`` passes once (stream state). Every micro-batch is
     merged by key into the stored table, rewriting only the hash buckets it touches
     (see :func:`_upsert_batch`), so a replayed batch rebuilds the same version and a
     late row never replaces a newer one.
     """
     _prepare(spark)
     root = root or fresh_location(spark, "stream-upsert")
-    runs = read_table(spark, data_dir, "load_runs").filter(F.col("status") == COMPLETED)
-    done = runs.select(F.col("load_id").alias("_load_id"))
     source = staged if staged is not None else table_stream(spark, data_dir, "departure_rows", files_per_trigger)
-    rows = (
-        source.filter(F.col("journey__id").isNotNull())
-        .join(done, "_load_id", "left_semi")
-        .dropDuplicates(["_row_id"])
-    )
-    writer = rows.writeStream.foreachBatch(lambda df, batch_id: _upsert_batch(df, batch_id, root))
+    columns = ["_load_id", "_row_id", "_site_id", "_ingested_at", "journey__id", "line__id", "state", "scheduled", "expected"]
+    rows = source.filter(F.col("journey__id").isNotNull()).select(*columns).dropDuplicates(["_row_id"])
+    writer = rows.writeStream.foreachBatch(lambda df, batch_id: _take_completed(df, batch_id, root, data_dir))
     run_available(writer, f"{root}/checkpoint")
     current = _current_buckets(spark, root)
-    if current is None:
+    late = _released_rows(spark, root, _completed_loads(spark, data_dir))
+    delta = None if late is None else snapshot_delta(late)
+    if current is not None:
+        stored = _stored_rows(spark, root, current).drop("bucket")
+        table = stored if delta is None else upsert_snapshots(stored, delta)
+    elif delta is not None:
+        table = delta
+    else:
         return spark.createDataFrame([], ", ".join(
             ["site_id bigint", "journey_id bigint", "line_id bigint", "state string", "scheduled timestamp",
              "expected timestamp", "delay_seconds bigint", "snapshot_count bigint", "last_seen_at timestamp"]))
-    table = _stored_rows(spark, root, current)
     return table.withColumn("delay_seconds", delay_seconds()).select(*SNAPSHOT_TABLE_COLUMNS)

@@ -117,6 +117,31 @@ def test_latest_upsert_over_many_batches(spark, odd):
     assert ok, diff
 
 
+def test_loads_logged_late_still_count(spark, odd, tmp_path):
+    """Rows landed before their load is logged appear once it is, with or without new rows."""
+    log, rows = read_table(spark, odd, "load_runs"), read_table(spark, odd, "departure_rows")
+    early, first = F.crc32(F.col("load_id").cast("binary")) % 2 == 0, F.crc32(F.col("_row_id").cast("binary")) % 2 == 0
+    folder, root = str(tmp_path / "rows"), fresh_location(spark, "upsert-late")
+    log.filter(early).write.parquet(str(tmp_path / "load_runs.parquet"))
+    rows.filter(first).write.parquet(folder)
+
+    def current():
+        return spark_rows(jobs.stream_latest_upsert(spark, str(tmp_path), root=root, staged=jobs.folder_stream(spark, folder, rows.schema)))
+
+    def whole(part):
+        at = str(tmp_path / "expected")
+        part.write.mode("append").parquet(at)
+        return spark_rows(jobs.stream_latest_upsert(spark, odd, staged=jobs.folder_stream(spark, at, rows.schema)))
+
+    assert len(current()) < len(expected := whole(rows.filter(first)))
+    log.filter(~early).write.mode("append").parquet(str(tmp_path / "load_runs.parquet"))
+    ok, diff = same_rows(current(), expected)
+    assert ok, diff
+    rows.filter(~first).write.mode("append").parquet(folder)
+    ok, diff = same_rows(current(), whole(rows.filter(~first)))
+    assert ok, diff
+
+
 def test_folder_tables_stream_like_files(spark, odd, tmp_path):
     """A table stored as a folder of part files gives the same state as a single file."""
     for name in ("departure_responses", "departure_rows", "load_runs", "site_keys"):
