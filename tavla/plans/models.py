@@ -20,6 +20,7 @@ from tavla.operators.layers import (
     rewrite_table,
     update_rows,
 )
+from tavla.operators.load import replace_loads
 from tavla.operators.normalize import RAW_TABLE
 from tavla.operators.snapshots import COMPLETED, latest_of, of_completed_loads
 from tavla.plans.ingest import fresh_schema, ingest
@@ -313,15 +314,24 @@ def change_rows(
     """Renumber a site, delete one load's rows and insert rows, in that order, in place.
 
     Conditions that are null neither update nor delete. The table keeps its name and
-    schema; the new content is written copy-on-write and the table repointed.
+    schema. In a table partitioned by ``_load_id`` only the loads concerned are replaced:
+    those with rows of the old site, the deleted one and those of the inserted rows. Any
+    other table is written anew, copy on write, and repointed.
     """
     current = spark.table(table)
-    renumbered = update_rows(
-        current, F.col("_site_id") == F.lit(old_site), {"_site_id": F.lit(new_site).cast("bigint")}
-    )
-    kept = delete_rows(renumbered, F.col("_load_id") == F.lit(bad_load))
-    changed = insert_rows(kept, inserts)
-    return rewrite_table(spark, table, changed, fresh_location(spark, "row-changes"))
+
+    def changed(rows: DataFrame) -> DataFrame:
+        renumbered = update_rows(rows, F.col("_site_id") == F.lit(old_site), {"_site_id": F.lit(new_site).cast("bigint")})
+        return insert_rows(delete_rows(renumbered, F.col("_load_id") == F.lit(bad_load)), inserts)
+
+    if "_load_id" not in [c.name for c in spark.catalog.listColumns(table) if c.isPartition]:
+        return rewrite_table(spark, table, changed(current), fresh_location(spark, "row-changes"))
+    renumbered = current.filter(F.col("_site_id") == old_site).select("_load_id")
+    named = spark.createDataFrame([(bad_load,)], "_load_id string").unionByName(insert_rows(current.limit(0), inserts).select("_load_id"))
+    storage_root(spark)
+    loads = renumbered.unionByName(named).distinct().withColumnRenamed("_load_id", "load_id").checkpoint(eager=True)
+    replace_loads(spark, table, loads, changed(current.join(loads, F.col("_load_id").eqNullSafe(F.col("load_id")), "left_semi")))
+    return spark.table(table)
 
 
 # Reference SQL (DuckDB) for the models, over the landed tables as views.

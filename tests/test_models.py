@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime
+import uuid
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tavla.operators import load
 from tavla.operators.layers import ensure_layers, materialize, register_external
 from tavla.plans import models
-from tavla.session import fresh_location, storage_root
+from tavla.session import fresh_location, read_table, storage_root
 
 T0 = datetime.datetime(2026, 3, 2, 8, 0)
 
@@ -85,6 +87,26 @@ def test_change_rows_in_place(spark, small_staging):
     assert spark.table("staging.departure_rows").columns == changed.columns
 
 
+def test_change_rows_leaves_other_loads_files(spark, odd):
+    """In a table partitioned by load, deleting one load touches no other load's files."""
+    landed = read_table(spark, odd, "departure_rows")
+    loads = landed.select(F.col("_load_id").alias("load_id")).distinct()
+    table = f"changed_rows_{uuid.uuid4().hex[:8]}"
+    load.create_table(spark, table, landed.schema)
+    load.replace_loads(spark, table, loads, landed)
+    files = set(spark.table(table).inputFiles())
+    bad = loads.orderBy("load_id").first()[0]
+    site = landed.filter(F.col("_load_id") != bad).first()["_site_id"]
+    none = landed.limit(0)
+    after = models.change_rows(spark, table, -1, -2, bad, none)
+    assert set(after.inputFiles()) == {f for f in files if f"_load_id={bad}/" not in f.replace("%3A", ":")}
+    after = models.change_rows(spark, table, site, -2, "no such load", none.select("_row_id", "_load_id"))
+    kept = landed.filter(F.col("_load_id") != bad)
+    expected = kept.withColumn("_site_id", F.when(F.col("_site_id") == site, -2).otherwise(F.col("_site_id")))
+    after = after.select(*landed.columns)
+    assert after.exceptAll(expected).isEmpty() and expected.exceptAll(after).isEmpty()
+
+
 @pytest.mark.parametrize("cutoff", ["2026-03-01 00:00:00", "2026-03-10 00:00:00", "2026-03-20 12:00:00", "2026-04-01"])
 def test_incremental_merge_equals_rebuild(spark, sf001, cutoff):
     full = {tuple(r) for r in models.warehouse_table(spark, sf001).collect()}
