@@ -90,6 +90,21 @@ def test_long_lists_and_large_groups_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_dedup.near_copies(docs).collect()} == smallest_linked(texts)
 
 
+def test_rare_pairs_among_many_similar_pages_are_linked(spark, monkeypatch):
+    """Pages from one template, all just below the limit to each other, but for some pairs just above it."""
+    monkeypatch.setattr(near_dedup, "LIST_BLOCK", 12)
+    monkeypatch.setattr(near_dedup, "SET_BLOCK", 12)
+    monkeypatch.setattr(near_dedup, "PAIRED_BLOCKS", 1)
+    template = words(1, 90)
+    texts = {n: " ".join([*template, *words(100 + n, 8)]) for n in range(240)}
+    for n in range(12):
+        texts[300 + n] = " ".join([*template, words(100 + n, 8)[0], *words(500 + n, 7)])
+    expected = smallest_linked(texts)
+    assert 12 <= sum(i != group for i, group in expected.items()) < 20
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_copies(docs).collect()} == expected
+
+
 def test_empty_tables(no_docs):
     assert exact_dedup.mark_copies(no_docs).count() == 0
     assert exact_dedup.drop_copies(no_docs).count() == 0
