@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tavla.llm import bpe, exact_dedup, mixing, near_dedup, quality
 from tavla.session import fresh_location
 
+# Documents that share this much of their shingles count as near-duplicates.
+SIMILAR_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -24,7 +27,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_dedup.drop_near_copies(docs)
+    return near_dedup.drop_near_copies(docs, SIMILAR_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+import corpus_pipeline
 from made_up import words
 from tavla.llm import exact_dedup, near_dedup
 
@@ -26,8 +27,8 @@ def test_exact_copies_match_brute_force(odd_docs, odd_texts):
     assert sorted(map(str, (r.doc_id for r in kept.collect()))) == sorted(str(r.doc_id) for r in rows if r.kept)
 
 
-def similar(a: set, b: set) -> bool:
-    return bool(a and b) and 100 * len(a & b) >= near_dedup.LIMIT_PERCENT * len(a | b)
+def similar(a: set, b: set, limit: int) -> bool:
+    return bool(a and b) and 100 * len(a & b) >= limit * len(a | b)
 
 
 def shingles(text: str | None) -> set:
@@ -35,7 +36,7 @@ def shingles(text: str | None) -> set:
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-def smallest_linked(texts: dict) -> dict:
+def smallest_linked(texts: dict, limit: int = near_dedup.LIMIT_PERCENT) -> dict:
     """Brute-force groups: every two documents are compared."""
     sets = {i: shingles(t) for i, t in texts.items()}
     label = {i: i for i in texts}
@@ -44,7 +45,7 @@ def smallest_linked(texts: dict) -> dict:
         changed = False
         for a in texts:
             for b in texts:
-                if label[a] > label[b] and similar(sets[a], sets[b]):
+                if label[a] > label[b] and similar(sets[a], sets[b], limit):
                     label[a], changed = label[b], True
     return label
 
@@ -105,6 +106,18 @@ def test_rare_pairs_among_many_similar_pages_are_linked(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_dedup.near_copies(docs).collect()} == expected
 
 
+def test_the_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
+    """Pairs of short and long texts with similarities from 0.80 to below 0.85, and some below."""
+    texts = {}
+    for n, (shared, added) in enumerate([(4, 1), (5, 1), (8, 2), (12, 3), (40, 10), (82, 18), (400, 98), (3, 1), (79, 21)]):
+        text = words(20 + n, shared + 4 + added)
+        texts |= {10 * n: " ".join(text), 10 * n + 1: " ".join(text[: shared + 4])}
+    expected = smallest_linked(texts, 80)
+    assert len(set(expected.values())) == len(texts) - 7
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()} == set(expected.values())
+
+
 def test_empty_tables(no_docs):
     assert exact_dedup.mark_copies(no_docs).count() == 0
     assert exact_dedup.drop_copies(no_docs).count() == 0
