@@ -74,6 +74,14 @@ def test_page_text_leaves_out_what_is_not_the_article(spark):
     assert "(<li> <a> #text </a> </li>)+" in wrappers.infer([row[2] for row in rows])[0]
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_page_text_has_what_stands_beside_the_longest_part(element):
+    page = "<body><div>Welcome</div><{0}><h1>Title {1}</h1><div class='body'><p>{2}</p></div><p>Closing {1}</p></{0}></body>"
+    pages = [page.format(element, i, f"long text {i} " * 50) for i in range(6)]
+    _, *found = wrappers.infer(pages)
+    assert wrappers.main_text(pages[2], *found) == f"Title 2 {'long text 2 ' * 50}Closing 2"
+
+
 def test_search_equals_brute_force(spark):
     random = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in np.round(random.normal(0, 0.3, 12), 1)]) for i in range(1, 900)]
