@@ -5,7 +5,7 @@ them is not enough where a nearby word occurs almost only with one of them: who
 word can name the person. How much a term reveals an entity is estimated from the whole
 corpus: the information that the term gives about the entity, ln(P(entity | term) /
 P(entity)), as a share of all there is to know, ln(1 / P(entity)). Terms beyond one
-threshold are generalised, beyond a higher one removed.
+threshold are generalised, beyond a higher one removed, wherever they stand in any text.
 
 Everything is DataFrame functions. Spans count code points, with the end exclusive.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tavla.llm import bloom, exact_dedup
 from tavla.session import fresh_location
 
 KINDS = ("email", "ip", "card", "phone")
@@ -28,9 +29,10 @@ _PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-# Terms are looked for this many characters before and after an entity.
+# The surroundings of an entity are this many characters before and after it.
 CONTEXT = 60
-_TERM = r"(?<![\p{L}0-9@._-])\p{L}{3,}+(?![\p{L}0-9@_-])"
+_TERM_START, _TERM_END = r"(?<![\p{L}0-9@._-])", r"(?![\p{L}0-9@_-])"
+_TERM = _TERM_START + r"\p{L}{3,}+" + _TERM_END
 
 # Shares of the information about an entity from which a term is generalised or removed,
 # and the number of different surroundings in which the two must have been seen together.
@@ -39,7 +41,7 @@ REMOVE_FROM = 0.85
 LEAST_CONTEXTS = 2
 
 
-def _positions(text: Column, pattern: str, matches: Column, kind: str) -> Column:
+def _positions(text: Column, pattern: Column | str, matches: Column, kind: str) -> Column:
     """The ``matches`` of ``pattern`` as (kind, start, end, value), placed by the text between them."""
     empty = F.lit(None).cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")
     none = F.coalesce(empty, F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>"))
@@ -93,51 +95,68 @@ def with_entities(docs: DataFrame) -> DataFrame:
     return found.withColumn("entities", F.filter(spans, _holds)).drop(*(f"_{kind}" for kind in KINDS))
 
 
-def _nearby_terms(text: Column, entity: Column) -> Column:
-    """Terms around an entity as (term, start, end, entity, context)."""
+def _sighting(text: Column, entity: Column) -> Column:
+    """An entity with its surroundings and the terms in them, as (entity, context, near)."""
     start = F.greatest(entity["start"] - CONTEXT, F.lit(0))
     before = F.substr(text, (start + 1).cast("int"), (entity["start"] - start).cast("int"))
     after = F.substr(text, (entity["end"] + 1).cast("int"), F.lit(CONTEXT))
-    context = F.xxhash64(before, after)
-    name = F.xxhash64(entity["kind"], F.lower(entity["value"]))
-
-    def terms(part: Column, offset: Column) -> Column:
-        found = _positions(part, _TERM, F.regexp_extract_all(part, F.lit(_TERM), F.lit(0)), "term")
-        # A word cut off by the edge of the context is not a term.
-        whole = F.filter(found, lambda x: ((x["start"] > 0) | (offset == 0)) & ((x["end"] < CONTEXT) | (offset < entity["start"])))
-        return F.transform(
-            whole,
-            lambda x: F.struct(
-                F.xxhash64(F.lower(x["value"])).alias("term"), (x["start"] + offset).alias("start"), (x["end"] + offset).alias("end"),
-                name.alias("entity"), context.alias("context"),
-            ),
-        )
+    return F.struct(
+        F.xxhash64(entity["kind"], F.lower(entity["value"])).alias("entity"), F.xxhash64(before, after).alias("context"),
+        _terms(F.concat_ws(" ", before, after)).alias("near"),
+    )
+
+
+def _forms(text: Column | str) -> Column:
+    """The different terms of a text as they are written."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0)))
+
 
-    return F.concat(terms(before, start), terms(after, entity["end"]))
+def _terms(text: Column | str) -> Column:
+    return F.array_distinct(F.transform(_forms(text), lambda form: F.xxhash64(F.lower(form))))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of hashed ``term`` and ``entity`` with their ``disclosure``, from ``GENERALISE_FROM`` up.
+def _stored(table: DataFrame, label: str) -> DataFrame:
+    at = fresh_location(table.sparkSession, label)
+    table.write.parquet(at)
+    return table.sparkSession.read.parquet(at)
 
-    Counts cover the whole corpus. Copies of a passage say no more than the passage, so
-    terms and entities are counted together once for each different context.
+
+def revealing_terms(found: DataFrame) -> DataFrame:
+    """Hashed ``term`` with its highest ``disclosure`` of any entity, from ``GENERALISE_FROM`` up.
+
+    Texts, terms, entities and what they share are all counted once for each different text
+    of the corpus, so copies change nothing.
     """
-    near = found.select(F.explode("terms").alias("t")).select("t.term", "t.entity", "t.context").distinct()
-    together = near.groupBy("term", "entity").agg(F.count("*").alias("both")).filter(F.col("both") >= LEAST_CONTEXTS)
-    entities = (
-        found.select(F.explode(F.array_distinct(F.transform("entities", lambda x: F.xxhash64(x["kind"], F.lower(x["value"]))))).alias("entity"))
-        .groupBy("entity").agg(F.count("*").alias("entity_docs"))
+    copies = _stored(
+        exact_dedup.mark_copies(found.select(F.col("row_no").alias("doc_id"), "text")).filter("not kept").select(F.col("doc_id").alias("row_no")), "copies"
     )
-    words = F.array_distinct(F.transform(F.split(F.lower("text"), r"[^\p{L}]++"), lambda word: F.xxhash64(word)))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
-    total = found.count()
-    known = F.log(F.lit(float(max(total, 2))) / F.least("entity_docs", F.lit(max(total, 2) - 1)))
-    missing = F.log(F.greatest(F.col("term_docs") / F.col("both"), F.lit(1.0)))
-    return (
-        together.join(entities, "entity").join(terms, "term")
-        .select("term", "entity", ((known - missing) / known).alias("disclosure"))
-        .filter(F.col("disclosure") >= GENERALISE_FROM)
+    total = max(found.count() - copies.count(), 2)
+    texts = bloom.without_ids(found.select("row_no", "text"), copies, "row_no")
+    seen = bloom.without_ids(found.filter(F.size("sightings") > 0).select("row_no", "sightings"), copies, "row_no").select("row_no", F.inline("sightings"))
+    entities = seen.groupBy("entity").agg(F.count_distinct("row_no").alias("entity_docs"), F.count_distinct("context").alias("contexts"))
+    known = F.log(F.lit(float(total)) / F.least("entity_docs", F.lit(total - 1)))
+    # A term in more texts than ``most`` cannot reveal the entity, even if it is in all of the entity's texts.
+    most = F.col("entity_docs") * F.exp((1 - GENERALISE_FROM) * F.col("known")) + 1
+    repeated = entities.filter(F.col("contexts") >= LEAST_CONTEXTS).withColumn("known", known).withColumn("most", most)
+    hits = _stored(seen.join(repeated.select("entity", "known", "most"), "entity"), "sightings")
+    counts = _stored(texts.select(F.explode(_terms("text")).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs")).filter("term_docs > 1"), "terms")
+    marked = bloom.with_mark(texts, bloom.filter_words(hits.select(bloom.position("row_no").alias("position"))), bloom.position("row_no"))
+    words = marked.filter("maybe").select("row_no", F.explode(_terms("text")).alias("term")).join(counts, "term")
+    together = (
+        hits.join(words, "row_no").filter("term_docs <= most")
+        .groupBy("term", "entity", "term_docs", "known").agg(F.count_distinct("row_no").alias("both"), F.count_distinct("context").alias("contexts"))
+        .filter((F.col("both") > 1) & (F.col("contexts") >= LEAST_CONTEXTS))
+        .select("term", (1 - F.log(F.col("term_docs") / F.col("both")) / F.col("known")).alias("disclosure"))
     )
+    # Standing beside an entity more than once counts even within one text.
+    beside = (
+        hits.select("row_no", "entity", "known", "context", F.explode("near").alias("term")).groupBy("term", "entity", "known")
+        .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row_no").alias("both"))
+        .filter(F.col("contexts") >= LEAST_CONTEXTS)
+        .join(counts, "term", "left")
+        .select("term", (1 - F.log(F.coalesce("term_docs", "both") / F.col("both")) / F.col("known")).alias("disclosure"))
+    )
+    return together.unionByName(beside).filter(F.col("disclosure") >= GENERALISE_FROM).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -146,31 +165,32 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``terms`` holds (kind, start, end, value) like ``entities``; its kind is ``general`` for
     terms to generalise and ``removed`` for terms to remove, and its value is null.
     """
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    stored = fresh_location(spark, "entities")
     text = F.coalesce("text", F.lit(""))
-    (
-        with_entities(docs)
-        .withColumn("terms", F.flatten(F.transform("entities", lambda entity: _nearby_terms(text, entity))))
-        .select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "entities", "terms")
-        .write.parquet(stored)
+    found = _stored(
+        with_entities(docs.select("doc_id", "text"))
+        .withColumn("sightings", F.transform("entities", lambda entity: _sighting(text, entity)))
+        .select(F.monotonically_increasing_id().alias("row_no"), "doc_id", text.alias("text"), "entities", "sightings"),
+        "entities",
     )
-    found = spark.read.parquet(stored)
-    pairs_at = fresh_location(spark, "revealing-terms")
-    revealing_terms(docs, found).write.parquet(pairs_at)
-    kind = F.when(F.max("disclosure") >= REMOVE_FROM, "removed").otherwise("general")
-    terms = (
-        found.select("row_no", F.explode("terms").alias("t"))
-        .select("row_no", "t.*")
-        .join(spark.read.parquet(pairs_at), ["term", "entity"])
-        .groupBy("row_no", "start", "end").agg(kind.alias("kind"))
-        .groupBy("row_no")
-        .agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", F.lit(None).cast("string").alias("value")))).alias("revealing"))
+    revealing = _stored(revealing_terms(found), "revealing-terms")
+    forms = found.select("row_no", F.explode(_forms("text")).alias("form")).withColumn("term", F.xxhash64(F.lower("form")))
+    maybe = bloom.with_mark(forms, bloom.filter_words(revealing.select(bloom.position("term").alias("position"))), bloom.position("term")).filter("maybe")
+    kind = F.when(F.col("disclosure") >= REMOVE_FROM, "removed").otherwise("general")
+    kinds = _stored(
+        maybe.join(revealing, "term").groupBy("row_no").agg(F.map_from_entries(F.collect_list(F.struct("form", kind.alias("kind")))).alias("kinds")), "term-kinds"
     )
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")
-    return found.drop("terms").join(terms, "row_no", "left").select(
-        "row_no", "doc_id", "entities", F.coalesce("revealing", none).alias("terms")
+    marked = bloom.with_mark(found.drop("sightings"), bloom.filter_words(kinds.select(bloom.position("row_no").alias("position"))), bloom.position("row_no"))
+    # The terms of a text consist of letters only, so they can stand in a pattern as they are.
+    pattern = F.concat(F.lit(_TERM_START + "(?:"), F.array_join(F.map_keys("kinds"), "|"), F.lit(")" + _TERM_END))
+    spans = _positions(F.col("text"), F.col("pattern"), F.regexp_extract_all("text", F.col("pattern"), F.lit(0)), "term")
+    outside = F.filter(spans, lambda x: ~F.exists("entities", lambda e: (x["start"] < e["end"]) & (e["start"] < x["end"])))
+    terms = F.transform(
+        outside, lambda x: F.struct(F.col("kinds")[x["value"]].alias("kind"), x["start"].alias("start"), x["end"].alias("end"), F.lit(None).cast("string").alias("value"))
+    )
+    having = marked.filter("maybe").join(kinds, "row_no", "left").withColumn("pattern", pattern)
+    return marked.filter("not maybe").select("row_no", "doc_id", "entities", none.alias("terms")).unionByName(
+        having.select("row_no", "doc_id", "entities", F.coalesce(F.array_sort(terms), none).alias("terms"))
     )
 
 

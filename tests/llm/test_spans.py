@@ -57,6 +57,17 @@ def test_terms_that_give_a_person_away_are_taken_out(spark):
     assert clean == "first zorblax wrote from [email] about the first"
 
 
+def test_revealing_terms_are_found_in_copies_and_far_from_the_entity(spark):
+    """The name and the address are made up."""
+    far = " so it went on and on" * 8
+    told = ["Zorblax wrote from zo@mail.example on trains", f"boats are for zo@mail.example they say{far} zorblax"]
+    texts = told * 40 + ["nobody but Zorblax was there"] + [f"plain text {n} of the day" for n in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: {texts[r.doc_id][t.start : t.end] for t in r.terms} for r in privacy.find_personal_data(docs).collect()}
+    assert all("zorblax" in {term.lower() for term in found[i]} for i in range(81))
+    assert not any(found[i] for i in range(81, len(texts)))
+
+
 def test_secret_patterns_match_plain_search():
     text = TEXTS[-1]
     kinds = [(kind, text[start:end]) for start, kind, end in secrets.known_spans(text)]
