@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 from tavla.operators.normalize import ISO_DATETIME, Field
 from tavla.session import fresh_location
 
+# The catalog's name of the partition of rows without a value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _fits(value: Column, batch_type: str, stored_type: str) -> tuple[Column, Column]:
     """(cast value, fits) of a batch value written into a column of ``stored_type``."""
@@ -101,36 +105,61 @@ def append_to_table(spark: SparkSession, table: str, batch: DataFrame) -> DataFr
     return spark.table(table)
 
 
-def create_table(spark: SparkSession, table: str, schema: StructType) -> None:
+def create_table(spark: SparkSession, table: str, schema: StructType, column: str = "_load_id") -> None:
     """Create the staged table unless it exists; its files go to a new shared folder."""
     if not spark.catalog.tableExists(table):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         location = fresh_location(spark, table)
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (_load_id) LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({column}) LOCATION '{location}'")
+
+
+def _partition(column: str, value: str | None) -> str:
+    """A partition in SQL, by the value of the column that the table is partitioned by."""
+    text = "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"PARTITION ({column} = {text})"
 
 
-def replace_loads(spark: SparkSession, table: str, loads: DataFrame, batch: DataFrame | None = None) -> None:
+def stored_partitions(spark: SparkSession, table: str, column: str = "_load_id") -> set[str | None]:
+    """The partitions that the catalog lists for ``table``; no data is read."""
+    if [c.name for c in spark.catalog.listColumns(table) if c.isPartition] != [column]:
+        raise ValueError(f"{table} is not partitioned by {column}")
+    names = [unquote(row[0].partition("=")[2]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    return {None if name == NULL_PARTITION else name for name in names}
+
+
+def replace_loads(
+    spark: SparkSession, table: str, loads: DataFrame, batch: DataFrame | None = None, column: str = "_load_id"
+) -> None:
     """Make ``batch`` all that the table holds of ``loads`` (``load_id``), be it nothing.
 
-    The table gains the batch's new columns and keeps its types (see :func:`evolve`).
-    Other loads' files stay untouched. The rebalance hint groups each load's rows before
-    writing; adaptive execution splits large loads and merges small ones.
+    The table gains the batch's new columns and keeps its types (see :func:`evolve`). The
+    batch may be read from the table itself: its partitions are written to a new folder, and
+    only then does the catalog point to them and drop the loads that have no rows left. If
+    writing fails, the table is as before; if the catalog fails on the way, each load has
+    either all its old rows or all its new ones. Files are never changed, so readers that
+    have begun find what they began with. ``column`` is the column of the load ids, by which
+    the table is partitioned. The rebalance hint groups each load's rows before writing;
+    adaptive execution splits large loads and merges small ones.
     """
-    if "_load_id" not in [c.name for c in spark.catalog.listColumns(table) if c.isPartition]:
-        raise ValueError(f"{table} is not partitioned by _load_id")
-    ours = loads.select(F.col("load_id").alias("_load_id"))
-    gone = spark.table(table).select("_load_id").distinct().join(ours, "_load_id", "left_semi")
-    if batch is not None:
-        gone = gone.join(batch.select("_load_id"), "_load_id", "left_anti")
-    for row in gone.collect():
-        name = row["_load_id"].replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (_load_id = '{name}')")
+    stored = stored_partitions(spark, table, column)
+    written: dict[str | None, str] = {}
     if batch is not None:
         fitted, added = evolve(spark.table(table).schema, batch)
         add_columns(spark, table, added)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        columns = [F.col(f"`{c}`") for c in spark.table(table).columns]
-        fitted.select(*columns).hint("rebalance", "_load_id").write.insertInto(table, overwrite=True)
+        target = spark.table(table)
+        aside = fresh_location(spark, table)
+        fitted.select(*[F.col(f"`{c}`") for c in target.columns]).hint("rebalance", column).write.partitionBy(column).parquet(aside)
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+        found = spark.read.schema(target.schema).parquet(aside).select(column, folder).distinct().collect()
+        written = {name: unquote(location) for name, location in found}
+    gone = {row[0] for row in loads.select("load_id").distinct().collect()} & stored - set(written)
+    new = [f"{_partition(column, name)} LOCATION '{written[name]}'" for name in set(written) - stored]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
+    for name in set(written) & stored:
+        spark.sql(f"ALTER TABLE {table} {_partition(column, name)} SET LOCATION '{written[name]}'")
+    if gone:
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(_partition(column, name) for name in gone)}")
     spark.catalog.refreshTable(table)
 
 

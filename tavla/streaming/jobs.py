@@ -19,7 +19,7 @@ from tavla.operators.load import evolve, texts_as_stored
 from tavla.operators.normalize import (
     RAW_TABLE,
     departure_fields,
-    fields_of_loads,
+    fields_of,
     flatten_records,
     groups_with_collisions,
     nested_tables,
@@ -201,7 +201,7 @@ def _ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         kept = departures.join(clashing, request, "left_anti")
         if kept.isEmpty():
             return
-        fields = fields_of_loads(found.join(clashing, request, "left_anti"))
+        fields = fields_of(found.join(clashing, request, "left_anti"))
         known = departure_fields([])
         _write_fitted(
             spark, f"{root}/{RAW_TABLE}", flatten_records(kept, known),

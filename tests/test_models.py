@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -107,6 +108,38 @@ def test_change_rows_leaves_other_loads_files(spark, odd):
     assert after.exceptAll(expected).isEmpty() and expected.exceptAll(after).isEmpty()
 
 
+@pytest.fixture
+def by_load(spark):
+    """A table partitioned by load with a few made-up rows, some of load ids that folder names must escape."""
+    rows = [(f"r{n}", name, n % 3, "x") for n, name in enumerate(["10:00", "a'b\\c", "12", "012", "ö %3A", None] * 3)]
+    frame = spark.createDataFrame(rows, "_row_id string, _load_id string, _site_id bigint, state string")
+    table = f"by_load_{uuid.uuid4().hex[:8]}"
+    load.create_table(spark, table, frame.schema)
+    load.replace_loads(spark, table, frame.select(F.col("_load_id").alias("load_id")), frame)
+    return table, rows
+
+
+def rows_of(frame):
+    return Counter(tuple(r) for r in frame.select("_row_id", "_load_id", "_site_id", "state").collect())
+
+
+def test_rows_inserted_from_the_deleted_load_arrive(spark, by_load):
+    table, rows = by_load
+    assert rows_of(spark.table(table)) == Counter(rows)
+    moved = spark.table(table).filter("_load_id = '10:00'").withColumn("_load_id", F.lit("new"))
+    after = models.change_rows(spark, table, 1, 9, "10:00", moved)
+    expected = [(i, "new" if name == "10:00" else name, 9 if site == 1 and name != "10:00" else site, state) for i, name, site, state in rows]
+    assert rows_of(after) == Counter(expected)
+
+
+def test_failed_change_leaves_the_rows(spark, by_load):
+    table, rows = by_load
+    broken = spark.table(table).limit(1).withColumn("state", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        models.change_rows(spark, table, 1, 9, "12", broken)
+    assert rows_of(spark.table(table)) == Counter(rows)
+
+
 @pytest.mark.parametrize("cutoff", ["2026-03-01 00:00:00", "2026-03-10 00:00:00", "2026-03-20 12:00:00", "2026-04-01"])
 def test_incremental_merge_equals_rebuild(spark, sf001, cutoff):
     full = {tuple(r) for r in models.warehouse_table(spark, sf001).collect()}
