@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 SCALE = 256
 INDEX_ROWS = 1 << 14
 QUERY_ROWS = 1 << 10
+INDEX_SHARES = 16
 LEVEL_BITS = 6
 
 
@@ -147,7 +148,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have ``vec_id`` and ``embedding``; components x count as floor(256 * x). A
     row with a query's own id never matches it. Rows without an id, and vectors that are
     null, empty or hold a null or non-finite component, take no part; vectors of another
-    length than the query's are not compared with it.
+    length than the query's are not compared with it. A row that occurs several times is as
+    many queries, each with its own ranks, and as many candidates.
     """
     def usable(rows: DataFrame) -> DataFrame:
         bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -156,10 +158,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     queries = usable(queries)
     parts = max(1, math.ceil(queries.count() / QUERY_ROWS))
     asked = _packed_blocks(queries.repartition(parts), QUERY_ROWS).select(
-        F.spark_partition_id().alias("part"), "dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")
-    )
-    # Every index block is sent to each part of the queries: pairs of blocks, not of rows.
-    index = _packed_blocks(usable(vectors), INDEX_ROWS).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        F.spark_partition_id().alias("part"), "dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
+        F.monotonically_increasing_id().alias("query_block"),
+    ).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(INDEX_SHARES - 1))))
+    # Every index block is sent to each part of the queries: pairs of blocks, not of rows. The
+    # blocks are dealt to shares, so that no task reads the whole index.
+    index = _packed_blocks(usable(vectors), INDEX_ROWS).withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(INDEX_SHARES)).cast("int"))
+    index = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+
+    names = ["query_block", "query_row", "query_id", "vec_id", "score"]
 
     def search(batches):
         for batch in batches:
@@ -167,15 +174,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 dims = pair["dims"]
                 own = BitSlicedIndex(np.frombuffer(pair["ids"], np.int64), np.frombuffer(pair["vectors"], np.int64).reshape(-1, dims))
                 found = []
-                for query_id, query in zip(np.frombuffer(pair["query_ids"], np.int64).tolist(), np.frombuffer(pair["query_vectors"], np.int64).reshape(-1, dims)):
+                asked_ids = np.frombuffer(pair["query_ids"], np.int64).tolist()
+                for row, (query_id, query) in enumerate(zip(asked_ids, np.frombuffer(pair["query_vectors"], np.int64).reshape(-1, dims))):
                     ids, scores = own.top(query, query_id, k)
-                    found.append((np.full(len(ids), query_id), ids, scores))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*found)], names=["query_id", "vec_id", "score"])
+                    same = np.ones(len(ids), np.int64)
+                    found.append((same * pair["query_block"], same * row, same * query_id, ids, scores))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*found)], names=names)
 
-    best = index.join(asked, ["part", "dims"]).select("dims", "ids", "vectors", "query_ids", "query_vectors").mapInArrow(
-        search, "query_id long, vec_id long, score long"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    pairs = index.join(asked, ["part", "share", "dims"]).select("dims", "ids", "vectors", "query_ids", "query_vectors", "query_block")
+    best = pairs.mapInArrow(search, ", ".join(f"{name} long" for name in names))
+    rank = F.row_number().over(Window.partitionBy("query_block", "query_row").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -82,6 +82,16 @@ def test_page_text_has_what_stands_beside_the_longest_part(element):
     assert wrappers.main_text(pages[2], *found) == f"Title 2 {'long text 2 ' * 50}Closing 2"
 
 
+def test_page_text_does_not_hang_on_layout_classes():
+    """Made-up pages with layout words on the body, an id for each article, and asides in cells and paragraphs."""
+    page = """<body class="has-sidebar"><p>Hello</p><table><tr><td class="sidebar">Links<td><article id="post-{0}" class="no-footer">
+    <h1>Title {0}</h1><p class="advert">Buy this<p>Long text {0}. <p class="lead">And more.</p></article></td></tr></table><p>Bye</p></body>"""
+    pages = [page.format(i) for i in range(5)]
+    _, *found = wrappers.infer(pages)
+    assert [wrappers.main_text(own, *found) for own in pages] == [f"Title {i} Long text {i}. And more." for i in range(5)]
+    assert wrappers.main_text('<body class="has-sidebar"><p>Alone</p></body>', "") == "Alone"
+
+
 def test_search_equals_brute_force(spark):
     random = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in np.round(random.normal(0, 0.3, 12), 1)]) for i in range(1, 900)]
@@ -93,4 +103,6 @@ def test_search_equals_brute_force(spark):
         if query_id % 50 == 0:
             best = sorted((-int(query @ v), i) for i, v in usable if i != query_id)[:5]
             assert sorted((r["rank"], r.vec_id, r.score) for r in rows if r.query_id == query_id) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    twice = topk.nearest(table, table.filter("vec_id = 50").unionAll(table.filter("vec_id = 50")), 5)
+    assert sorted(twice.collect()) == sorted(2 * [r for r in rows if r.query_id == 50])
     assert topk.nearest(table.limit(0), table.limit(0), 5).count() == 0
