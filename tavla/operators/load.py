@@ -127,19 +127,21 @@ def stored_partitions(spark: SparkSession, table: str, column: str = "_load_id")
     return {None if name == NULL_PARTITION else name for name in names}
 
 
-def replace_loads(
-    spark: SparkSession, table: str, loads: DataFrame, batch: DataFrame | None = None, column: str = "_load_id"
+def replace_partitions(
+    spark: SparkSession, table: str, values: DataFrame, batch: DataFrame | None = None, column: str = "_load_id"
 ) -> None:
-    """Make ``batch`` all that the table holds of ``loads`` (``load_id``), be it nothing.
+    """Make ``batch`` all that the table holds of the partitions in ``values``, be it nothing.
+
+    The table is partitioned by ``column``, as a rule the load id, which is a string; the
+    first column of ``values`` lists the loads concerned.
 
     The table gains the batch's new columns and keeps its types (see :func:`evolve`). The
     batch may be read from the table itself: its partitions are written to a new folder, and
-    only then does the catalog point to them and drop the loads that have no rows left. If
-    writing fails, the table is as before; if the catalog fails on the way, each load has
-    either all its old rows or all its new ones. Files are never changed, so readers that
-    have begun find what they began with. ``column`` is the column of the load ids, by which
-    the table is partitioned. The rebalance hint groups each load's rows before writing;
-    adaptive execution splits large loads and merges small ones.
+    only then does the catalog point to them and drop those that have no rows left. If
+    writing fails, the table is as before; if the catalog fails on the way, each partition
+    has either all its old rows or all its new ones. Files are never changed, so readers that
+    have begun find what they began with. The rebalance hint groups each partition's rows
+    before writing; adaptive execution splits large ones and merges small ones.
     """
     stored = stored_partitions(spark, table, column)
     written: dict[str | None, str] = {}
@@ -152,7 +154,7 @@ def replace_loads(
         folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
         found = spark.read.schema(target.schema).parquet(aside).select(column, folder).distinct().collect()
         written = {name: unquote(location) for name, location in found}
-    gone = {row[0] for row in loads.select("load_id").distinct().collect()} & stored - set(written)
+    gone = {row[0] for row in values.select(values.columns[0]).distinct().collect()} & stored - set(written)
     new = [f"{_partition(column, name)} LOCATION '{written[name]}'" for name in set(written) - stored]
     if new:
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")

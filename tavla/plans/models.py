@@ -20,7 +20,7 @@ from tavla.operators.layers import (
     rewrite_table,
     update_rows,
 )
-from tavla.operators.load import replace_loads
+from tavla.operators.load import replace_partitions
 from tavla.operators.normalize import RAW_TABLE
 from tavla.operators.snapshots import COMPLETED, latest_of, of_completed_loads
 from tavla.plans.ingest import fresh_schema, ingest
@@ -330,7 +330,7 @@ def change_rows(
     named = spark.createDataFrame([(bad_load,)], "_load_id string").unionByName(insert_rows(current.limit(0), inserts).select("_load_id"))
     storage_root(spark)
     loads = renumbered.unionByName(named).distinct().withColumnRenamed("_load_id", "load_id").checkpoint(eager=True)
-    replace_loads(spark, table, loads, changed(current.join(loads, F.col("_load_id").eqNullSafe(F.col("load_id")), "left_semi")))
+    replace_partitions(spark, table, loads, changed(current.join(loads, F.col("_load_id").eqNullSafe(F.col("load_id")), "left_semi")))
     return spark.table(table)
 
 

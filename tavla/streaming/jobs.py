@@ -10,12 +10,14 @@ trigger.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavla.functions.timing import delay_seconds
-from tavla.operators.load import evolve, texts_as_stored
+from tavla.operators.load import create_table, evolve, replace_partitions, texts_as_stored
 from tavla.operators.normalize import (
     RAW_TABLE,
     departure_fields,
@@ -79,10 +81,10 @@ def run_available(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True once a sink folder holds readable Parquet output."""
+def _exists(spark: SparkSession, path: str, kind: str = "parquet") -> bool:
+    """True once a folder holds readable output, as a rule Parquet."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(kind).load(path).schema
     except AnalysisException:
         return False
     return True
@@ -281,76 +283,43 @@ SNAPSHOT_TABLE_COLUMNS = [
 ]
 
 
-def snapshot_delta(rows: DataFrame) -> DataFrame:
-    """Per (site, journey) of a micro-batch: its latest row, row count and last seen time."""
-    latest = F.max_by(
-        F.struct("line__id", "state", "scheduled", "expected", "_row_id"), F.struct(*SNAPSHOT_ORDER)
-    )
-    return rows.groupBy(
-        F.col("_site_id").alias("site_id"), F.col("journey__id").alias("journey_id")
-    ).agg(
-        latest.alias("_l"),
-        F.count(F.lit(1)).alias("snapshot_count"),
-        F.max("_ingested_at").alias("last_seen_at"),
-    ).select(
-        "site_id",
-        "journey_id",
-        F.col("_l.line__id").alias("line_id"),
-        F.col("_l.state").alias("state"),
-        F.col("_l.scheduled").alias("scheduled"),
-        F.col("_l.expected").alias("expected"),
-        "snapshot_count",
-        "last_seen_at",
-        F.col("_l._row_id").alias("latest_row_id"),
-    )
+SNAPSHOT_KEY = ["site_id", "journey_id"]
+SERVICE_DATE = "service_date"
 
 
-def upsert_snapshots(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Merge a batch delta into the stored table: newer rows win, counts add up."""
-    key = ["site_id", "journey_id"]
-    a, b = stored.alias("a"), delta.alias("b")
-    joined = a.join(b, [F.col(f"a.{k}") == F.col(f"b.{k}") for k in key], "full_outer")
-    b_newer = F.col("a.site_id").isNull() | (
-        F.col("b.site_id").isNotNull()
-        & (
-            F.struct(F.col("b.last_seen_at"), F.col("b.latest_row_id"))
-            > F.struct(F.col("a.last_seen_at"), F.col("a.latest_row_id"))
-        )
-    )
-
-    def pick(c: str):
-        return F.when(b_newer, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c)
+def snapshot_delta(rows: DataFrame) -> DataFrame:
+    """Per departure and load: the latest of ``rows``, their number, and when last seen.
 
-    return joined.select(
-        *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in key],
-        *[pick(c) for c in ["line_id", "state", "scheduled", "expected"]],
-        (F.coalesce("a.snapshot_count", F.lit(0)) + F.coalesce("b.snapshot_count", F.lit(0))).alias("snapshot_count"),
-        F.greatest("a.last_seen_at", "b.last_seen_at").alias("last_seen_at"),
-        pick("latest_row_id"),
+    ``waiting_for`` names the load, as its rows count only once it has completed.
+    """
+    latest = F.max_by(F.struct("line__id", "state", "scheduled", "expected", "_row_id"), F.struct(*SNAPSHOT_ORDER))
+    found = rows.groupBy(
+        F.col("_site_id").alias("site_id"), F.col("journey__id").alias("journey_id"), F.col("_load_id").alias("waiting_for")
+    ).agg(latest.alias("_l"), F.count(F.lit(1)).alias("snapshot_count"), F.max("_ingested_at").alias("last_seen_at"))
+    return found.select(
+        *SNAPSHOT_KEY, "waiting_for", F.col("_l.line__id").alias("line_id"), "_l.state", "_l.scheduled", "_l.expected",
+        "snapshot_count", "last_seen_at", F.col("_l._row_id").alias("latest_row_id"),
+        F.coalesce(F.date_format("_l.scheduled", "yyyy-MM-dd"), F.lit("unknown")).alias(SERVICE_DATE),
     )
 
 
-BUCKETS = 64
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("site_id", "journey_id"), F.lit(BUCKETS)).cast("int")
+def merge_snapshots(parts: DataFrame, done: DataFrame, by: list[str]) -> DataFrame:
+    """Merge snapshots by key: newer rows win and counts add up.
 
-
-def _current_buckets(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The version holding each bucket: the latest committed batch that rewrote it."""
-    if not _exists(spark, f"{root}/commits"):
-        return None
-    commits = spark.read.parquet(f"{root}/commits")
-    if before is not None:
-        commits = commits.filter(F.col("batch_id") < before)
-    return commits.groupBy("bucket").agg(F.max("batch_id").alias("v"))
-
-
-def _stored_rows(spark: SparkSession, root: str, current: DataFrame) -> DataFrame:
-    """Rows of the stored table: each bucket read from the version that holds it."""
-    versions = spark.read.parquet(f"{root}/versions")
-    return versions.join(current, ["v", "bucket"], "left_semi").drop("v")
+    Those that wait for a load in ``done`` (``_load_id``) wait no longer; others stay apart.
+    """
+    completed = done.select(F.col("_load_id").alias("waiting_for"), F.lit(True).alias("_done"))
+    payload = F.struct("line_id", "state", "scheduled", "expected", "latest_row_id")
+    return (
+        parts.join(completed, "waiting_for", "left")
+        .groupBy(*by, F.when(F.col("_done").isNull(), F.col("waiting_for")).alias("waiting_for"))
+        .agg(
+            F.max_by(payload, F.struct("last_seen_at", "latest_row_id")).alias("_l"),
+            F.sum("snapshot_count").alias("snapshot_count"),
+            F.max("last_seen_at").alias("last_seen_at"),
+        )
+        .select(*by, "waiting_for", "_l.*", "snapshot_count", "last_seen_at")
+    )
 
 
 def _completed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,53 +328,23 @@ def _completed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select(F.col("load_id").alias("_load_id")).distinct()
 
 
-def _released_rows(spark: SparkSession, root: str, done: DataFrame, before: int | None = None) -> DataFrame | None:
-    """Rows set aside by earlier batches whose load has completed since and that no batch has merged."""
-    if not _exists(spark, f"{root}/waiting"):
-        return None
-    waiting = spark.read.parquet(f"{root}/waiting")
-    merged = spark.read.parquet(f"{root}/released")
-    if before is not None:
-        waiting, merged = waiting.filter(F.col(BATCH) < before), merged.filter(F.col(BATCH) < before)
-    return waiting.drop(BATCH).join(done, "_load_id", "left_semi").join(merged, "_load_id", "left_anti")
+def _upsert_batch(batch: DataFrame, batch_id: int, table: str, data_dir: str) -> None:
+    """Merge one micro-batch into the table, replacing only the service dates it touches.
 
-
-def _take_completed(batch: DataFrame, batch_id: int, root: str, data_dir: str) -> None:
-    """Merge the rows of completed loads and keep the others until their load is logged."""
-    spark = batch.sparkSession
-    done = _completed_loads(spark, data_dir).checkpoint(eager=True)
-    rows = batch.join(done, "_load_id", "left_semi")
-    released = _released_rows(spark, root, done, before=batch_id)
-    loads = done.limit(0) if released is None else released.select("_load_id").distinct()
-    _upsert_batch(rows if released is None else rows.unionByName(released), batch_id, root)
-    # A folder per batch, also for no rows, so that a repeated try replaces its own.
-    for name, part in (("released", loads), ("waiting", batch.join(done, "_load_id", "left_anti"))):
-        part.write.mode("overwrite").parquet(f"{root}/{name}/{BATCH}={batch_id}")
-
-
-def _upsert_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one micro-batch into the stored table, rewriting only the buckets it touches.
-
-    The table is hash-bucketed by key. A batch reads the touched buckets from the
-    versions committed before it, merges its delta in, writes them as version
-    ``batch_id`` and then commits the rewritten buckets. A replay rewrites the same
-    version from the same inputs, so it is idempotent.
+    Each row tells which batch last wrote its date, so a repeated try adds nothing to dates
+    that an earlier try had already replaced.
     """
     spark = batch.sparkSession
-    delta = snapshot_delta(batch).withColumn("bucket", _bucket()).checkpoint(eager=True)
-    if delta.isEmpty():
+    storage_root(spark)
+    delta = snapshot_delta(batch).checkpoint(eager=True)
+    dates = [row[0] for row in delta.select(SERVICE_DATE).distinct().collect()]
+    if not dates:
         return
-    touched = delta.select("bucket").distinct()
-    current = _current_buckets(spark, root, before=batch_id)
-    if current is None:
-        merged = delta
-    else:
-        previous = _stored_rows(spark, root, current.join(touched, "bucket", "left_semi"))
-        merged = upsert_snapshots(previous.drop("bucket"), delta.drop("bucket")).withColumn("bucket", _bucket())
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/versions/v={batch_id}")
-    touched.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-        f"{root}/commits/b={batch_id}"
-    )
+    stored = spark.table(table).filter(F.col(SERVICE_DATE).isin(dates))
+    merged = stored.filter(F.col(BATCH) >= batch_id).select(SERVICE_DATE).distinct()
+    parts = stored.drop(BATCH).unionByName(delta.join(merged, SERVICE_DATE, "left_anti"))
+    after = merge_snapshots(parts, _completed_loads(spark, data_dir), [SERVICE_DATE, *SNAPSHOT_KEY])
+    replace_partitions(spark, table, delta.select(SERVICE_DATE), after.withColumn(BATCH, F.lit(batch_id).cast("bigint")), SERVICE_DATE)
 
 
 def stream_latest_upsert(
@@ -417,30 +356,25 @@ def stream_latest_upsert(
 ) -> DataFrame:
     """Keep the latest snapshot per (site, journey) current from streamed staged rows.
 
-    Rows of loads not logged as completed wait until they are: every micro-batch reads the
-    load log anew, and so does the returned table, so a load logged late still counts.
-    Each ``_row_id`` passes once (stream state). Every micro-batch is
-    merged by key into the stored table, rewriting only the hash buckets it touches
-    (see :func:`_upsert_batch`), so a replayed batch rebuilds the same version and a
-    late row never replaces a newer one.
+    The snapshots are a catalog table partitioned by service date and named after the folder
+    ``root``, which keeps the stream's checkpoint. Each ``_row_id`` passes once (stream
+    state). Rows of loads not logged as completed wait in the table, apart from the others,
+    until they are: every micro-batch reads the load log anew, and so does the returned
+    table, so a load logged late still counts. A late row never replaces a newer one.
     """
     _prepare(spark)
     root = root or fresh_location(spark, "stream-upsert")
     source = staged if staged is not None else table_stream(spark, data_dir, "departure_rows", files_per_trigger)
     columns = ["_load_id", "_row_id", "_site_id", "_ingested_at", "journey__id", "line__id", "state", "scheduled", "expected"]
-    rows = source.filter(F.col("journey__id").isNotNull()).select(*columns).dropDuplicates(["_row_id"])
-    writer = rows.writeStream.foreachBatch(lambda df, batch_id: _take_completed(df, batch_id, root, data_dir))
+    rows = source.filter("journey__id is not null and _load_id is not null").select(*columns).dropDuplicates(["_row_id"])
+    table = "default.latest_snapshots_" + re.sub(r"\W", "_", root.rstrip("/").rpartition("/")[2])
+    empty = snapshot_delta(spark.createDataFrame([], rows.schema)).withColumn(BATCH, F.lit(0).cast("bigint"))
+    if not spark.catalog.tableExists(table) and _exists(spark, f"{root}/checkpoint/commits", "text"):
+        raise ValueError(f"{table} is gone from the catalog, though {root} has merged rows into it")
+    create_table(spark, table, empty.schema, SERVICE_DATE)
+    writer = rows.writeStream.foreachBatch(lambda df, batch_id: _upsert_batch(df, batch_id, table, data_dir))
     run_available(writer, f"{root}/checkpoint")
-    current = _current_buckets(spark, root)
-    late = _released_rows(spark, root, _completed_loads(spark, data_dir))
-    delta = None if late is None else snapshot_delta(late)
-    if current is not None:
-        stored = _stored_rows(spark, root, current).drop("bucket")
-        table = stored if delta is None else upsert_snapshots(stored, delta)
-    elif delta is not None:
-        table = delta
-    else:
-        return spark.createDataFrame([], ", ".join(
-            ["site_id bigint", "journey_id bigint", "line_id bigint", "state string", "scheduled timestamp",
-             "expected timestamp", "delay_seconds bigint", "snapshot_count bigint", "last_seen_at timestamp"]))
-    return table.withColumn("delay_seconds", delay_seconds()).select(*SNAPSHOT_TABLE_COLUMNS)
+    spark.catalog.refreshTable(table)
+    # A departure planned anew for another day has a row on both dates.
+    latest = merge_snapshots(spark.table(table), _completed_loads(spark, data_dir), SNAPSHOT_KEY).filter("waiting_for is null")
+    return latest.withColumn("delay_seconds", delay_seconds()).select(*SNAPSHOT_TABLE_COLUMNS)

@@ -94,7 +94,7 @@ def test_change_rows_leaves_other_loads_files(spark, odd):
     loads = landed.select(F.col("_load_id").alias("load_id")).distinct()
     table = f"changed_rows_{uuid.uuid4().hex[:8]}"
     load.create_table(spark, table, landed.schema)
-    load.replace_loads(spark, table, loads, landed)
+    load.replace_partitions(spark, table, loads, landed)
     files = set(spark.table(table).inputFiles())
     bad = loads.orderBy("load_id").first()[0]
     site = landed.filter(F.col("_load_id") != bad).first()["_site_id"]
@@ -115,7 +115,7 @@ def by_load(spark):
     frame = spark.createDataFrame(rows, "_row_id string, _load_id string, _site_id bigint, state string")
     table = f"by_load_{uuid.uuid4().hex[:8]}"
     load.create_table(spark, table, frame.schema)
-    load.replace_loads(spark, table, frame.select(F.col("_load_id").alias("load_id")), frame)
+    load.replace_partitions(spark, table, frame.select(F.col("_load_id").alias("load_id")), frame)
     return table, rows
 
 

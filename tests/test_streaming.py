@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import functions as F
 
 from helpers import same_rows, spark_rows
 
 from tavla.operators import records as responses
+from tavla.operators.load import create_table
 from tavla.plans import delays
 from tavla.session import fresh_location, read_table
 from tavla.streaming import jobs
@@ -117,6 +120,26 @@ def test_latest_upsert_over_many_batches(spark, odd):
     assert ok, diff
 
 
+def test_upsert_replaces_only_the_dates_it_touches(spark, odd):
+    """A batch of one service date leaves the files of the others; a repeated try changes nothing."""
+    rows = read_table(spark, odd, "departure_rows").filter("scheduled is not null and journey__id is not null").dropDuplicates(["_row_id"])
+    table = f"default.upsert_{uuid.uuid4().hex[:8]}"
+    empty = jobs.snapshot_delta(rows.limit(0)).withColumn(jobs.BATCH, F.lit(0).cast("bigint"))
+    create_table(spark, table, empty.schema, jobs.SERVICE_DATE)
+    jobs._upsert_batch(rows, 0, table, odd)
+    files, before = set(spark.table(table).inputFiles()), spark_rows(spark.table(table).drop(jobs.BATCH))
+    date = spark.table(table).agg(F.min(jobs.SERVICE_DATE)).first()[0]
+    for batch_id in (0, 1, 1):
+        jobs._upsert_batch(rows.filter(F.to_date("scheduled") == date), batch_id, table, odd)
+        after = spark.table(table)
+        assert all(f"service_date={date}" in name for name in files ^ set(after.inputFiles()))
+        if batch_id == 0:
+            assert same_rows(spark_rows(after.drop(jobs.BATCH)), before)[0]
+    counts = after.groupBy((F.col(jobs.SERVICE_DATE) == date).alias("touched")).agg(F.sum("snapshot_count")).collect()
+    plain = rows.groupBy((F.to_date("scheduled") == date).alias("touched")).count().collect()
+    assert {t: n for t, n in counts} == {t: n * (2 if t else 1) for t, n in plain}
+
+
 def test_loads_logged_late_still_count(spark, odd, tmp_path):
     """Rows landed before their load is logged appear once it is, with or without new rows."""
     log, rows = read_table(spark, odd, "load_runs"), read_table(spark, odd, "departure_rows")
