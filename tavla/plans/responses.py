@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tavla.operators.records import response_summary
 from tavla.session import configure, fresh_location, read_table
-from tavla.sources.fetch import DEFAULT_TIMEOUT, fetch, http_get, open_session
+from tavla.sources.fetch import DEFAULT_TIMEOUT, Connections, fetch, http_get
 from tavla.sources.landed import OUTCOME_CLIENT, OUTCOME_SERVER, OUTCOME_TRANSPORT, RESPONSE_KEY
 from tavla.sources.requests import DEFAULT_URL_TEMPLATE, build_requests
 from tavla.sources.status import classify_status
@@ -50,7 +50,7 @@ def keyed_fetch(
     spark: SparkSession,
     data_dir: str,
     transport=http_get,
-    session_factory=open_session,
+    session_factory=Connections,
     timeout: float = DEFAULT_TIMEOUT,
     url_template: str = DEFAULT_URL_TEMPLATE,
     landing: str | None = None,

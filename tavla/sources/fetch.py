@@ -1,8 +1,8 @@
 """Keyed HTTP fetch: one GET per request, run in parallel by Spark tasks.
 
 Requests are spread over ``parallelism`` tasks, which also caps the number of
-concurrent calls against the API. Each task fetches its requests one after another with
-a fixed timeout and no retry, and hands bodies on in small groups. Responses are landed
+concurrent calls against the API. Each task fetches its requests one after another over one
+connection per host, with a fixed timeout and no retry, and hands bodies on in small groups. Responses are landed
 to Parquet once and only the landed copy is read afterwards, because a Python source
 would otherwise run again on every action (and a GET is not repeatable).
 """
@@ -12,7 +12,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from urllib.parse import urljoin, urlsplit
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -35,22 +36,59 @@ RESPONSE_SCHEMA = (
 Transport = Callable[[object, str, float], tuple[int, str]]
 
 
-def open_session() -> object:
-    """A urllib opener for the requests of one task; it opens a connection per request."""
-    import urllib.request
+MOST_REDIRECTS = 10
 
-    return urllib.request.build_opener()
 
+class Connections:
+    """The connections of one task: one per host, kept open for the requests that follow.
 
-def http_get(session, url: str, timeout: float) -> tuple[int, str]:
-    """GET ``url``; an HTTP error status is a response, a network failure raises."""
-    import urllib.error
+    Hosts are contacted directly; where a proxy is needed, pass a transport of your own.
+    """
 
-    try:
-        with session.open(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
+    def __init__(self, secure: Callable = HTTPSConnection, plain: Callable = HTTPConnection):
+        self.kinds = {"https": secure, "http": plain}
+        self.open: dict[tuple[str, str], HTTPConnection] = {}
+
+    def _ask(self, url: str, timeout: float) -> tuple[int, str | None, bytes]:
+        """Status, redirect target and body of one GET."""
+        parts = urlsplit(url)
+        host = (parts.scheme, parts.netloc)
+        target = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
+        kept = host in self.open
+        connection = self.open.pop(host) if kept else self.kinds[parts.scheme](parts.netloc, timeout=timeout)
+        try:
+            connection.request("GET", target, headers={"Accept": "application/json"})
+            response = connection.getresponse()
+            status, location, body = response.status, response.getheader("Location"), response.read()
+        except (ConnectionError, HTTPException):
+            connection.close()
+            if kept:  # the host may have closed it since the last request
+                return self._ask(url, timeout)
+            raise
+        except OSError:
+            connection.close()
+            raise
+        self.open[host] = connection
+        return status, location, body
+
+    def get(self, url: str, timeout: float) -> tuple[int, str]:
+        """Status and text of ``url``, after following its redirects."""
+        for _ in range(MOST_REDIRECTS):
+            status, location, body = self._ask(url, timeout)
+            if status not in (301, 302, 303, 307, 308) or not location:
+                return status, body.decode("utf-8", errors="replace")
+            url = urljoin(url, location)
+        raise HTTPException(f"more than {MOST_REDIRECTS} redirects")
+
+    def close(self) -> None:
+        for connection in self.open.values():
+            connection.close()
+        self.open.clear()
+
+
+def http_get(session: Connections, url: str, timeout: float) -> tuple[int, str]:
+    """GET ``url``; an HTTP error status is a response, a network failure raises."""
+    return session.get(url, timeout)
 
 
 def _fetch_partition(
@@ -58,28 +96,32 @@ def _fetch_partition(
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         session = session_factory()
-        groups = (batch[at : at + BODIES_AT_ONCE] for batch in batches for at in range(0, len(batch), BODIES_AT_ONCE))
-        for batch in groups:
-            statuses, bodies, stamps = [], [], []
-            for url in batch["url"]:
-                stamp = datetime.now(timezone.utc)
-                try:
-                    status, body = transport(session, url, timeout)
-                except (OSError, HTTPException):
-                    status, body = None, None
-                statuses.append(status)
-                bodies.append(body)
-                stamps.append(stamp)
-            yield pd.DataFrame(
-                {
-                    "request_idx": batch["request_idx"],
-                    "load_id": batch["load_id"],
-                    "site_id": batch["site_id"],
-                    "status": pd.array(statuses, dtype="Int32"),
-                    "body": bodies,
-                    "fetched_at": pd.to_datetime(stamps, utc=True),
-                }
-            )
+        try:
+            groups = (batch[at : at + BODIES_AT_ONCE] for batch in batches for at in range(0, len(batch), BODIES_AT_ONCE))
+            for batch in groups:
+                statuses, bodies, stamps = [], [], []
+                for url in batch["url"]:
+                    stamp = datetime.now(timezone.utc)
+                    try:
+                        status, body = transport(session, url, timeout)
+                    except (OSError, HTTPException):
+                        status, body = None, None
+                    statuses.append(status)
+                    bodies.append(body)
+                    stamps.append(stamp)
+                yield pd.DataFrame(
+                    {
+                        "request_idx": batch["request_idx"],
+                        "load_id": batch["load_id"],
+                        "site_id": batch["site_id"],
+                        "status": pd.array(statuses, dtype="Int32"),
+                        "body": bodies,
+                        "fetched_at": pd.to_datetime(stamps, utc=True),
+                    }
+                )
+        finally:
+            if hasattr(session, "close"):
+                session.close()
 
     return run
 
@@ -88,7 +130,7 @@ def fetch(
     requests: DataFrame,
     landing: str,
     transport: Transport = http_get,
-    session_factory: Callable[[], object] = open_session,
+    session_factory: Callable[[], object] = Connections,
     timeout: float = DEFAULT_TIMEOUT,
     parallelism: int | None = None,
 ) -> DataFrame:

@@ -10,14 +10,16 @@ trigger.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tavla.functions.timing import delay_seconds
-from tavla.operators.load import create_table, evolve, replace_partitions, texts_as_stored
+from tavla.operators.load import add_columns, create_table, evolve, replace_partitions, texts_as_stored
 from tavla.operators.normalize import (
     RAW_TABLE,
     departure_fields,
@@ -172,12 +174,32 @@ def quarantine_reason(assessed: DataFrame) -> F.Column:
     return F.when(F.col("status") == 200, F.col("verdict")).otherwise(F.col("outcome"))
 
 
+def _batch_table(spark: SparkSession, path: str, known: StructType) -> str:
+    """The catalog table over the micro-batches in ``path``, which keeps their schema.
+
+    It begins with the columns ``known``. Only where a new session's catalog has lost the
+    table is the schema read from the files again, once.
+    """
+    name = path.rpartition("/")[2]
+    table = f"default.{name}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    if not spark.catalog.tableExists(table):
+        if _exists(spark, path):
+            known = spark.read.option("mergeSchema", "true").parquet(path).drop(BATCH).schema
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in known.fields)
+        spark.sql(f"CREATE TABLE {table} ({columns}, {BATCH} bigint) USING parquet PARTITIONED BY ({BATCH}) LOCATION '{path}'")
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+    return table
+
+
 def _write_fitted(spark: SparkSession, path: str, known: DataFrame, build, batch_id: int) -> None:
     """Write the batch that ``build`` makes for the stored schema (at first: of ``known``)."""
-    stored = known.schema
-    if _exists(spark, path):
-        stored = spark.read.option("mergeSchema", "true").parquet(path).drop(BATCH).schema
-    write_batch(evolve(stored, build(stored))[0], path, batch_id)
+    table = _batch_table(spark, path, known.schema)
+    stored = spark.table(table).drop(BATCH).schema
+    fitted, added = evolve(stored, build(stored))
+    add_columns(spark, table, added)
+    write_batch(fitted, path, batch_id)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({BATCH} = {batch_id})")
+    spark.catalog.refreshTable(table)
 
 
 def _ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
@@ -261,9 +283,9 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     )
     if _exists(spark, f"{root}/departures_raw"):
         raw = (
-            spark.read.option("mergeSchema", "true")
+            spark.read.schema("_load_id string")
             .parquet(f"{root}/departures_raw")
-            .groupBy(F.col("_load_id").cast("string").alias("load_id"))
+            .groupBy(F.col("_load_id").alias("load_id"))
             .agg(F.count(F.lit(1)).alias("raw_rows"))
         )
         per_load = per_load.join(raw, "load_id", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tavla.plans import responses
 from tavla.session import fresh_location
-from tavla.sources.fetch import fetch
+from tavla.sources.fetch import Connections, fetch, http_get
 from tavla.sources.requests import build_requests
 
 # The transport runs inside tasks, so this module travels with it by value.
@@ -51,3 +51,45 @@ def test_status_check_quarantines_rejected(spark, odd):
     rejected = spark.read.parquet(target)
     assert rejected.count() == classified.filter(~F.col("accepted")).count()
     assert rejected.filter(F.col("outcome") == "ok").count() == 0
+
+
+class MadeUpConnection:
+    """Answers made up for the test; counts what is opened and closes itself after two requests."""
+
+    opened: list[str] = []
+
+    def __init__(self, host, timeout):
+        self.opened.append(host)
+        self.asked = 0
+
+    def request(self, method, target, headers):
+        self.asked += 1
+        if self.asked > 2:
+            raise ConnectionResetError
+        self.target = target
+
+    def getresponse(self):
+        return self
+
+    status = property(lambda self: 302 if self.target == "/moved" else 200)
+
+    def getheader(self, name):
+        return "/board?x=1"
+
+    def read(self):
+        return self.target.encode()
+
+    def close(self):
+        pass
+
+
+def test_requests_share_one_connection_per_host():
+    MadeUpConnection.opened.clear()
+    session = Connections(secure=MadeUpConnection)
+    assert http_get(session, "https://a.invalid/1", 1) == (200, "/1")
+    assert http_get(session, "https://b.invalid/moved", 1) == (200, "/board?x=1")
+    assert http_get(session, "https://a.invalid/2", 1) == (200, "/2")
+    assert MadeUpConnection.opened == ["a.invalid", "b.invalid"]
+    # A connection that the host has closed is opened anew.
+    assert http_get(session, "https://a.invalid/3", 1) == (200, "/3")
+    assert MadeUpConnection.opened == ["a.invalid", "b.invalid", "a.invalid"]
