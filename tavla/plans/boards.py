@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tavla.functions.timing import whole_seconds_between
 from tavla.operators.layers import ensure_layers, materialize
 from tavla.operators.records import response_summary
-from tavla.operators.snapshots import of_completed_loads
+from tavla.operators.snapshots import is_cancelled, latest_of, of_completed_loads
 from tavla.plans.sites import clean_site_names
 from tavla.session import configure, read_table, storage_root
 
@@ -19,6 +19,39 @@ EARTH_RADIUS_KM = 6371.0088
 FIRST_REACH_KM = 1.0
 
 
+def ghost_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures that vanish from a site's board before they are due without being cancelled.
+
+    A departure is a ghost if the site had a board after its last snapshot and before it was
+    due. Board times are met hour by hour, so a busy site's departures spread over its hours.
+    """
+    configure(spark)
+    rows = of_completed_loads(read_table(spark, data_dir, "departure_rows"), read_table(spark, data_dir, "load_runs"))
+    hour = lambda time: F.floor(F.unix_micros(time) / 3_600_000_000)
+    boards = rows.groupBy("_site_id", hour(F.col("_ingested_at")).alias("hour")).agg(F.sort_array(F.collect_set("_ingested_at")).alias("times"))
+    last = boards.groupBy("_site_id").agg(F.max(F.element_at("times", -1)).alias("last_board_at"))
+    due = (
+        latest_of(rows, ["line__id", "destination", "state", "scheduled", "expected"])
+        .filter(~is_cancelled())
+        .withColumn("due_at", F.coalesce("expected", "scheduled"))
+        .join(last, "_site_id")
+        .withColumn("until", F.least("due_at", "last_board_at"))
+        .filter(F.col("until") > F.col("_ingested_at"))
+    )
+    missing = F.filter("times", lambda time: (time > F.col("_ingested_at")) & (time < F.col("due_at")))
+    return (
+        due.withColumn("hour", F.explode(F.sequence(hour(F.col("_ingested_at")), hour(F.col("until")))))
+        .join(boards, ["_site_id", "hour"])
+        .withColumn("missing", missing)
+        .filter(F.size("missing") > 0)
+        .groupBy(
+            F.col("_site_id").alias("site_id"), F.col("journey__id").alias("journey_id"), F.col("line__id").alias("line_id"),
+            "destination", "due_at", F.col("_ingested_at").alias("last_seen_at"),
+        )
+        .agg(F.min(F.element_at("missing", 1)).alias("missing_since"), F.sum(F.size("missing")).alias("boards_without"))
+    )
+
+
 def current_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart table ``mart.current_boards``: each site's newest board in order of departure.
 
@@ -173,3 +206,21 @@ QUALIFY row_number() OVER (PARTITION BY a.site_id ORDER BY
   + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(a.longitude - b.longitude) / 2), 2),
   b.site_id) <= 5
 """
+
+GHOST_DEPARTURES_SQL = """
+WITH completed AS (
+  SELECT DISTINCT r.* FROM departure_rows r
+  WHERE r._load_id IN (SELECT load_id FROM load_runs WHERE status = 'completed')
+),
+latest AS (
+  SELECT *, coalesce(expected, scheduled) AS due_at FROM completed WHERE journey__id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY _site_id, journey__id ORDER BY _ingested_at DESC, _row_id DESC) = 1
+),
+boards AS (SELECT DISTINCT _site_id, _ingested_at AS board_at FROM completed)
+SELECT l._site_id AS site_id, l.journey__id AS journey_id, any_value(l.line__id) AS line_id,
+       any_value(l.destination) AS destination, any_value(l.due_at) AS due_at, any_value(l._ingested_at) AS last_seen_at,
+       min(b.board_at) AS missing_since, count(*) AS boards_without
+FROM latest l JOIN boards b ON b._site_id = l._site_id AND b.board_at > l._ingested_at AND b.board_at < l.due_at
+WHERE l.state IS DISTINCT FROM 'CANCELLED'
+GROUP BY 1, 2
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavla.functions.text import squash
-from tavla.operators.snapshots import completed_rows
+from tavla.functions.timing import seconds_between
+from tavla.operators.snapshots import PAIR, completed_rows, latest_of, of_completed_loads
 from tavla.session import configure, read_table
 
 
@@ -106,6 +107,36 @@ def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def disruption_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line, how late departures with a disruption notice run beside comparable ones without.
+
+    Comparable are undisrupted departures of the same line in the same hour of the day. A
+    notice on any snapshot of a departure makes it disrupted.
+    """
+    configure(spark)
+    rows = of_completed_loads(read_table(spark, data_dir, "departure_rows"), read_table(spark, data_dir, "load_runs"))
+    noticed = read_table(spark, data_dir, "departure_deviations").select(F.col("_parent_id").alias("_row_id"))
+    disrupted = rows.join(noticed, "_row_id", "left_semi").select(*PAIR).distinct().withColumn("disrupted", F.lit(True))
+    departures = (
+        latest_of(rows, ["line__id", "scheduled", "expected"])
+        .filter("line__id IS NOT NULL AND scheduled IS NOT NULL AND expected IS NOT NULL")
+        .join(disrupted, PAIR, "left")
+        .groupBy(F.col("line__id").alias("line_id"), F.hour("scheduled").alias("hour"))
+    )
+    delay = seconds_between(F.col("expected"), F.col("scheduled"))
+    # Sums per line and hour hold all that the means need.
+    hours = departures.agg(
+        F.count("disrupted").alias("disrupted"),
+        F.sum(F.when(F.col("disrupted"), delay)).alias("late"),
+        F.avg(F.when(F.col("disrupted").isNull(), delay)).alias("usual"),
+    ).filter("disrupted > 0 AND usual IS NOT NULL")
+    return hours.groupBy("line_id").agg(
+        F.sum("disrupted").alias("disrupted"),
+        (F.sum("late") / F.sum("disrupted")).alias("mean_delay_seconds"),
+        (F.sum(F.col("usual") * F.col("disrupted")) / F.sum("disrupted")).alias("usual_delay_seconds"),
+    )
+
+
 # Reference SQL (DuckDB) for the reports above.
 DEVIATIONS_WITH_PARENTS_CTE = """
 completed AS (
@@ -158,3 +189,26 @@ SELECT line_id, message, min(seen_at) AS started_at, max(seen_at) AS ended_at, c
        count(DISTINCT journey__id) AS journeys, count(DISTINCT _site_id) AS sites, max(level) AS max_level
 FROM numbered GROUP BY line_id, message, episode
 """
+
+DISRUPTION_DELAYS_SQL = """
+WITH completed AS (
+  SELECT DISTINCT r.* FROM departure_rows r
+  WHERE r._load_id IN (SELECT load_id FROM load_runs WHERE status = 'completed') AND r.journey__id IS NOT NULL
+),
+latest AS (
+  SELECT * FROM completed
+  QUALIFY row_number() OVER (PARTITION BY _site_id, journey__id ORDER BY _ingested_at DESC, _row_id DESC) = 1
+),
+noticed AS (
+  SELECT DISTINCT _site_id, journey__id FROM completed WHERE _row_id IN (SELECT _parent_id FROM departure_deviations)
+),
+departures AS (
+  SELECT l.line__id AS line_id, date_part('hour', l.scheduled) AS hour, n.journey__id IS NOT NULL AS disrupted,
+         (epoch_us(l.expected) - epoch_us(l.scheduled)) / 1000000.0 AS delay
+  FROM latest l LEFT JOIN noticed n USING (_site_id, journey__id)
+  WHERE l.line__id IS NOT NULL AND l.scheduled IS NOT NULL AND l.expected IS NOT NULL
+),
+usual AS (SELECT line_id, hour, avg(delay) AS usual FROM departures WHERE NOT disrupted GROUP BY 1, 2)
+SELECT line_id, count(*) AS disrupted, avg(delay) AS mean_delay_seconds, avg(usual) AS usual_delay_seconds
+FROM departures JOIN usual USING (line_id, hour) WHERE disrupted GROUP BY line_id
+"""

@@ -183,11 +183,13 @@ def _batch_table(spark: SparkSession, path: str, known: StructType) -> str:
     name = path.rpartition("/")[2]
     table = f"default.{name}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
     if not spark.catalog.tableExists(table):
-        if _exists(spark, path):
+        written = _exists(spark, path)
+        if written:
             known = spark.read.option("mergeSchema", "true").parquet(path).drop(BATCH).schema
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in known.fields)
         spark.sql(f"CREATE TABLE {table} ({columns}, {BATCH} bigint) USING parquet PARTITIONED BY ({BATCH}) LOCATION '{path}'")
-        spark.sql(f"MSCK REPAIR TABLE {table}")
+        if written:
+            spark.sql(f"MSCK REPAIR TABLE {table}")
     return table
 
 

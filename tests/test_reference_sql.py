@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import duckdb_rows, same_rows, spark_rows
-from tavla.plans import boards, delays, deviations, models, network, responses, sites, staging, travel
+from tavla.plans import boards, delays, deviations, models, network, responses, sites, source_checks, staging, travel
 from tavla.session import read_table
 
 CASES = {
@@ -37,6 +37,9 @@ CASES = {
     "deviation_summary": (deviations.deviation_summary, deviations.DEVIATION_SUMMARY_SQL),
     "top_deviation_messages": (deviations.top_deviation_messages, deviations.TOP_DEVIATION_MESSAGES_SQL),
     "disruption_episodes": (deviations.disruption_episodes, deviations.DISRUPTION_EPISODES_SQL),
+    "disruption_delays": (deviations.disruption_delays, deviations.DISRUPTION_DELAYS_SQL),
+    "ghost_departures": (boards.ghost_departures, boards.GHOST_DEPARTURES_SQL),
+    "source_tests": (source_checks.source_tests, source_checks.SOURCE_TESTS_SQL),
     "missed_connections": (travel.missed_connections, travel.MISSED_CONNECTIONS_SQL),
     "current_boards": (boards.current_boards, boards.CURRENT_BOARDS_SQL),
     "nearest_sites": (

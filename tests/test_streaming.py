@@ -172,3 +172,23 @@ def test_folder_tables_stream_like_files(spark, odd, tmp_path):
     for job in (jobs.stream_response_dedup, jobs.stream_site_windows, jobs.stream_latest_upsert):
         ok, diff = same_rows(spark_rows(job(spark, str(tmp_path))), spark_rows(job(spark, odd)))
         assert ok, f"{job.__name__}: {diff}"
+
+
+def test_stream_schema_outlives_its_catalog_entry(spark):
+    # Two responses made up for the test; the second brings a new field and a value that does not fit.
+    folder, root = fresh_location(spark, "landing"), fresh_location(spark, "stream-ingest")
+    schema = "request_idx bigint, load_id string, site_id bigint, status int, body string, fetched_at timestamp"
+    for number, departure in enumerate(['{"gate": 1}', '{"gate": "B", "car": 2}', '{"car": 3}']):
+        row = f"""SELECT {number}L AS request_idx, 'A' AS load_id, 7L AS site_id, 200 AS status,
+                  '{{"departures": [{departure}]}}' AS body, TIMESTAMP '2026-03-02 09:00:00' AS fetched_at"""
+        spark.sql(row).write.mode("append").parquet(folder)
+        report = jobs.stream_ingest(spark, folder, root=root, landed=jobs.folder_stream(spark, folder, schema))
+        assert report.first()["raw_rows"] == number + 1
+        table = next(t.name for t in spark.catalog.listTables("default") if spark.catalog.tableExists(f"default.{t.name}")
+                     and f"{root}/departures_raw" in str(spark.sql(f"DESCRIBE EXTENDED default.{t.name}").collect()))
+        stored = spark.table(f"default.{table}")
+        assert stored.count() == number + 1
+        if number == 1:  # as in a new session whose catalog does not know the table
+            spark.sql(f"DROP TABLE default.{table}")
+    rows = stored.orderBy("_request_idx").select("gate", "gate__as_string", "car").collect()
+    assert [tuple(r) for r in rows] == [(1, None, None), (None, "B", 2), (None, None, 3)]
