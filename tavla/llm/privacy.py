@@ -12,6 +12,8 @@ Everything is DataFrame functions. Spans count code points, with the end exclusi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +43,27 @@ REMOVE_FROM = 0.85
 LEAST_CONTEXTS = 2
 
 
+_SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
+
+# Matches are placed in blocks of this many, and texts cut into pieces of this many characters,
+# so that work grows with a text's findings and not with their square.
+_BLOCK, _PIECE = 256, 4096
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where functions inside may refer to the value without working it out again."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _positions(text: Column, pattern: Column | str, matches: Column, kind: str) -> Column:
     """The ``matches`` of ``pattern`` as (kind, start, end, value), placed by the text between them."""
-    empty = F.lit(None).cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")
-    none = F.coalesce(empty, F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>"))
+    none = F.array().cast(_SPANS)
+
+    def block_step(state: Column, block: Column) -> Column:
+        size = F.aggregate(block, F.lit(0).cast("bigint"), lambda total, pair: total + F.length(pair["between"]) + F.length(pair["match"]))
+        return F.struct(
+            (state["at"] + size).alias("at"), F.concat(state["blocks"], F.array(F.struct(state["at"].alias("at"), block.alias("pairs")))).alias("blocks")
+        )
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["between"])
@@ -53,9 +72,18 @@ def _positions(text: Column, pattern: Column | str, matches: Column, kind: str)
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     between = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
-    pairs = F.arrays_zip(between.alias("between"), matches.alias("match"))
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, first, step, lambda state: state["spans"])).otherwise(none)
+    blocks = _with(
+        F.arrays_zip(between.alias("between"), matches.alias("match")),
+        lambda pairs: F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(_BLOCK)), lambda first: F.slice(pairs, first, F.lit(_BLOCK))),
+    )
+    no_blocks = F.array().cast("array<struct<at:bigint,pairs:array<struct<between:string,match:string>>>>")
+    placed = F.aggregate(
+        blocks, F.struct(F.lit(0).cast("bigint").alias("at"), no_blocks.alias("blocks")), block_step, lambda state: state["blocks"]
+    )
+    spans = F.transform(
+        placed, lambda block: F.aggregate(block["pairs"], F.struct(block["at"].alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+    )
+    return F.when(F.size(matches) > 0, F.flatten(spans)).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -95,15 +123,24 @@ def with_entities(docs: DataFrame) -> DataFrame:
     return found.withColumn("entities", F.filter(spans, _holds)).drop(*(f"_{kind}" for kind in KINDS))
 
 
-def _sighting(text: Column, entity: Column) -> Column:
-    """An entity with its surroundings and the terms in them, as (entity, context, near)."""
-    start = F.greatest(entity["start"] - CONTEXT, F.lit(0))
-    before = F.substr(text, (start + 1).cast("int"), (entity["start"] - start).cast("int"))
-    after = F.substr(text, (entity["end"] + 1).cast("int"), F.lit(CONTEXT))
-    return F.struct(
-        F.xxhash64(entity["kind"], F.lower(entity["value"])).alias("entity"), F.xxhash64(before, after).alias("context"),
-        _terms(F.concat_ws(" ", before, after)).alias("near"),
-    )
+def _sightings(text: Column) -> Column:
+    """Each of the ``entities`` with its surroundings and the terms in them, as (entity, context, near)."""
+
+    def part(pieces: Column, start: Column, size: Column) -> Column:
+        return F.substr(F.get(pieces, F.floor(start / _PIECE).cast("int")), (start % _PIECE + 1).cast("int"), size.cast("int"))
+
+    def sighting(pieces: Column, entity: Column) -> Column:
+        start = F.greatest(entity["start"] - CONTEXT, F.lit(0))
+        before, after = part(pieces, start, entity["start"] - start), part(pieces, entity["end"], F.lit(CONTEXT))
+        return F.struct(
+            F.xxhash64(entity["kind"], F.lower(entity["value"])).alias("entity"), F.xxhash64(before, after).alias("context"),
+            _terms(F.concat_ws(" ", before, after)).alias("near"),
+        )
+
+    starts = F.sequence(F.lit(0), F.when(F.size("entities") > 0, F.length(text)).otherwise(0), F.lit(_PIECE))
+    # Pieces overlap by what surrounds an entity.
+    pieces = F.transform(starts, lambda start: F.substr(text, start + 1, F.lit(_PIECE + CONTEXT)))
+    return _with(pieces, lambda pieces: F.transform("entities", lambda entity: sighting(pieces, entity)))
 
 
 def _forms(text: Column | str) -> Column:
@@ -168,7 +205,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = _stored(
         with_entities(docs.select("doc_id", "text"))
-        .withColumn("sightings", F.transform("entities", lambda entity: _sighting(text, entity)))
+        .withColumn("sightings", _sightings(text))
         .select(F.monotonically_increasing_id().alias("row_no"), "doc_id", text.alias("text"), "entities", "sightings"),
         "entities",
     )
