@@ -175,11 +175,17 @@ class Encoder:
             return [word for part in parts for word in ([part] if part in self.specials else self._split(part))]
         return self._split(text)
 
+    def has_unassigned(self, text: str) -> bool:
+        """Whether a text has characters on whose class libraries may differ."""
+        if not _NOT_LATIN.search(text):
+            return False
+        self.unassigned = self.unassigned or _unassigned()
+        return bool(self.unassigned.search(text))
+
     def _split(self, text: str) -> list[str]:
         if not _NOT_LATIN.search(text):
             return _LATIN_PATTERN.findall(text)
-        self.unassigned = self.unassigned or _unassigned()
-        if self.unassigned.search(text):
+        if self.has_unassigned(text):
             spans = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
             return [text[start:end] for _, (start, end) in spans]
         return _PATTERN.findall(text)
