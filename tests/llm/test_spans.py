@@ -37,7 +37,8 @@ PERSONAL = {
 
 
 def test_personal_data_matches_plain_search(spark):
-    texts = TEXTS[:6] + ["x" * 500 + "@a.b"]
+    # More findings than are placed at once, in a text longer than the pieces it is searched in.
+    texts = TEXTS[:7] + ["é😀 " + " ".join(f"me{i}@mail.example or 10.0.{i % 300}.1" for i in range(700))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in privacy.find_personal_data(docs).collect():
         found = [(s.kind, s.start, s.end) for s in row.entities]
@@ -95,4 +96,4 @@ def test_secret_scan_takes_odd_rows(odd_docs, no_docs):
     assert secrets.find_secrets(odd_docs, secrets.train(odd_docs)).count() == odd_docs.count()
     assert secrets.find_secrets(no_docs, secrets.train(no_docs)).count() == 0
     assert privacy.find_personal_data(no_docs).count() == 0
-    assert privacy.find_personal_data(odd_docs.filter("doc_id != 17")).count() == odd_docs.filter("doc_id != 17").count()
+    assert privacy.find_personal_data(odd_docs).count() == odd_docs.count()
