@@ -14,6 +14,8 @@ from tavla.session import fresh_location
 # Documents that share this much of their shingles count as near-duplicates.
 SIMILAR_PERCENT = 80
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -38,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add ``tokens``, the byte-level BPE ids of each text."""
     # A batch holds all ids of its texts at once; smaller ones keep Python workers small.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    spark.conf.set(BATCH_SETTING, 1000)
     return docs.withColumn("tokens", bpe.encode("text", bpe.read_ranks()))
 
 
@@ -54,8 +56,12 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``, storing what each one returns."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stored = fresh_location(spark, f"corpus-{name}")
-        stage(spark, docs, data_dir).write.parquet(stored)
-        docs = spark.read.parquet(stored)
+    batch_size = spark.conf.get(BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            stored = fresh_location(spark, f"corpus-{name}")
+            stage(spark, docs, data_dir).write.parquet(stored)
+            docs = spark.read.parquet(stored)
+    finally:
+        spark.conf.set(BATCH_SETTING, batch_size)
     return docs
