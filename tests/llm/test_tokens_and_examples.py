@@ -69,9 +69,9 @@ def plain_alignment(text, library, model):
     links = [(i, j) for s, e, i in ranges[0] for t, f, j in ranges[1] if s < f and t < e]
     groups, start = [], 0
     for end in sorted(set.intersection(*[{e for _, e, _ in side} for side in ranges])):
-        groups.append(";".join(",".join(str(i) for s, e, i in side if start <= s and e <= end) for side in ranges))
+        groups.append("|".join(",".join(str(i) for s, e, i in side if start <= s and e <= end) for side in ranges))
         start = end
-    return "|".join(groups), links, (len(a), len(b))
+    return ";".join(groups), links, (len(a), len(b))
 
 
 @pytest.mark.parametrize("pairs_per_part", [1_000_000, 700])
@@ -90,7 +90,7 @@ def test_alignment_equals_comparing_all_tokens(spark, library, texts, pairs_per_
         most[a] = max(most[a], count)
     expected = Counter(
         (
-            i, *sizes, groups.count("|") + 1 if groups else 0, len(links), sum(held[link] == most[link[0]] for link in links),
+            i, *sizes, groups.count(";") + 1 if groups else 0, len(links), sum(held[link] == most[link[0]] for link in links),
             sum(map(held.__getitem__, links)), hashlib.sha256(groups.encode()).hexdigest() if groups else "",
         )
         for i, groups, links, sizes in plain
@@ -99,6 +99,14 @@ def test_alignment_equals_comparing_all_tokens(spark, library, texts, pairs_per_
     assert token_alignment.align(docs.limit(0), definition, model).count() == 0
 
 
+def test_groups_are_written_with_both_sides_split_by_a_bar():
+    own = token_alignment.aligner(speculative_bpe.read_vocabulary(), token_alignment.read_model())
+    a = np.frombuffer(own._encode_a(" one two"), "<i4").tolist()
+    b = own.b.encode("one two")
+    assert len(a) == len(b) == 2
+    assert [row[3] for row in own.align(["one two", ""])] == [f"{a[0]}|{b[0]};{a[1]}|{b[1]}", ""]
+
+
 def plain_example(doc_id, text, units):
     """One example by slicing the text's list of units."""
     digest = hashlib.sha256(f"1:{'' if doc_id is None else doc_id}".encode()).hexdigest()
