@@ -1,8 +1,10 @@
 """Loading staged tables: schema evolution, replaceable loads and the load log.
 
-A staged table is a catalog table partitioned by ``_load_id``. Writing a load replaces
-only that load's partition, so rerunning a load never adds copies, and a load becomes
-visible by its entry in the load log, written after its data.
+A staged table is a catalog table partitioned by the run that wrote its rows, so that the
+number of files and partitions follows the size of the data, not the number of loads.
+Writing a load again replaces its rows where they are stored, so a rerun never adds
+copies, and a load becomes visible by its entry in the load log, written after its data.
+Tables partitioned by ``_load_id`` are served as well.
 """
 
 from __future__ import annotations
@@ -10,10 +12,11 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import reduce
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tavla.operators.normalize import ISO_DATETIME, Field
 from tavla.session import fresh_location
@@ -21,6 +24,9 @@ from tavla.session import fresh_location
 # The catalog's name of the partition of rows without a value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The run that wrote a row; no payload field gets a name with a hyphen.
+RUN = "load-run"
+
 
 def _fits(value: Column, batch_type: str, stored_type: str) -> tuple[Column, Column]:
     """(cast value, fits) of a batch value written into a column of ``stored_type``."""
@@ -110,13 +116,13 @@ def create_table(spark: SparkSession, table: str, schema: StructType, column: st
     if not spark.catalog.tableExists(table):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         location = fresh_location(spark, table)
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({column}) LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{location}'")
 
 
 def _partition(column: str, value: str | None) -> str:
     """A partition in SQL, by the value of the column that the table is partitioned by."""
     text = "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return f"PARTITION ({column} = {text})"
+    return f"PARTITION (`{column}` = {text})"
 
 
 def stored_partitions(spark: SparkSession, table: str, column: str = "_load_id") -> set[str | None]:
@@ -141,7 +147,8 @@ def replace_partitions(
     writing fails, the table is as before; if the catalog fails on the way, each partition
     has either all its old rows or all its new ones. Files are never changed, so readers that
     have begun find what they began with. The rebalance hint groups each partition's rows
-    before writing; adaptive execution splits large ones and merges small ones.
+    before writing; adaptive execution splits large ones and merges small ones. Runs are few
+    and large, so their rows are written where they are.
     """
     stored = stored_partitions(spark, table, column)
     written: dict[str | None, str] = {}
@@ -150,7 +157,8 @@ def replace_partitions(
         add_columns(spark, table, added)
         target = spark.table(table)
         aside = fresh_location(spark, table)
-        fitted.select(*[F.col(f"`{c}`") for c in target.columns]).hint("rebalance", column).write.partitionBy(column).parquet(aside)
+        rows = fitted.select(*[F.col(f"`{c}`") for c in target.columns])
+        (rows if column == RUN else rows.hint("rebalance", column)).write.partitionBy(column).parquet(aside)
         folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
         found = spark.read.schema(target.schema).parquet(aside).select(column, folder).distinct().collect()
         written = {name: unquote(location) for name, location in found}
@@ -165,6 +173,40 @@ def replace_partitions(
     spark.catalog.refreshTable(table)
 
 
+def create_run_table(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Create a table that :func:`replace_loads` writes, unless it exists."""
+    create_table(spark, table, StructType([*schema.fields, StructField(RUN, StringType())]), RUN)
+
+
+def replace_loads(
+    spark: SparkSession, table: str, loads: DataFrame, batch: DataFrame | None = None, column: str = "_load_id"
+) -> None:
+    """Make ``batch`` all that the table holds of ``loads`` (``load_id``), be it nothing.
+
+    New loads share one new partition. A load that is stored already stays in the partition
+    of the run that first wrote it, which is written anew with the other loads' rows as they
+    were; so each load has either all its old rows or all its new ones, as
+    :func:`replace_partitions` tells. ``column`` is the table's load id.
+    """
+    current = spark.table(table)
+    if RUN not in current.columns:
+        return replace_partitions(spark, table, loads, batch, column)
+    ids = loads.select(F.col("load_id").alias(column))
+    stored = current.select(column, RUN).join(ids, column, "left_semi").distinct().checkpoint()
+    runs = stored.select(RUN).distinct()
+    known = not stored.isEmpty()
+    fitted = None
+    if batch is not None:
+        fitted, _ = evolve(current.drop(RUN).schema, batch)
+        run = F.lit(uuid4().hex)
+        fitted = fitted.join(stored, column, "left").withColumn(RUN, F.coalesce(F.col(f"`{RUN}`"), run)) if known else fitted.withColumn(RUN, run)
+    if known:
+        others = current.join(runs, RUN, "left_semi").join(ids, column, "left_anti")
+        fitted = others if fitted is None else fitted.unionByName(others, allowMissingColumns=True)
+    if fitted is not None:
+        replace_partitions(spark, table, runs, fitted, RUN)
+
+
 def loaded_rows(tables: dict[str, DataFrame], loads: DataFrame) -> DataFrame:
     """Rows per load and table with the least and greatest ingestion time.
 
