@@ -3,7 +3,8 @@
 Pages of one host come from one template. Their streams of tags and text slots are aligned
 one after another into a union-free regular expression: what follows itself becomes a
 repeated group, what only some pages have becomes optional, and text becomes a slot. This
-expression describes the template. Where the articles are is read from the text itself: if
+expression describes the template. Every page counts: pages are aligned in small shares, and
+what the shares found is put together for each host. Where the articles are is read from the text itself: if
 most running text that differs from page to page stands in an article or main element, that
 whole element is read on every page of the host; otherwise the whole page is, without the
 texts that all pages repeat.
@@ -21,6 +22,7 @@ from collections import Counter, defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import lru_cache, reduce
 
 import pandas as pd
 import pyarrow as pa
@@ -29,8 +31,8 @@ from pyspark.sql import functions as F
 
 from tavla.session import fresh_location
 
-# About this many pages of each host, an even choice by hash, are aligned into its wrapper.
-SAMPLE_PAGES = 24
+# The pages of a host are dealt into shares of about this many, and so are the wrappers found in them.
+SHARE_PAGES = 24
 # Text belongs to the template if all of at least this many different pages have it.
 LEAST_PAGES = 3
 
@@ -40,6 +42,8 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _BLANK = re.compile(r"\s+")
+# The part of a place down to its outermost article or main element.
+_ARTICLE = r"^(?:\S+ )*?(?:article|main)(?:\.\S*)?(?= |$)"
 
 # Elements whose content is not markup, those that never hold any, and those within a line.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
@@ -96,6 +100,7 @@ def _aside_words(element: str) -> set[str]:
     return {part for word in words for part in re.split(r"[^a-z]+", word)} & (_ASIDE_WORDS | {"header"}) if name not in _WHOLE else set()
 
 
+@lru_cache(4096)
 def _is_aside(place: tuple[str, ...]) -> bool:
     within_article = False
     for element in place:
@@ -183,20 +188,29 @@ def folded(tokens: list[str], longest: int = 12) -> list:
     return out
 
 
-def aligned(wrapper: list[tuple], page: list) -> list[tuple]:
-    """The wrapper, a list of (item, optional), widened so that it also matches the page."""
-    symbols = [item for item, _ in wrapper]
-    result: list[tuple] = []
-    for kind, a, b, c, d in SequenceMatcher(None, symbols, page, autojunk=False).get_opcodes():
-        ours, theirs = wrapper[a:b], page[c:d]
+@lru_cache(4096)
+def _items(tokens: tuple[str, ...]) -> tuple[str, ...]:
+    """The folded tokens as text; pages of one template often have the same."""
+    return tuple(str(item) for item in folded(list(tokens)))
+
+
+def _optional(item: str) -> str:
+    return item if item.endswith(")?") else f"({item})?"
+
+
+def aligned(wrapper: list[str], other: list[str]) -> list[str]:
+    """The wrapper widened so that it also matches what ``other``, a page or a wrapper, matches."""
+    ours, theirs = ([item[1:-2] if item.endswith(")?") else item for item in items] for items in (wrapper, other))
+    result: list[str] = []
+    for kind, a, b, c, d in SequenceMatcher(None, ours, theirs, autojunk=False).get_opcodes():
         if kind == "equal":
-            result += ours
-        elif len(ours) == 1 and isinstance(ours[0][0], Repeated) and ours[0][0].items == tuple(theirs):
-            result += ours  # the page has the group once
-        elif len(theirs) == 1 and isinstance(theirs[0], Repeated) and theirs[0].items == tuple(item for item, _ in ours):
-            result.append((theirs[0], any(optional for _, optional in ours)))
+            result += [one if one == two else _optional(one) for one, two in zip(wrapper[a:b], other[c:d])]
+        elif ours[a:b] == [str(Repeated(tuple(other[c:d])))]:
+            result += wrapper[a:b]  # the other has the group once
+        elif theirs[c:d] == [str(Repeated(tuple(wrapper[a:b])))]:
+            result += other[c:d]
         else:
-            result += [(item, True) for item, _ in ours] + [(item, True) for item in theirs]
+            result += map(_optional, wrapper[a:b] + other[c:d])
     return result
 
 
@@ -210,31 +224,42 @@ def _at(place: tuple[str, ...], wanted: tuple[str, ...]) -> bool:
     )
 
 
-def infer(pages: list[str]) -> tuple[str, str, list[str]]:
-    """The wrapper of pages of one template as an expression, the place of its articles, and texts there that are not theirs."""
-    wrapper: list[tuple] | None = None
-    running: dict[tuple[str, ...], int] = defaultdict(int)
-    seen: dict[tuple[tuple[str, ...], str], int] = defaultdict(int)
+def _without(element: str, words: set[str]) -> str:
+    return ".".join(word for word in element.split(".") if word not in words)
+
+
+def described(pages: list[str]) -> tuple[list[str], dict[str, int], list[str] | None]:
+    """What pages of one template tell: their wrapper, the running text at each place, and the texts that all of them have.
+
+    The last is None for too few different pages.
+    """
+    wrapper: list[str] = []
+    running: dict[str, int] = defaultdict(int)
+    seen: dict[tuple[str, str], int] = defaultdict(int)
     different: set[frozenset[str]] = set()
     read = [(tokens, blocks) for tokens, blocks in map(read_page, pages) if blocks]
     # Words that only one of several pages has, such as the id of its article, say nothing about the template.
-    met = Counter(word for _, blocks in read for word in {word for block in blocks for element in block.place for word in element.split(".")[1:]})
+    met = Counter(word for tokens, _ in read for word in {word for token in set(tokens) for word in token.strip("<>").split(".")[1:]})
     own_words = {word for word, count in met.items() if count == 1 and len(read) >= LEAST_PAGES}
-    for tokens, blocks in read:
-        stream = folded(tokens)
-        wrapper = [(item, False) for item in stream] if wrapper is None else aligned(wrapper, stream)
-        different.add(frozenset(block.text for block in blocks if not _is_aside(block.place)))
-        for block in blocks:
-            if not _is_aside(block.place):
-                place = tuple(".".join(word for word in element.split(".") if word not in own_words) for element in block.place)
-                seen[place, block.text] += 1
-                # What many pages repeat belongs to the template, and links are not running text.
-                running[place] += max(0, len(block.text) - 2 * block.linked) // seen[place, block.text]
-    place = max(sorted(running), key=running.__getitem__, default=())
-    article = next((size for size, element in enumerate(place, 1) if element.split(".")[0] in ("article", "main")), 0)
-    repeated = sorted(frozenset.intersection(*different)) if not article and len(different) >= LEAST_PAGES else []
-    expression = " ".join(f"({item})?" if optional else str(item) for item, optional in wrapper or [])
-    return expression, " ".join(place[:article]), repeated
+    streams = (tuple(f"<{_without(token[1:-1], own_words)}>" if "." in token else token for token in tokens) for tokens, _ in read)
+    for items in dict.fromkeys(map(_items, streams)):
+        wrapper = aligned(wrapper, list(items)) if wrapper else list(items)
+    for _, blocks in read:
+        own = [block for block in blocks if not _is_aside(block.place)]
+        different.add(frozenset(block.text for block in own))
+        for block in own:
+            place = " ".join(_without(element, own_words) for element in block.place)
+            seen[place, block.text] += 1
+            # What many pages repeat belongs to the template, and links are not running text.
+            running[place] += max(0, len(block.text) - 2 * block.linked) // seen[place, block.text]
+    return wrapper, running, sorted(frozenset.intersection(*different)) if len(different) >= LEAST_PAGES else None
+
+
+def infer(pages: list[str]) -> tuple[str, str, list[str]]:
+    """The wrapper of pages of one template as an expression, the place of its articles, and texts there that are not theirs."""
+    wrapper, running, repeated = described(pages)
+    article = re.search(_ARTICLE, max(sorted(running), key=running.__getitem__, default=""))
+    return " ".join(wrapper), article[0] if article else "", [] if article else repeated or []
 
 
 def main_text(page: str, place: str | None, repeated: Collection[str] = ()) -> str:
@@ -250,26 +275,60 @@ def host(url: Column | str) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def infer_wrappers(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """One wrapper a host: ``host, wrapper, place, repeated``, from a bounded sample of the host's pages."""
-    hosts = pages.select(host("url").alias("host"), "page_id", "url", "html")
-    counts = hosts.groupBy("host").agg(F.ceil(F.count("*") / sample_pages).alias("every"))
-    counts_at = fresh_location(pages.sparkSession, "hosts")
-    counts.write.parquet(counts_at)
-    sample = hosts.join(pages.sparkSession.read.parquet(counts_at), "host").filter("pmod(xxhash64(page_id, url), every) = 0")
+def _stored(table: DataFrame, label: str) -> DataFrame:
+    at = fresh_location(table.sparkSession, label)
+    table.write.parquet(at)
+    return table.sparkSession.read.parquet(at)
+
+
+def _joined_wrappers(shares: DataFrame, most: int, share_pages: int) -> DataFrame:
+    """``host, wrapper``: the wrappers of each host's shares, of which it has ``most`` at most, aligned group by group into one."""
+
+    def join(key, group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": [key[0]], "share": [key[1]], "items": [reduce(aligned, map(list, group.sort_values("share")["items"]))]})
+
+    wrappers = shares.select("host", "share", "items")
+    while most > 1:
+        grouped = wrappers.groupBy("host", F.floor(F.col("share") / share_pages).alias("group"))
+        wrappers = _stored(grouped.applyInPandas(join, "host string, share long, items array<string>"), "wrappers-joined")
+        most = -(-most // share_pages)
+    return wrappers.select("host", F.concat_ws(" ", "items").alias("wrapper"))
+
+
+def infer_wrappers(pages: DataFrame, share_pages: int = SHARE_PAGES) -> DataFrame:
+    """One wrapper a host, from all its pages: ``host, wrapper, place, repeated``.
+
+    The place is where the shares of a host have most running text together. Texts count as
+    repeated if all pages have them in most of its shares, so that a few odd pages change nothing.
+    """
+    hosts = pages.filter("html is not null").select(host("url").alias("host"), "html")
+    counts = _stored(hosts.groupBy("host").agg(F.ceil(F.count("*") / share_pages).alias("shares")), "hosts")
+    dealt = hosts.join(counts, "host").select("host", F.pmod(F.xxhash64("html"), "shares").alias("share"), "html")
+
+    def describe(key, group: pd.DataFrame) -> pd.DataFrame:
+        items, running, repeated = described(sorted(group["html"]))
+        found = {"items": items, "places": list(running), "running": list(running.values()), "repeated": repeated}
+        return pd.DataFrame({"host": [key[0]], "share": [key[1]], **{name: [value] for name, value in found.items()}})
 
-    def by_host(key, group: pd.DataFrame) -> pd.DataFrame:
-        expression, place, repeated = infer(group.sort_values(["page_id", "url"])["html"].dropna().tolist())
-        return pd.DataFrame({"host": [key[0]], "wrapper": [expression], "place": [place], "repeated": [repeated]})
+    # Copies of a page tell nothing new.
+    different = dealt.repartition("host", "share").dropDuplicates(["host", "share", "html"])
+    columns = "host string, share long, items array<string>, places array<string>, running array<long>, repeated array<string>"
+    shares = _stored(different.groupBy("host", "share").applyInPandas(describe, columns), "shares")
 
-    return sample.select("host", "page_id", "url", "html").groupBy("host").applyInPandas(by_host, "host string, wrapper string, place string, repeated array<string>")
+    at_place = shares.select("host", F.explode(F.arrays_zip("places", "running")).alias("at")).groupBy("host", F.col("at.places").alias("place"))
+    fullest = at_place.agg(F.sum("at.running").alias("n")).groupBy("host").agg(F.min(F.struct(-F.col("n"), "place"))["place"].alias("place"))
+    places = fullest.select("host", F.regexp_extract("place", _ARTICLE, 0).alias("place"))
+    telling = shares.filter("repeated is not null").join(places.filter("place = ''"), "host", "left_semi")
+    in_shares = telling.select("host", F.explode("repeated").alias("text")).groupBy("host", "text").count()
+    most = in_shares.join(telling.groupBy("host").agg(F.count("*").alias("all")), "host").filter("2 * count > all")
+    repeated = most.groupBy("host").agg(F.sort_array(F.collect_list("text")).alias("repeated"))
+    wrappers = _joined_wrappers(shares, counts.agg(F.max("shares")).first()[0] or 0, share_pages)
+    return wrappers.join(places, "host", "left").join(repeated, "host", "left").select("host", "wrapper", "place", "repeated")
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id, url, text``; empty where there is none or ``html`` is null."""
-    spark = pages.sparkSession
-    stored = fresh_location(spark, "wrappers")
-    infer_wrappers(pages).write.parquet(stored)
+    wrappers = _stored(infer_wrappers(pages), "wrappers")
 
     def extract_batch(markup: pa.Array, places: pa.Array, repeated: pa.Array) -> pa.Array:
         rows = zip(markup, places, repeated)
@@ -278,7 +337,7 @@ def extract(pages: DataFrame) -> DataFrame:
     text = F.arrow_udf(extract_batch, "string")("html", "place", "repeated")
     return (
         pages.select("page_id", "url", "html", host("url").alias("host"))
-        .join(spark.read.parquet(stored).select("host", "place", "repeated"), "host", "left")
+        .join(wrappers.select("host", "place", "repeated"), "host", "left")
         .select("page_id", "url", text.alias("text"))
     )
 

@@ -92,6 +92,18 @@ def test_page_text_does_not_hang_on_layout_classes():
     assert wrappers.main_text('<body class="has-sidebar"><p>Alone</p></body>', "") == "Alone"
 
 
+def test_every_page_of_a_host_counts_for_its_wrapper(spark):
+    """Made-up hosts: each page of one has an element of its own, and the long articles of the other are on few pages."""
+    rows = [(i, "https://a.example/", f"<body><p>Hi {i}</p><x{i}>Text {i}</x{i}></body>") for i in range(700)]
+    for i in range(700, 1000):
+        text = f"<article><p>{f'Long text {i} ' * 900}</p></article>" if i % 100 == 0 else ""
+        rows.append((i, "https://b.example/", f"<body><p>Welcome, visitor {i}, to our pages</p>{text}</body>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {row.host: row for row in wrappers.infer_wrappers(pages).collect()}
+    assert all(f"<x{i}>" in found["a.example"].wrapper for i in range(700))
+    assert found["b.example"].place == "body article"
+
+
 def test_search_equals_brute_force(spark):
     random = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in np.round(random.normal(0, 0.3, 12), 1)]) for i in range(1, 900)]
