@@ -1,29 +1,25 @@
 """Near-duplicate groups from bottom-k sketches, confirmed on full shingle sets.
 
 One hash function orders all five-word shingles. A document's sketch holds its smallest
-hashes. Every run of four neighbouring values of a sketch is an entry of an inverted list:
-documents that share most shingles share such runs, while those that only quote the same
-passage rarely do. Within a list, similarity is estimated on the union of two sketches;
+hashes. Two sketches that share enough of their union must share one of their rarest values,
+so each is listed under those only: passages that many documents quote hardly bring any
+together. Within a list, similarity is estimated on the union of two sketches;
 pairs that may reach the limit tie their documents into a group of suspects. Only suspects
 have their full sets compared, and only links between different sets are ever formed, so
 copies cost nothing and no list is turned into all of its pairs.
 
-Two long sets exactly as similar as the limit share no run with a chance of a few in a
-million at most; short ones always share one. For limits under 0.85, runs start among more values.
-
-Many documents may quote one passage, or be near copies of each other. A list too long for
-one block is therefore split by further values that similar sketches share, which no quoted
-passage decides alone; what is still too long consists of sets alike in all of them, and is
-dealt into blocks anew for every list. That ties dense groups together at little cost. Sets
-that are still in different groups afterwards may not have met, so every two blocks that
-hold such sets are then compared once. Large groups of suspects are treated in the same way.
+Many documents may be near copies of each other, or hold little but one passage. Lists are
+dealt into blocks, differently for every list, which ties dense groups together at little
+cost. Sets of a list with several blocks that are still in different groups afterwards may not
+have met, so every two blocks that hold such sets are then compared once. No link thus depends on
+how long a list is. Large groups of suspects are treated in the same way.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +36,6 @@ LIMIT_PERCENT = 85
 LEAST_LIMIT_PERCENT = 80
 
 SKETCH = 64
-_RUN = 4
-_RUN_VALUES = 48  # runs lie among this many smallest values, or in the whole sketch for limits under 85
 # Estimates on 64 values are off by less than this but for one pair in some hundred thousand.
 _MARGIN_PERCENT = 20
 
@@ -51,8 +45,6 @@ SET_BLOCK = 512
 PAIRED_BLOCKS = 8
 # Sets of larger groups first meet in this many lists each, before all that are still apart are compared.
 _FIRST_LISTS = 4
-# Values beside its run that place a set in a part of a long list.
-_SPLIT_VALUES = 3
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -87,23 +79,6 @@ def _set_key(own: np.ndarray) -> int | None:
     return int(textbytes.mixed(textbytes.mixed(own) + np.uint64(len(own))).sum().view(np.int64)) if len(own) else None
 
 
-@cache
-def _shortest_run(size: int, limit_percent: int) -> int:
-    """The length of a run that a set of this size surely shares with any other that reaches the limit; 0 if none can."""
-    # ``others`` values that only one of the two sets has cut the ``both`` shared ones into one piece more at most.
-    cases = ((both, others) for both in range(1, size + 1) for others in range(max(1, size - both), size + 1))
-    return min((-(-both // (others + 1)) for both, others in cases if 100 * both >= limit_percent * (both + others)), default=0)
-
-
-def _run_keys(sketch: np.ndarray, limit_percent: int) -> np.ndarray:
-    """A key for each run of neighbouring values; small sets have shorter runs too, as far as they need them."""
-    values = sketch[: _RUN_VALUES if limit_percent >= 85 else SKETCH].astype(np.uint64)
-    shortest = _shortest_run(len(values), limit_percent) if len(values) < _RUN_VALUES else _RUN
-    if not shortest:
-        return np.zeros(0, np.int64)  # one shingle more or less already falls below the limit
-    return np.concatenate([_shingles(values, size) for size in range(min(shortest, _RUN), _RUN + 1)]).view(np.int64)
-
-
 def _sketched(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, set_key, sketch``; equal sets have equal keys, empty ones null."""
 
@@ -246,50 +221,37 @@ def _stored(table: DataFrame, label: str) -> DataFrame:
     return table.sparkSession.read.parquet(at)
 
 
-def _run_entries(sets: DataFrame, limit_percent: int) -> DataFrame:
-    """``run, set_key``: the inverted lists of all sketches."""
-
-    def run_keys(batches):
-        for batch in batches:
-            keys = [_run_keys(np.frombuffer(x, np.uint32), limit_percent) for x in batch.column("sketch").to_pylist()]
-            owner = np.repeat(batch.column("set_key").to_numpy(), [len(x) for x in keys])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys) if keys else [], pa.int64()), pa.array(owner, pa.int64())], names=["run", "set_key"])
-
-    return sets.select("set_key", "sketch").mapInArrow(run_keys, "run long, set_key long")
-
-
 def _with_length(lists: DataFrame) -> DataFrame:
     """Lists of two or more sets, with their ``length``."""
-    return lists.join(lists.groupBy("run").agg(F.count("*").alias("length")).filter("length > 1"), "run")
-
-
-def _split_key(run: int, sketch: bytes) -> int:
-    """A key that similar sketches mostly share: their smallest values under orders that the run decides."""
-    orders = textbytes.mixed(np.array([run], np.int64).view(np.uint64) + np.arange(_SPLIT_VALUES, dtype=np.uint64))
-    ranked = textbytes.mixed(np.frombuffer(sketch, np.uint32).astype(np.uint64) ^ orders[:, None])
-    return int(_shingles(ranked.min(axis=1), _SPLIT_VALUES).view(np.int64)[0])
+    return lists.join(lists.groupBy("value").agg(F.count("*").alias("length")).filter("length > 1"), "value")
 
 
-def _blocks(lists: DataFrame, sets: DataFrame, size: int) -> tuple[DataFrame, DataFrame | None]:
-    """``lists`` (``run, set_key, length``) as blocks of about ``size`` sets at most: ``block, set_key``.
+def _lists(sets: DataFrame, least_percent: int) -> DataFrame:
+    """``value, set_key, length``: lists in which all sets meet whose sketches share ``least_percent`` of their union.
 
-    Also returns the parts that had to be dealt into several blocks, as ``part, set_key``, if there are any.
+    Of ``size`` values such a sketch shares that part at least. Without its rarest ones, down to the first
+    that completes the rest, too few would be left; so the rarest of the shared values is among those of both.
     """
-    whole = lists.filter(F.col("length") <= size).select(F.col("run").alias("block"), "set_key")
-    long = lists.filter(F.col("length") > size)
-    if long.isEmpty():
-        return whole, None
 
-    def split(batches):
+    def sketch_values(batches):
         for batch in batches:
-            keys = map(_split_key, batch.column("run").to_pylist(), batch.column("sketch").to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch.column("set_key")], names=["run", "set_key"])
+            values = [np.unique(np.frombuffer(x, np.uint32)) for x in batch.column("sketch").to_pylist()]
+            sizes = [len(x) for x in values]
+            columns = np.concatenate(values) if values else [], np.repeat(batch.column("set_key").to_numpy(), sizes), np.repeat(sizes, sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=["value", "set_key", "size"])
 
-    split_lists = _stored(long.join(sets, "set_key").select("run", "set_key", "sketch").mapInArrow(split, "run long, set_key long"), "split-lists")
-    parts = _stored(_with_length(split_lists), "list-parts")
-    dealt = F.xxhash64("run", F.pmod(F.xxhash64("set_key", "run"), F.ceil(F.col("length") / size)))
-    over_long = parts.filter(F.col("length") > size).select(F.col("run").alias("part"), "set_key")
-    return whole.unionByName(parts.select(dealt.alias("block"), "set_key")), None if over_long.isEmpty() else over_long
+    held = _with_length(sets.select("set_key", "sketch").mapInArrow(sketch_values, "value long, set_key long, size long"))
+    rising = F.array_sort(F.collect_list(F.struct("length", "value")))
+    # Values that no other set has are the rarest of all, and make no lists.
+    listed = F.greatest(F.lit(0), F.size("shared") - F.ceil(F.col("size") * least_percent / 100).cast("int") + 1)
+    rarest = held.groupBy("set_key").agg(rising.alias("shared"), F.max("size").alias("size"))
+    return _with_length(_stored(rarest.select("set_key", F.explode(F.slice("shared.value", F.lit(1), listed)).alias("value")), "rarest-values"))
+
+
+def _blocks(lists: DataFrame, size: int) -> DataFrame:
+    """``block, set_key``: each list (``value, set_key, length``) dealt into blocks of about ``size`` sets."""
+    dealt = F.pmod(F.xxhash64("set_key", "value"), F.ceil(F.col("length") / size))
+    return lists.select(F.xxhash64("value", dealt).alias("block"), "set_key")
 
 
 def _links_between_groups(parts: DataFrame, links: DataFrame, contents: DataFrame, size: int, join: Join) -> DataFrame:
@@ -298,6 +260,8 @@ def _links_between_groups(parts: DataFrame, links: DataFrame, contents: DataFram
     Parts are dealt into blocks of about ``size`` sets, and every two blocks are compared once. A group with
     enough sets has blocks of its own, which are compared with those of others only.
     """
+    if parts.isEmpty():
+        return links.limit(0)
     tied = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("tied"))
     placed = _stored(parts.join(tied, "set_key", "left").withColumn("tied", F.coalesce("tied", "set_key")), "tied-parts")
     counts = placed.groupBy("part", "tied").agg(F.count("*").alias("n"))
@@ -323,14 +287,14 @@ def _links_between_groups(parts: DataFrame, links: DataFrame, contents: DataFram
     return _links(dealt.join(sent, "at").join(contents, "set_key"), join)
 
 
-def _links_in_large_groups(contents: DataFrame, lists: DataFrame, sets: DataFrame, join: Join) -> DataFrame:
+def _links_in_large_groups(contents: DataFrame, lists: DataFrame, join: Join) -> DataFrame:
     """``src, dst`` between the sets of each group of ``contents`` (``component, set_key, content``) that reach the limit.
 
     Sets first meet in a few inverted lists each, which ties dense groups together; all that
     are still apart are then compared.
     """
-    own = _with_length(lists.join(contents.select("set_key"), "set_key").select("run", "set_key"))
-    blocks, _ = _blocks(_stored(own, "large-lists"), sets, SET_BLOCK)
+    own = _with_length(lists.join(contents.select("set_key"), "set_key").select("value", "set_key"))
+    blocks = _blocks(own, SET_BLOCK)
     few = blocks.groupBy("set_key").agg(F.slice(F.array_sort(F.collect_set("block")), 1, _FIRST_LISTS).alias("blocks"))
     full = contents.select("set_key", "content")
     first = _stored(_links(few.select("set_key", F.explode("blocks").alias("block")).join(full, "set_key"), join), "first-links")
@@ -355,12 +319,11 @@ def near_copies(docs: DataFrame, limit_percent: int = LIMIT_PERCENT) -> DataFram
     )
 
     # Inverted lists with two or more sets; only these get the sketches.
-    lists = _stored(_with_length(_run_entries(sets, limit_percent)), "lists")
+    lists = _stored(_lists(sets, limit_percent - _MARGIN_PERCENT), "lists")
     sketches = sets.select("set_key", F.col("sketch").alias("content"))
-    blocks, over_long = _blocks(lists, sets, LIST_BLOCK)
-    alike = _stored(_links(blocks.join(sketches, "set_key"), join_suspects), "alike")
-    if over_long is not None:
-        alike = alike.unionByName(_links_between_groups(over_long, alike, sketches, LIST_BLOCK // 2, join_suspects))
+    alike = _stored(_links(_blocks(lists, LIST_BLOCK).join(sketches, "set_key"), join_suspects), "alike")
+    several = lists.filter(F.col("length") > LIST_BLOCK).select(F.col("value").alias("part"), "set_key")
+    alike = alike.unionByName(_links_between_groups(several, alike, sketches, LIST_BLOCK // 2, join_suspects))
     suspects = connected_components(alike)
 
     # Full sets of the suspects, made from the text of one document each.
@@ -390,7 +353,7 @@ def near_copies(docs: DataFrame, limit_percent: int = LIMIT_PERCENT) -> DataFram
     large = F.col("blocks") > PAIRED_BLOCKS
     if not sizes.filter(large).isEmpty():
         stored = _stored(contents.filter(large).select("component", "set_key", "content"), "large-sets")
-        links = links.unionByName(_links_in_large_groups(stored, lists, sets, join_equal_enough))
+        links = links.unionByName(_links_in_large_groups(stored, lists, join_equal_enough))
     groups = connected_components(links).select(F.col("node").alias("set_key"), "component")
 
     classes = sets.select("set_key", "first_id").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))

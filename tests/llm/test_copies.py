@@ -106,6 +106,16 @@ def test_rare_pairs_among_many_similar_pages_are_linked(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_dedup.near_copies(docs).collect()} == expected
 
 
+def test_groups_do_not_depend_on_the_length_of_lists(spark, monkeypatch):
+    """Short texts, each with some that are one word longer; those share lists too long for a block."""
+    monkeypatch.setattr(near_dedup, "LIST_BLOCK", 2)
+    texts = {10 * n + k: " ".join([*words(n, 11), f"new{k}"][: 12 if k else 11]) for n in range(60) for k in range(4)}
+    expected = smallest_linked(texts)
+    assert len(set(expected.values())) == 60
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_copies(docs).collect()} == expected
+
+
 def test_the_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
     """Pairs of short and long texts with similarities from 0.80 to below 0.85, and some below."""
     texts = {}
