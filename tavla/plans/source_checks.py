@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tavla.llm import bloom
 from tavla.operators.layers import ensure_layers, materialize
-from tavla.session import configure, read_table, storage_root
+from tavla.session import configure, fresh_location, read_table, storage_root
 
 
 @dataclass(frozen=True)
@@ -53,11 +54,17 @@ def _row_test(test: SourceTest) -> Column:
     return value.isNull() if test.kind == "not_null" else value.isNotNull() & ~value.isin(*test.values)
 
 
+def _maybe(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``_tested`` may have one of the filter's ``positions``; all that have one are among them."""
+    return bloom.with_mark(rows, bloom.filter_words(positions), bloom.position("_tested")).filter("maybe").drop("maybe")
+
+
 def failing_rows(tables: dict[str, DataFrame], tests: Sequence[SourceTest]) -> DataFrame:
     """Every row that fails a test, as JSON text ``failing_row`` with the test's names.
 
-    Tests that look at single rows share one scan per table. The others compare keys: only
-    values that repeat, or that the parent lacks, bring their rows along.
+    Tests that look at single rows share one scan per table. The others compare keys and store
+    the values that repeat, or that the parent lacks; only rows that a filter of those values lets
+    through are then shuffled.
     """
     parts = []
     single = [test for test in tests if test.kind in ("not_null", "accepted_values")]
@@ -66,19 +73,23 @@ def failing_rows(tables: dict[str, DataFrame], tests: Sequence[SourceTest]) -> D
         rows = tables[table].select(F.explode(F.array_compact(F.array(*failed))).alias("test"), F.to_json(F.struct("*")).alias("failing_row"))
         parts.append(rows.select("test.*", "failing_row"))
     for test in tests:
-        rows = tables[test.table].filter(F.col(f"`{test.column}`").isNotNull()).withColumn("_tested", F.col(f"`{test.column}`"))
+        if test in single:
+            continue
+        tested = F.col(f"`{test.column}`").alias("_tested")
+        values = tables[test.table].select(tested).filter("_tested is not null")
         if test.kind == "unique":
-            repeated = rows.groupBy("_tested").count().filter("count > 1")
-            failed = rows.join(repeated.select("_tested"), "_tested", "left_semi")
+            repeated = values.groupBy(bloom.position("_tested").alias("position"), F.xxhash64("_tested")).count().filter("count > 1")
+            failed = _maybe(values, repeated).groupBy("_tested").count().filter("count > 1").select("_tested")
         elif test.kind == "relationships":
             table, column = test.parent
-            failed = rows.join(tables[table].select(F.col(f"`{column}`").alias("_tested")), "_tested", "left_anti")
-        elif test in single:
-            continue
+            failed = values.distinct().join(tables[table].select(F.col(f"`{column}`").alias("_tested")), "_tested", "left_anti")
         else:
             raise ValueError(f"unknown kind of test: {test.kind}")
-        own = [F.col(f"`{name}`") for name in tables[test.table].columns]
-        parts.append(failed.select(*_named(test), F.to_json(F.struct(*own)).alias("failing_row")))
+        stored = fresh_location(failed.sparkSession, "failing-values")
+        failed.write.parquet(stored)
+        failed = failed.sparkSession.read.parquet(stored)
+        rows = _maybe(tables[test.table].select(F.struct("*").alias("row"), tested), failed.select(bloom.position("_tested").alias("position")))
+        parts.append(rows.join(failed, "_tested", "left_semi").select(*_named(test), F.to_json("row").alias("failing_row")))
     return reduce(DataFrame.unionByName, parts)
 
 
