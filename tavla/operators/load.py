@@ -125,12 +125,17 @@ def _partition(column: str, value: str | None) -> str:
     return f"PARTITION (`{column}` = {text})"
 
 
+def _partition_value(folder: str) -> str | None:
+    """The value of the partition that ``folder`` (``<column>=<value>``, or a path to it) holds."""
+    name = unquote(folder.rpartition("/")[2].partition("=")[2])
+    return None if name == NULL_PARTITION else name
+
+
 def stored_partitions(spark: SparkSession, table: str, column: str = "_load_id") -> set[str | None]:
     """The partitions that the catalog lists for ``table``; no data is read."""
     if [c.name for c in spark.catalog.listColumns(table) if c.isPartition] != [column]:
         raise ValueError(f"{table} is not partitioned by {column}")
-    names = [unquote(row[0].partition("=")[2]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    return {None if name == NULL_PARTITION else name for name in names}
+    return {_partition_value(row[0]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
 
 
 def replace_partitions(
@@ -159,9 +164,9 @@ def replace_partitions(
         aside = fresh_location(spark, table)
         rows = fitted.select(*[F.col(f"`{c}`") for c in target.columns])
         (rows if column == RUN else rows.hint("rebalance", column)).write.partitionBy(column).parquet(aside)
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
-        found = spark.read.schema(target.schema).parquet(aside).select(column, folder).distinct().collect()
-        written = {name: unquote(location) for name, location in found}
+        # The files' names tell the partitions, so no row is read again.
+        files = spark.read.schema(target.schema).parquet(aside).inputFiles()
+        written = {_partition_value(folder): folder for folder in {unquote(file).rpartition("/")[0] for file in files}}
     gone = {row[0] for row in values.select(values.columns[0]).distinct().collect()} & stored - set(written)
     new = [f"{_partition(column, name)} LOCATION '{written[name]}'" for name in set(written) - stored]
     if new:
