@@ -45,21 +45,22 @@ def completed_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return of_completed_loads(rows, runs).dropDuplicates(["_row_id"])
 
 
-def journey_partitioned(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def journey_partitioned(rows: DataFrame, columns: list[str] | None = None, copies: bool = True) -> DataFrame:
     """Rows with a journey id, hash-partitioned by it and without stored copies.
 
     ``columns`` lists the payload columns to keep (default: all), so a job reads only
     what it uses from the scan. Copies of a row are identical, so a plain ``distinct``
     over the kept columns drops them with a hash aggregate inside the partitioning.
+    ``copies`` is false for rows that are known to have none.
     """
     keep = PAIR + SNAPSHOT_ORDER + [
         c for c in (columns if columns is not None else rows.columns) if c not in PAIR + SNAPSHOT_ORDER
     ]
     keyed = rows.filter(F.col("journey__id").isNotNull()).select(*keep).repartition("journey__id")
-    return keyed.distinct()
+    return keyed.distinct() if copies else keyed
 
 
-def latest_of(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def latest_of(rows: DataFrame, columns: list[str] | None = None, copies: bool = True) -> DataFrame:
     """The latest snapshot of every (``_site_id``, ``journey__id``) pair of rows.
 
     ``rows`` must already be limited to the rows that count. Returns the latest row's
@@ -68,11 +69,11 @@ def latest_of(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     row of the pair had state ``CANCELLED``). ``max_by`` over (ingestion time, row id)
     is an aggregate with map-side combining, so no pair's rows are collected.
     ``columns`` limits the payload carried to those a job uses (``state`` is always
-    kept for ``ever_cancelled``).
+    kept for ``ever_cancelled``). ``copies`` is false for rows that are known to have none.
     """
     if columns is not None and "state" not in columns:
         columns = [*columns, "state"]
-    deduped = journey_partitioned(rows, columns)
+    deduped = journey_partitioned(rows, columns, copies)
     payload = [c for c in deduped.columns if c not in PAIR]
     latest = F.max_by(F.struct(*payload), F.struct(*SNAPSHOT_ORDER))
     return (

@@ -7,7 +7,7 @@ models read them through the catalog like any transform or BI user would:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavla.functions.timing import delay_seconds
@@ -102,16 +102,20 @@ def fact_departures(latest: DataFrame) -> DataFrame:
     )
 
 
-def site_daily(staged: DataFrame, names: DataFrame) -> DataFrame:
-    """Snapshots and distinct journeys per site and UTC ingestion day, with site names."""
+def site_daily(staged: DataFrame, names: DataFrame, *more: Column) -> DataFrame:
+    """Snapshots and distinct journeys per site and UTC ingestion day, with site names.
+
+    ``more`` are further aggregates to report.
+    """
     counts = staged.groupBy(
         F.col("_site_id").alias("site_id"), F.to_date("_ingested_at").alias("ingest_date")
     ).agg(
         F.count(F.lit(1)).alias("departures"),
         F.countDistinct("journey__id").alias("distinct_journeys"),
+        *more,
     )
     return counts.join(names, "site_id", "left").select(
-        "site_id", "ingest_date", "site_name", "departures", "distinct_journeys"
+        "site_id", "ingest_date", "site_name", *counts.columns[2:]
     )
 
 
@@ -123,7 +127,8 @@ def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession) -> DataFrame:
     staged = spark.table("staging.stg_departures")
-    fact = fact_departures(latest_of(staged, FACT_SOURCE_COLUMNS)).drop("latest_row_id")
+    # The staging view shows each row once.
+    fact = fact_departures(latest_of(staged, FACT_SOURCE_COLUMNS, copies=False)).drop("latest_row_id")
     return materialize(spark, fact, "fct_departures", storage_root(spark), "warehouse")
 
 
@@ -191,10 +196,11 @@ LEFT SEMI JOIN {table}_log AS n ON t._load_id = n.load_id
 """
     staged = materialize(spark, both, "stg_departures", root, "staging")
     build_warehouse(spark)
-    new_rows = staged.groupBy(F.col("_site_id").alias("site_id"), F.to_date("_ingested_at").alias("ingest_date")).agg(
-        F.count_if("_new").alias("new_departures")
+    mart = site_daily(
+        staged.filter("_site_id IS NOT NULL AND _ingested_at IS NOT NULL"),
+        clean_site_names(spark.table("staging.transit_sites")),
+        F.count_if("_new").alias("new_departures"),
     )
-    mart = site_daily(staged, clean_site_names(spark.table("staging.transit_sites"))).join(new_rows, ["site_id", "ingest_date"])
     return materialize(spark, mart, "site_daily", root, "mart")
 
 
