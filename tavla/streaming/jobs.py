@@ -31,7 +31,7 @@ from tavla.operators.normalize import (
 )
 from tavla.operators.records import assess_responses, explode_departures
 from tavla.operators.snapshots import COMPLETED, SNAPSHOT_ORDER
-from tavla.session import configure, fresh_location, read_table, storage_root
+from tavla.session import configure, fresh_location, read_table, set_aside, storage_root
 from tavla.sources.landed import RESPONSE_KEY
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -207,41 +207,44 @@ def _write_fitted(spark: SparkSession, path: str, known: DataFrame, build, batch
 def _ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     storage_root(spark)
-    assessed = assess_responses(batch).persist()
-    departures = explode_departures(assessed.filter(F.col("good"))).persist()
-    try:
-        request = ["_load_id", "_request_idx"]
+    # Every evaluation of the batch would run the stream's de-duplication again.
+    assessed = set_aside(assess_responses(batch), "checked-responses")
+    departures = explode_departures(assessed.filter(F.col("good")))
+    request = ["_load_id", "_request_idx"]
+    found = summarize_fields(departures)
+    # A response can only clash where fields of the whole batch do, so most batches need no summary by response.
+    clashing = None
+    if not groups_with_collisions(found.withColumn(BATCH, F.lit(batch_id)), [BATCH]).isEmpty():
         found = summarize_fields(departures, carry=request)
-        clashing = groups_with_collisions(found, request).checkpoint()
+        clashing = set_aside(groups_with_collisions(found, request), "clashing-responses")
+        found, departures = (frame.join(clashing, request, "left_anti") for frame in (found, departures))
+    judged = assessed.withColumn("clashes", F.lit(None).cast("boolean"))
+    if clashing is not None:
         clashes = clashing.toDF(*RESPONSE_KEY).withColumn("clashes", F.lit(True))
         judged = assessed.join(clashes, RESPONSE_KEY, "left").withColumn("good", F.col("good") & F.col("clashes").isNull())
-        write_batch(judged.select(*RESPONSE_KEY, "site_id", "good", "departure_count"), f"{root}/response_log", batch_id)
-        reason = F.when(F.col("clashes"), "name_collision").otherwise(quarantine_reason(judged))
-        write_batch(
-            judged.filter(~F.col("good")).select(
-                "request_idx", "load_id", "site_id", "status", "body", "fetched_at", reason.alias("reason")
-            ),
-            f"{root}/quarantine",
-            batch_id,
-        )
-        kept = departures.join(clashing, request, "left_anti")
-        if kept.isEmpty():
-            return
-        fields = fields_of(found.join(clashing, request, "left_anti"))
-        known = departure_fields([])
+    write_batch(judged.select(*RESPONSE_KEY, "site_id", "good", "departure_count"), f"{root}/response_log", batch_id)
+    reason = F.when(F.col("clashes"), "name_collision").otherwise(quarantine_reason(judged))
+    write_batch(
+        judged.filter(~F.col("good")).select(
+            "request_idx", "load_id", "site_id", "status", "body", "fetched_at", reason.alias("reason")
+        ),
+        f"{root}/quarantine",
+        batch_id,
+    )
+    if departures.isEmpty():
+        return
+    fields = fields_of(found)
+    known = departure_fields([])
+    _write_fitted(
+        spark, f"{root}/{RAW_TABLE}", flatten_records(departures, known),
+        lambda stored: flatten_records(departures, texts_as_stored(stored, fields, RAW_TABLE)), batch_id,
+    )
+    expected = nested_tables(departures, known)
+    for name, child in nested_tables(departures, fields).items():
         _write_fitted(
-            spark, f"{root}/{RAW_TABLE}", flatten_records(kept, known),
-            lambda stored: flatten_records(kept, texts_as_stored(stored, fields, RAW_TABLE)), batch_id,
+            spark, f"{root}/{name}", expected.get(name, child),
+            lambda stored, name=name: nested_tables(departures, texts_as_stored(stored, fields, name))[name], batch_id,
         )
-        expected = nested_tables(kept, known)
-        for name, child in nested_tables(kept, fields).items():
-            _write_fitted(
-                spark, f"{root}/{name}", expected.get(name, child),
-                lambda stored, name=name: nested_tables(kept, texts_as_stored(stored, fields, name))[name], batch_id,
-            )
-    finally:
-        departures.unpersist()
-        assessed.unpersist()
 
 
 def stream_ingest(
