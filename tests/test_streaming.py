@@ -85,6 +85,20 @@ def test_colliding_response_is_quarantined(spark):
     assert [(r["request_idx"], r["reason"]) for r in spark.read.parquet(f"{root}/quarantine").collect()] == [(2, "name_collision")]
 
 
+def test_fields_are_summarised_by_response_only_where_names_collide(spark, monkeypatch):
+    # A made-up response without colliding fields.
+    folder = fresh_location(spark, "landing")
+    landed = spark.sql("""
+        SELECT 1L AS request_idx, 'A' AS load_id, 7L AS site_id, 200 AS status, '{"departures": [{"aB": 1}]}' AS body,
+          TIMESTAMP '2026-03-02 09:00:00' AS fetched_at""")
+    landed.write.parquet(folder)
+    carried = []
+    summarize = jobs.summarize_fields
+    monkeypatch.setattr(jobs, "summarize_fields", lambda rows, carry=None: carried.append(carry) or summarize(rows, carry=carry))
+    report = jobs.stream_ingest(spark, folder, landed=jobs.folder_stream(spark, folder, landed.schema))
+    assert [tuple(r) for r in report.collect()] == [("A", 1, 0, 1)] and carried == [None]
+
+
 def test_stream_ingest_ignores_batch_boundaries(spark, odd):
     folder, schema = landed_in_parts(spark, odd, "departure_responses", parts=4)
     root = fresh_location(spark, "stream-ingest-parts")
