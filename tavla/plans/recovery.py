@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tavla.operators.normalize import RAW_TABLE
 from tavla.operators.records import response_summary
 from tavla.plans.ingest import fresh_schema, ingest
-from tavla.session import configure, fresh_location, read_table
+from tavla.session import configure, read_table, set_aside
 from tavla.sources.landed import RESPONSE_KEY
 
 # A fetch gets requests (request_idx, load_id, site_id, asked_after) and returns landed
@@ -56,7 +56,7 @@ def next_answers(asks: DataFrame, judged: DataFrame) -> DataFrame:
     task gets all responses of a busy site.
     """
     columns = asks.columns
-    answers = judged.select(
+    answers = judged.join(asks.select("site_id").distinct(), "site_id", "left_semi").select(
         "site_id", F.col("fetched_at").alias("at"), F.to_date("fetched_at").alias("day"), F.struct("fetched_at", "request_idx", "load_id").alias("answer")
     )
     asks = asks.withColumns({"at": F.col("asked_after"), "day": F.to_date("asked_after")})
@@ -71,10 +71,11 @@ def from_landed(landed: DataFrame, judged: DataFrame) -> Refetch:
     """A fetch that answers with what the same site answered next, from responses landed before."""
 
     def refetch(asks: DataFrame) -> DataFrame:
-        chosen = next_answers(asks, judged).filter("answer IS NOT NULL").select(
+        # Stored, so that they are broadcast where they are few and no other body is shuffled.
+        chosen = set_aside(next_answers(asks, judged).filter("answer IS NOT NULL").select(
             F.col("answer.request_idx").alias("request_idx"), F.col("answer.load_id").alias("load_id"),
             F.struct("request_idx", "load_id").alias("for"),
-        )
+        ), "chosen-answers")
         # One response may answer several loads.
         found = landed.join(chosen.select(*RESPONSE_KEY).distinct(), RESPONSE_KEY, "left_semi").dropDuplicates(RESPONSE_KEY)
         return found.join(chosen, RESPONSE_KEY).select("for.*", *[c for c in landed.columns if c not in RESPONSE_KEY])
@@ -91,28 +92,23 @@ def retry_loads(spark: SparkSession, site_keys: DataFrame, landed: DataFrame, ta
     and regained, whether the load is recovered and how many departures it has.
     """
     configure(spark)
-    judged_at, answers_at = fresh_location(spark, "judged-responses"), fresh_location(spark, "new-answers")
-    response_summary(landed).select(*RESPONSE_KEY, "site_id", "fetched_at", "good").write.parquet(judged_at)
-    judged = spark.read.parquet(judged_at)
-    asks = failed_requests(site_keys, judged).checkpoint()
-    (refetch or from_landed(landed, judged))(asks).write.parquet(answers_at)
-    answers = spark.read.parquet(answers_at)
-
-    failed = asks.select("load_id").distinct()
-    kept = judged.filter("good").join(failed, "load_id", "left_semi").select(*RESPONSE_KEY)
-    responses = landed.join(kept, RESPONSE_KEY, "left_semi").unionByName(answers)
-    log = ingest(spark, site_keys.join(failed, "load_id", "left_semi"), responses, table)
-
+    judged = set_aside(response_summary(landed).select(*RESPONSE_KEY, "site_id", "fetched_at", "good"), "judged-responses")
+    asks = set_aside(failed_requests(site_keys, judged), "repeated-requests")
+    answers = set_aside((refetch or from_landed(landed, judged))(asks), "new-answers")
     regained = response_summary(answers).filter("good").select(*RESPONSE_KEY, F.lit(1).alias("regained"))
+    retried = set_aside(
+        asks.join(regained, RESPONSE_KEY, "left").groupBy("load_id").agg(F.count("*").alias("retried"), F.count("regained").alias("regained")),
+        "retried-loads",
+    )
+
+    # Bodies are only moved and decoded again for loads that have all their answers now.
+    whole = set_aside(retried.filter("regained = retried").select("load_id"), "regained-loads")
+    kept = landed.join(whole, "load_id", "left_semi").join(asks, RESPONSE_KEY, "left_anti")
+    log = ingest(spark, site_keys.join(whole, "load_id", "left_semi"), kept.unionByName(answers), table)
     loaded = log.filter(F.col("table_name") == table.split(".")[-1]).select("load_id", "row_count")
-    return (
-        asks.join(regained, RESPONSE_KEY, "left").groupBy("load_id")
-        .agg(F.count("*").alias("retried"), F.count("regained").alias("regained"))
-        .join(loaded, "load_id", "left")
-        .select(
-            "load_id", "retried", "regained", F.col("row_count").isNotNull().alias("recovered"),
-            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("rows_appended"),
-        )
+    return retried.join(loaded, "load_id", "left").select(
+        "load_id", "retried", "regained", F.col("row_count").isNotNull().alias("recovered"),
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("rows_appended"),
     )
 
 

@@ -6,8 +6,11 @@ import pandas as pd
 import pytest
 
 import oracle
+from tavla.operators.records import response_summary
+from tavla.plans import recovery
 from tavla.plans.ingest import fresh_schema
-from tavla.plans.recovery import retry_failed_loads, retry_loads
+from tavla.plans.recovery import failed_requests, from_landed, retry_failed_loads, retry_loads
+from tavla.session import set_aside
 
 KEYS = "request_idx bigint, load_id string, site_id bigint, planned_at timestamp"
 LANDED = "request_idx bigint, load_id string, site_id bigint, status int, body string, fetched_at timestamp"
@@ -66,3 +69,24 @@ def test_recovered_loads_are_stored_once_and_others_not_at_all(spark):
         assert len(rows) == 3
         assert spark.table(f"{table}__deviations").count() == 1
         assert [r[0] for r in spark.table(f"{table}_log").select("load_id").distinct().collect()] == ["A"]
+
+
+def test_bodies_are_moved_and_loaded_for_regained_loads_only(spark, monkeypatch, capsys):
+    # Responses made up for the test: A misses site 2 and gets it later, B stays without site 3.
+    first, later = pd.Timestamp(2026, 3, 2, 9).to_pydatetime(), pd.Timestamp(2026, 3, 2, 10).to_pydatetime()
+    board = '{"departures": [{"journey": {"id": 1}}]}'
+    keys = spark.createDataFrame([(1, "A", 1, first), (2, "A", 2, first), (3, "B", 3, first), (4, "C", 2, later)], KEYS)
+    landed = [(1, "A", 1, 200, board, first), (2, "A", 2, 500, "busy", first), (4, "C", 2, 200, board, later)]
+    landed = spark.createDataFrame(landed, LANDED)
+
+    judged = response_summary(landed)
+    from_landed(landed, judged)(set_aside(failed_requests(keys, judged), "asks")).explain()
+    semi_joins = [line for line in capsys.readouterr().out.splitlines() if "load_id" in line and "LeftSemi" in line]
+    assert any("BroadcastHashJoin [load_id" in line for line in semi_joins)
+    assert not any("SortMergeJoin" in line for line in semi_joins)
+
+    loaded, load = [], recovery.ingest
+    monkeypatch.setattr(recovery, "ingest", lambda spark, keys, *rest: loaded.append(keys) or load(spark, keys, *rest))
+    report = retry_loads(spark, keys, landed, f"{fresh_schema(spark, 'staging')}.departures_raw").collect()
+    assert {r["load_id"]: r["recovered"] for r in report} == {"A": True, "B": False}
+    assert {r["load_id"] for keys in loaded for r in keys.collect()} == {"A"}
